@@ -31,36 +31,72 @@ from adcredit.functions.columns import EVENT_TYPES, IMPRESSION, PAIR_KEY
 TYPE_COUNT = {t: f"n_{t}" for t in EVENT_TYPES}
 
 
-def timeline_seconds(event_rows: DataFrame, impression_rows: DataFrame) -> DataFrame:
-    """One row per (advertiser_id, user_id, ts) of the timeline.
+# Integer codes of the event types in timeline tie order (click, purchase, visit), so
+# "first event of the second" is an integer min that hash aggregation can compute.
+TYPE_ORDER = {t: i + 1 for i, t in enumerate(sorted(EVENT_TYPES))}
+
+
+def type_code(col: Column) -> Column:
+    code = F.lit(None).cast("int")
+    for t, i in TYPE_ORDER.items():
+        code = F.when(col == F.lit(t), F.lit(i)).otherwise(code)
+    return code
+
+
+def type_of_code(col: Column) -> Column:
+    out = F.lit(None).cast("string")
+    for t, i in TYPE_ORDER.items():
+        out = F.when(col == F.lit(i), F.lit(t)).otherwise(out)
+    return out
+
+
+_SECOND_COLS = [*[TYPE_COUNT[t] for t in EVENT_TYPES], "first_code", "n_impressions", "min_creative_id"]
+
+
+def event_second_parts(event_rows: DataFrame) -> DataFrame:
+    """Event timeline rows (pair, ts, event_type) as per-second parts, one row per input row."""
+    return event_rows.select(
+        *PAIR_KEY,
+        "ts",
+        *[F.when(F.col("event_type") == F.lit(t), 1).otherwise(0).cast("long").alias(TYPE_COUNT[t]) for t in EVENT_TYPES],
+        type_code(F.col("event_type")).alias("first_code"),
+        F.lit(0).cast("long").alias("n_impressions"),
+        F.lit(None).cast("int").alias("min_creative_id"),
+    )
+
+
+def impression_second_parts(impression_rows: DataFrame) -> DataFrame:
+    """Impressions collapsed to one part per (pair, ts): how many and the smallest creative.
+
+    A hash aggregate with a map-side partial step, so a crawler's flood of
+    same-second impressions shrinks before it is shuffled.
+    """
+    creative = F.col("creative_id") if "creative_id" in impression_rows.columns else F.lit(None).cast("int")
+    return impression_rows.groupBy(*PAIR_KEY, "ts").agg(
+        *[F.lit(0).cast("long").alias(TYPE_COUNT[t]) for t in EVENT_TYPES],
+        F.lit(None).cast("int").alias("first_code"),
+        F.count(F.lit(1)).alias("n_impressions"),
+        F.min(creative.cast("int")).alias("min_creative_id"),
+    )
+
+
+def timeline_seconds(event_parts: DataFrame, impression_parts: DataFrame) -> DataFrame:
+    """One row per (advertiser_id, user_id, ts) of the timeline, from per-second parts.
 
-    ``event_rows``: ts, advertiser_id, user_id, event_type (any repeats kept).
-    ``impression_rows``: ts, advertiser_id, user_id and optionally creative_id.
     Output columns: the pair, ts, one count per event type, ``n_impressions``,
     ``first_event_type`` (the first event of the second in timeline order) and
     ``min_creative_id`` (smallest creative among the second's impressions).
+    When both inputs are hash-partitioned by the pair with the same count, the
+    union keeps that partitioning and this aggregate needs no shuffle.
     """
-    creative = F.col("creative_id") if "creative_id" in impression_rows.columns else F.lit(None).cast("int")
-    ev = event_rows.select(
-        *PAIR_KEY, "ts", "event_type", F.lit(0).alias("is_imp"), F.lit(None).cast("int").alias("creative_id")
-    )
-    im = impression_rows.select(
-        *PAIR_KEY,
-        "ts",
-        F.lit(None).cast("string").alias("event_type"),
-        F.lit(1).alias("is_imp"),
-        creative.cast("int").alias("creative_id"),
+    parts = event_parts.select(*PAIR_KEY, "ts", *_SECOND_COLS).unionByName(
+        impression_parts.select(*PAIR_KEY, "ts", *_SECOND_COLS)
     )
-    counts = [F.count_if(F.col("event_type") == F.lit(t)).alias(TYPE_COUNT[t]) for t in EVENT_TYPES]
-    return (
-        ev.unionByName(im)
-        .groupBy(*PAIR_KEY, "ts")
-        .agg(
-            *counts,
-            F.sum("is_imp").alias("n_impressions"),
-            F.min("event_type").alias("first_event_type"),
-            F.min("creative_id").alias("min_creative_id"),
-        )
+    return parts.groupBy(*PAIR_KEY, "ts").agg(
+        *[F.sum(TYPE_COUNT[t]).alias(TYPE_COUNT[t]) for t in EVENT_TYPES],
+        F.sum("n_impressions").alias("n_impressions"),
+        type_of_code(F.min("first_code")).alias("first_event_type"),
+        F.min("min_creative_id").alias("min_creative_id"),
     )
 
 
@@ -125,5 +161,5 @@ def expand_timeline(att_seconds: DataFrame, include_impressions: bool = True) ->
 def attribute_timeline(timeline: DataFrame) -> DataFrame:
     """attribute_events over a timeline DataFrame (ts, advertiser_id, user_id, event_type)."""
     is_imp = F.col("event_type") == F.lit(IMPRESSION)
-    secs = timeline_seconds(timeline.where(~is_imp), timeline.where(is_imp))
+    secs = timeline_seconds(event_second_parts(timeline.where(~is_imp)), impression_second_parts(timeline.where(is_imp)))
     return expand_timeline(attribution_seconds(secs))

@@ -13,10 +13,12 @@ data-volume-sized work in one task:
 
 1. ``event_seconds``: collapse to one row per (group, second), keeping the
    smallest event id. At most one row per second can ever be kept, and the
-   others at that second are repeats (gap 0). This is a hash aggregate with a
-   map-side partial step, so a crawler firing thousands of rows in one second
+   others at that second are repeats (gap 0). The aggregate has a map-side
+   partial step, so a crawler firing thousands of rows in one second
    is reduced before the shuffle; afterwards a group holds at most one row per
-   second of its time span, however much data arrives.
+   second of its time span, however much data arrives. The seconds are then
+   hash-partitioned by (advertiser, user), the partitioning every later step
+   shares.
 2. ``_burst_frame``: ``lag`` over the group splits it into bursts wherever the
    gap to the previous second exceeds the window. A burst's first second is
    always kept, and a second within the window of its burst start is always
@@ -34,7 +36,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from adcredit.functions.columns import DEDUP_KEY, DEDUP_WINDOW_SECONDS, EVENT_COLUMNS
+from adcredit.functions.columns import DEDUP_KEY, DEDUP_WINDOW_SECONDS, EVENT_COLUMNS, PAIR_KEY
 
 # Indices folded per inner block of the long-burst fold.
 FOLD_BLOCK = 256
@@ -47,6 +49,22 @@ def event_seconds(clean_events: DataFrame) -> DataFrame:
     )
 
 
+def pair_partitions(df: DataFrame) -> int:
+    """Partition count for the shared (advertiser, user) partitioning: the session's shuffle partitions."""
+    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
+def by_pair(df: DataFrame) -> DataFrame:
+    """Hash-partition by (advertiser_id, user_id) with an explicit count.
+
+    Every later per-group window, per-burst fold, per-second union and
+    per-pair rollup is keyed by a superset of the pair, so they all reuse this
+    one partitioning instead of shuffling again; the explicit count lets a
+    union of two such inputs keep it.
+    """
+    return df.repartition(pair_partitions(df), *PAIR_KEY)
+
+
 def _group_window() -> Window:
     return Window.partitionBy(*DEDUP_KEY).orderBy("ts")
 
@@ -92,25 +110,37 @@ def _fold_kept(xs: Column, anchor: Column, window_seconds: int, block: int = FOL
 
 
 def kept_event_seconds(seconds: DataFrame, window_seconds: int = DEDUP_WINDOW_SECONDS) -> DataFrame:
-    """The kept (group, second) rows of ``event_seconds`` output: key columns, ts and event_id."""
-    framed = _burst_frame(seconds, window_seconds)
-    starts = framed.where(F.col("is_start")).select(*DEDUP_KEY, "ts", "event_id")
+    """The kept (group, second) rows of ``event_seconds`` output: key columns, ts (and event_id if present).
+
+    The output is hash-partitioned by (advertiser_id, user_id).
+    """
+    carried = [c for c in ("ts", "event_id") if c in seconds.columns]
+    framed = _burst_frame(by_pair(seconds), window_seconds)
+    starts = framed.where(F.col("is_start")).select(*DEDUP_KEY, *carried)
     offset = F.col("ts").cast("long") - F.col("burst_ts").cast("long")
     long_bursts = (
         framed.where(offset > F.lit(window_seconds))
         .groupBy(*DEDUP_KEY, "burst_ts")
-        .agg(F.sort_array(F.collect_list(F.struct("ts", "event_id"))).alias("xs"))
+        .agg(F.sort_array(F.collect_list(F.struct(*carried))).alias("xs"))
     )
     folded = long_bursts.select(
         *DEDUP_KEY, F.inline(_fold_kept(F.col("xs"), F.col("burst_ts"), window_seconds))
     )
-    return starts.unionByName(folded.select(*DEDUP_KEY, "ts", "event_id"))
+    return starts.unionByName(folded.select(*DEDUP_KEY, *carried))
 
 
-def deduplicate_events(clean_events: DataFrame, window_seconds: int = DEDUP_WINDOW_SECONDS) -> DataFrame:
-    """Kept events of clean events, five columns unchanged, one row per kept event."""
-    kept = kept_event_seconds(event_seconds(clean_events), window_seconds)
-    return kept.select(*EVENT_COLUMNS)
+def deduplicate_events(
+    clean_events: DataFrame, window_seconds: int = DEDUP_WINDOW_SECONDS, keep_event_id: bool = True
+) -> DataFrame:
+    """Kept events of clean events, five columns unchanged, one row per kept event.
+
+    With ``keep_event_id=False`` the event id is neither aggregated nor carried
+    (timelines drop it), and the result has four columns.
+    """
+    if keep_event_id:
+        return kept_event_seconds(event_seconds(clean_events), window_seconds).select(*EVENT_COLUMNS)
+    seconds = clean_events.groupBy(*DEDUP_KEY, "ts").agg(F.count(F.lit(1)).alias("rows"))
+    return kept_event_seconds(seconds, window_seconds).select("ts", *DEDUP_KEY)
 
 
 def seconds_with_kept(seconds: DataFrame, window_seconds: int = DEDUP_WINDOW_SECONDS) -> DataFrame:

@@ -20,5 +20,5 @@ def build_timeline(events: DataFrame, impressions: DataFrame, window_seconds: in
     De-duplication runs before the union and never sees impressions, so an
     unattributed event can still suppress a repeat that follows an impression.
     """
-    kept = deduplicate_events(clean_events(events), window_seconds)
+    kept = deduplicate_events(clean_events(events), window_seconds, keep_event_id=False)
     return events_to_timeline(kept).unionByName(impressions_to_timeline(impressions))

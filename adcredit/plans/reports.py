@@ -11,10 +11,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from adcredit.functions.columns import DEDUP_WINDOW_SECONDS
-from adcredit.operators.attribution import attribution_seconds, timeline_seconds
+from adcredit.functions.columns import DEDUP_WINDOW_SECONDS, EVENT_TYPES, PAIR_KEY
+from adcredit.operators.attribution import (
+    TYPE_COUNT,
+    type_code,
+    attribution_seconds,
+    event_second_parts,
+    impression_second_parts,
+    timeline_seconds,
+)
 from adcredit.operators.conform import clean_events, clean_impressions, events_to_timeline
-from adcredit.operators.dedup import deduplicate_events
+from adcredit.operators.dedup import by_pair, deduplicate_events
 from adcredit.operators.reports import advertiser_cells, pair_counts, stacked_reports
 
 
@@ -27,8 +34,21 @@ def attributed_seconds(
     """The credit decision per (advertiser, user, second) from raw events and impressions tables."""
     ev = clean_events(events)
     if deduplicate:
-        ev = deduplicate_events(ev, window_seconds)
-    return attribution_seconds(timeline_seconds(events_to_timeline(ev), clean_impressions(impressions)))
+        # Kept events come out hash-partitioned by (advertiser, user).
+        event_parts = event_second_parts(deduplicate_events(ev, window_seconds, keep_event_id=False))
+    else:
+        # Repeats stay, but collapse to per-second counts before the shuffle.
+        rows = events_to_timeline(ev)
+        event_parts = by_pair(
+            rows.groupBy(*PAIR_KEY, "ts").agg(
+                *[F.count_if(F.col("event_type") == F.lit(t)).alias(TYPE_COUNT[t]) for t in EVENT_TYPES],
+                F.min(type_code(F.col("event_type"))).alias("first_code"),
+                F.lit(0).cast("long").alias("n_impressions"),
+                F.lit(None).cast("int").alias("min_creative_id"),
+            )
+        )
+    impression_parts = by_pair(impression_second_parts(clean_impressions(impressions)))
+    return attribution_seconds(timeline_seconds(event_parts, impression_parts))
 
 
 def report_cells(events: DataFrame, impressions: DataFrame, deduplicate: bool = True) -> DataFrame:

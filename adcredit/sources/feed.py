@@ -80,12 +80,9 @@ def _unquote(field: Column) -> Column:
 
 
 def _int_ok(field: Column) -> Column:
-    """Empty, or an optional minus and digits within 32-bit range."""
-    as_long = field.try_cast("decimal(38,0)")
+    """Empty, or an optional minus and at most ten digits within 32-bit range."""
     return (field == F.lit("")) | (
-        field.rlike(r"^-?[0-9]+$")
-        & (F.length(field) <= 39)
-        & as_long.between(F.lit(INT32_MIN), F.lit(INT32_MAX))
+        field.rlike(r"^-?[0-9]{1,10}$") & field.try_cast("long").between(F.lit(INT32_MIN), F.lit(INT32_MAX))
     )
 
 
@@ -98,38 +95,37 @@ def parse_feed_lines(lines: DataFrame, feed: str) -> DataFrame:
     the typed feed columns (null unless the line parsed).
     """
     schema = FEED_SCHEMAS[feed]
+    names = [n for n, _ in schema]
     norm = normalized_line(F.col("line"))
-    staged = lines.select(
-        "line_id", "feed", "file_name", "line_no", norm.alias("_norm")
-    ).select(
+    split = lines.select("line_id", "feed", "file_name", "line_no", norm.alias("_norm")).select(
         "line_id",
         "feed",
         "file_name",
         "line_no",
-        "_norm",
-        F.transform(F.split(F.col("_norm"), ",", -1), _unquote).alias("_fields"),
+        (F.col("_norm") == F.lit("")).alias("_blank"),
+        F.split(F.col("_norm"), ",", -1).alias("_fields"),
     )
-    n_ok = F.size(F.col("_fields")) == F.lit(len(schema))
-    parses = n_ok
-    typed = []
-    for i, (name, is_int) in enumerate(schema):
-        raw = F.try_element_at(F.col("_fields"), F.lit(i + 1))
-        if is_int:
-            parses = parses & F.coalesce(_int_ok(raw), F.lit(False))
-            value = F.when(n_ok & (raw != F.lit("")), raw.try_cast("int"))
-        else:
-            value = F.when(n_ok & (raw != F.lit("")), raw)
-        typed.append((name, value))
-    parsed = staged.select(
+    fields = split.select(
         "line_id",
         "feed",
         "file_name",
         "line_no",
-        (F.col("_norm") == F.lit("")).alias("_blank"),
-        parses.alias("_parses"),
-        *[F.when(parses, v).alias(n) for n, v in typed],
+        "_blank",
+        (F.size("_fields") == F.lit(len(schema))).alias("_n_ok"),
+        *[_unquote(F.try_element_at(F.col("_fields"), F.lit(i + 1))).alias(f"_f{i}") for i in range(len(schema))],
+    )
+    parses = F.col("_n_ok")
+    for i, (_, is_int) in enumerate(schema):
+        if is_int:
+            parses = parses & F.coalesce(_int_ok(F.col(f"_f{i}")), F.lit(False))
+    typed = []
+    for i, (name, is_int) in enumerate(schema):
+        raw = F.col(f"_f{i}")
+        value = F.when(raw != F.lit(""), raw.try_cast("int") if is_int else raw)
+        typed.append(F.when(F.col("_parses"), value).alias(name))
+    parsed = fields.withColumn("_parses", parses).select(
+        "line_id", "feed", "file_name", "line_no", "_blank", "_parses", *typed
     )
-    names = [n for n, _ in schema]
     has_null = F.lit(False)
     for n in names:
         has_null = has_null | F.col(n).isNull()
@@ -141,7 +137,14 @@ def parse_feed_lines(lines: DataFrame, feed: str) -> DataFrame:
     if feed == EVENTS_FEED:
         status = status.when(~is_known_event_type(), F.lit(UNKNOWN_EVENT_TYPE))
     status = status.otherwise(F.lit(VALID))
-    return parsed.select("line_id", "feed", "file_name", "line_no", status.alias("status"), *names)
+    # The single-row inline is a barrier: filters on ``status`` stay above it
+    # instead of being pushed below with the whole parse copied into them.
+    row = F.struct(
+        *[F.col(c) for c in ("line_id", "feed", "file_name", "line_no")],
+        status.alias("status"),
+        *[F.col(n) for n in names],
+    )
+    return parsed.select(F.inline(F.array(row)))
 
 
 def parse_all_feeds(feed_lines: DataFrame) -> DataFrame:
