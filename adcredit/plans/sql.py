@@ -30,11 +30,13 @@ numbered_{name} AS (
   FROM clean_events
 ),
 walk_{name} AS (
-  SELECT advertiser_id, user_id, event_type, rn, ts, event_id, CAST(ts AS BIGINT) AS anchor, true AS kept
+  SELECT advertiser_id, user_id, event_type, rn, ts, event_id, CAST(ts AS BIGINT) AS anchor,
+         event_id AS anchor_id, true AS kept
   FROM numbered_{name} WHERE rn = 1
   UNION ALL
   SELECT n.advertiser_id, n.user_id, n.event_type, n.rn, n.ts, n.event_id,
          CASE WHEN n.ts - w.anchor > {window_seconds} THEN CAST(n.ts AS BIGINT) ELSE w.anchor END,
+         CASE WHEN n.ts - w.anchor > {window_seconds} THEN n.event_id ELSE w.anchor_id END,
          n.ts - w.anchor > {window_seconds}
   FROM walk_{name} w JOIN numbered_{name} n
     ON n.advertiser_id = w.advertiser_id AND n.user_id = w.user_id
@@ -45,9 +47,14 @@ walk_{name} AS (
 )"""
 
 
-TIMELINE_CTES = """
+def timeline_ctes(event_source: str = "kept") -> str:
+    """timeline, flagged, pairs, user_counts, count_of_events and count_of_users over ``event_source``."""
+    return TIMELINE_TEMPLATE.replace("{event_source}", event_source)
+
+
+TIMELINE_TEMPLATE = """
 timeline AS (
-  SELECT ts, advertiser_id, user_id, event_type FROM kept
+  SELECT ts, advertiser_id, user_id, event_type FROM {event_source}
   UNION ALL
   SELECT ts, advertiser_id, user_id, 'impression' FROM clean_impressions
 ),
@@ -85,6 +92,7 @@ def with_ctes(*parts: str) -> str:
     return "WITH RECURSIVE " + ",".join(p.strip("\n") for p in parts) + "\n"
 
 
+TIMELINE_CTES = timeline_ctes("kept")
 BASE = with_ctes(CLEAN_CTES, dedup_ctes(60), TIMELINE_CTES)
 
 DEDUPLICATE_EVENTS_SQL = with_ctes(CLEAN_CTES, dedup_ctes(60)) + (
@@ -125,3 +133,335 @@ ATTRIBUTED_EVENT_DETAILS_SQL = BASE + """
 SELECT ts, advertiser_id, user_id, event_type, prev_ts AS impression_ts,
        CAST(ts - prev_ts AS BIGINT) AS delay_seconds
 FROM flagged WHERE attributed"""
+
+# ---------------------------------------------------------------- shared extras
+
+ATTRIBUTED_CTE = """
+attributed AS (
+  SELECT f.ts, f.advertiser_id, f.user_id, f.event_type, f.prev_ts AS impression_ts,
+         CAST(f.ts - f.prev_ts AS BIGINT) AS delay_seconds
+  FROM flagged f WHERE f.attributed
+)"""
+
+WITH_ATTRIBUTED = with_ctes(CLEAN_CTES, dedup_ctes(60), TIMELINE_CTES, ATTRIBUTED_CTE)
+
+
+def _utc_date(col: str) -> str:
+    return f"(DATE '1970-01-01' + CAST(floor({col} / 86400) AS INTEGER))"
+
+
+def _utc_hour(col: str) -> str:
+    return f"(TIMESTAMP '1970-01-01 00:00:00' + to_seconds(CAST({col} - ({col} % 3600) AS BIGINT)))"
+
+
+# ---------------------------------------------------------------- de-duplication
+
+FLAG_EVENT_BURSTS_SQL = with_ctes(CLEAN_CTES) + """
+, ordered AS (
+  SELECT *, lag(ts) OVER (PARTITION BY advertiser_id, user_id, event_type ORDER BY ts, event_id) AS prev_ts
+  FROM clean_events
+), flags AS (
+  SELECT *, coalesce(ts - prev_ts <= 60, false) AS in_window FROM ordered
+)
+SELECT ts, event_id, advertiser_id, user_id, event_type, in_window,
+  CAST(sum(CASE WHEN in_window THEN 0 ELSE 1 END) OVER (
+    PARTITION BY advertiser_id, user_id, event_type ORDER BY ts, event_id ROWS UNBOUNDED PRECEDING) AS INTEGER) AS burst
+FROM flags"""
+
+REMOVED_DUPLICATE_EVENTS_SQL = with_ctes(CLEAN_CTES, dedup_ctes(60)) + """
+SELECT ts, event_id, advertiser_id, user_id, event_type, CAST(anchor AS INTEGER) AS anchor_ts,
+       anchor_id AS anchor_event_id
+FROM walk_kept WHERE NOT kept"""
+
+DEDUP_COUNTS_BY_TYPE_SQL = with_ctes(CLEAN_CTES, dedup_ctes(60)) + """
+SELECT c.advertiser_id, c.event_type, c.clean_events, coalesce(k.kept, 0) AS kept,
+       c.clean_events - coalesce(k.kept, 0) AS removed
+FROM (SELECT advertiser_id, event_type, count(*) AS clean_events FROM clean_events GROUP BY ALL) c
+LEFT JOIN (SELECT advertiser_id, event_type, count(*) AS kept FROM kept GROUP BY ALL) k
+  USING (advertiser_id, event_type)"""
+
+DEDUP_WINDOW_SWEEP_SQL = with_ctes(
+    CLEAN_CTES, *[dedup_ctes(w, f"kept_{w}") for w in (0, 30, 60, 120, 300)]
+) + "\nUNION ALL\n".join(
+    f"SELECT CAST({w} AS INTEGER) AS window_seconds, count(*) AS kept FROM kept_{w}" for w in (0, 30, 60, 120, 300)
+)
+
+# ---------------------------------------------------------------- attribution reports
+
+REPORTS_FROM_TIMELINE_SQL = with_ctes(CLEAN_CTES, timeline_ctes("clean_events")) + STACKED_REPORTS_SELECT
+
+ADVERTISER_ATTRIBUTION_REPORT_SQL = (
+    BASE + "SELECT * FROM (" + STACKED_REPORTS_SELECT + ") WHERE advertiser_id = 17"
+)
+
+ATTRIBUTION_REPORT_FOR_PERIOD_SQL = WITH_ATTRIBUTED + """
+, in_period AS (SELECT * FROM attributed WHERE ts >= 1772928000 AND ts < 1773532800),
+advertisers AS (SELECT DISTINCT advertiser_id FROM timeline),
+cells AS (
+  SELECT a.advertiser_id, t.event_type,
+         CAST(count(p.ts) AS INTEGER) AS events, CAST(count(DISTINCT p.user_id) AS INTEGER) AS users
+  FROM advertisers a CROSS JOIN (SELECT unnest(['click', 'visit', 'purchase']) AS event_type) t
+  LEFT JOIN in_period p ON p.advertiser_id = a.advertiser_id AND p.event_type = t.event_type
+  GROUP BY ALL
+)
+SELECT 'count_of_events' AS report, advertiser_id, event_type, events AS count FROM cells
+UNION ALL
+SELECT 'count_of_users', advertiser_id, event_type, users FROM cells WHERE users > 0"""
+
+ATTRIBUTION_BY_CREATIVE_SQL = WITH_ATTRIBUTED + """
+, imp_min AS (
+  SELECT advertiser_id, user_id, ts, min(creative_id) AS creative_id FROM clean_impressions GROUP BY ALL
+), credit AS (
+  SELECT a.advertiser_id, m.creative_id, a.event_type
+  FROM attributed a JOIN imp_min m
+    ON m.advertiser_id = a.advertiser_id AND m.user_id = a.user_id AND m.ts = a.impression_ts
+), served AS (
+  SELECT advertiser_id, creative_id, count(*) AS impressions FROM clean_impressions GROUP BY ALL
+)
+SELECT s.advertiser_id, s.creative_id, s.impressions,
+  count(c.event_type) FILTER (WHERE c.event_type = 'click') AS clicks,
+  count(c.event_type) FILTER (WHERE c.event_type = 'visit') AS visits,
+  count(c.event_type) FILTER (WHERE c.event_type = 'purchase') AS purchases
+FROM served s LEFT JOIN credit c USING (advertiser_id, creative_id)
+GROUP BY s.advertiser_id, s.creative_id, s.impressions"""
+
+ATTRIBUTION_RATE_SQL = WITH_ATTRIBUTED + """
+, k AS (SELECT advertiser_id, event_type, count(*) AS kept_events FROM kept GROUP BY ALL),
+a AS (SELECT advertiser_id, event_type, count(*) AS attributed FROM attributed GROUP BY ALL)
+SELECT k.advertiser_id, k.event_type, k.kept_events, coalesce(a.attributed, 0) AS attributed,
+       CAST(coalesce(a.attributed, 0) AS DOUBLE) / k.kept_events AS rate
+FROM k LEFT JOIN a USING (advertiser_id, event_type)"""
+
+TIME_TO_ATTRIBUTION_STATS_SQL = WITH_ATTRIBUTED + """
+, ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY advertiser_id, event_type ORDER BY delay_seconds) AS r,
+         count(*) OVER (PARTITION BY advertiser_id, event_type) AS n
+  FROM attributed
+)
+SELECT advertiser_id, event_type, max(n) AS n, min(delay_seconds) AS min_delay, max(delay_seconds) AS max_delay,
+       avg(delay_seconds) AS avg_delay,
+       max(delay_seconds) FILTER (WHERE r = CAST(ceil(n / 2.0) AS BIGINT)) AS median_delay
+FROM ranked GROUP BY ALL"""
+
+IMPRESSION_UTILIZATION_SQL = WITH_ATTRIBUTED + """
+, i AS (SELECT advertiser_id, count(*) AS impressions FROM clean_impressions GROUP BY ALL),
+a AS (SELECT advertiser_id, count(*) AS credited FROM attributed GROUP BY ALL)
+SELECT i.advertiser_id, i.impressions, coalesce(a.credited, 0) AS credited,
+       CAST(coalesce(a.credited, 0) AS DOUBLE) / i.impressions AS share
+FROM i LEFT JOIN a USING (advertiser_id)"""
+
+ADVERTISER_REACH_SQL = WITH_ATTRIBUTED + """
+SELECT advertiser_id,
+  (SELECT count(DISTINCT user_id) FROM clean_impressions i WHERE i.advertiser_id = t.advertiser_id) AS reached_users,
+  (SELECT count(*) FROM clean_impressions i WHERE i.advertiser_id = t.advertiser_id) AS impressions,
+  (SELECT count(DISTINCT user_id) FROM attributed a WHERE a.advertiser_id = t.advertiser_id) AS attributed_users
+FROM (SELECT DISTINCT advertiser_id FROM timeline) t"""
+
+CROSS_TYPE_USER_COUNTS_SQL = BASE + """
+SELECT advertiser_id,
+  (SELECT sum(count) FROM count_of_users u WHERE u.advertiser_id = d.advertiser_id) AS sum_of_type_users,
+  d.distinct_users,
+  (SELECT sum(count) FROM count_of_users u WHERE u.advertiser_id = d.advertiser_id) - d.distinct_users AS overlap
+FROM (SELECT advertiser_id, count(DISTINCT user_id) AS distinct_users FROM user_counts WHERE count > 0
+      GROUP BY advertiser_id) d"""
+
+PIVOTED_ATTRIBUTION_REPORT_SQL = BASE + """
+SELECT e.advertiser_id,
+  CAST(max(e.count) FILTER (WHERE e.event_type = 'click') AS INTEGER) AS click_events,
+  CAST(max(e.count) FILTER (WHERE e.event_type = 'visit') AS INTEGER) AS visit_events,
+  CAST(max(e.count) FILTER (WHERE e.event_type = 'purchase') AS INTEGER) AS purchase_events,
+  CAST(coalesce(max(u.count) FILTER (WHERE e.event_type = 'click'), 0) AS INTEGER) AS click_users,
+  CAST(coalesce(max(u.count) FILTER (WHERE e.event_type = 'visit'), 0) AS INTEGER) AS visit_users,
+  CAST(coalesce(max(u.count) FILTER (WHERE e.event_type = 'purchase'), 0) AS INTEGER) AS purchase_users
+FROM count_of_events e LEFT JOIN count_of_users u USING (advertiser_id, event_type)
+GROUP BY e.advertiser_id"""
+
+ATTRIBUTION_REPORT_ROLLUP_SQL = BASE + """
+SELECT advertiser_id, event_type, CAST(sum(count) AS BIGINT) AS count_of_events,
+       count(DISTINCT CASE WHEN count > 0 THEN CAST(advertiser_id AS VARCHAR) || '|' || user_id END) AS count_of_users
+FROM user_counts
+GROUP BY ROLLUP (advertiser_id, event_type)"""
+
+DEDUP_EFFECT_ON_REPORTS_SQL = with_ctes(
+    CLEAN_CTES, dedup_ctes(60), TIMELINE_CTES,
+    timeline_ctes("clean_events")
+    .replace("timeline AS", "timeline_raw AS").replace("FROM timeline", "FROM timeline_raw")
+    .replace("flagged", "flagged_raw").replace("pairs", "pairs_raw").replace("user_counts", "user_counts_raw")
+    .replace("count_of_events", "count_of_events_raw").replace("count_of_users", "count_of_users_raw"),
+) + """
+SELECT d.advertiser_id, d.event_type, d.count AS with_dedup, coalesce(r.count, 0) AS without_dedup,
+       CAST(coalesce(r.count, 0) - d.count AS INTEGER) AS difference
+FROM count_of_events d LEFT JOIN count_of_events_raw r USING (advertiser_id, event_type)"""
+
+ATTRIBUTION_OUTCOMES_SQL = BASE + """
+, ev AS (
+  SELECT f.*, (
+    SELECT count(*) FROM clean_impressions i
+    WHERE i.advertiser_id = f.advertiser_id AND i.user_id = f.user_id AND i.ts < f.ts) > 0 AS prior
+  FROM flagged f WHERE f.event_type <> 'impression'
+)
+SELECT advertiser_id, event_type,
+  CASE WHEN attributed THEN 'attributed' WHEN prior THEN 'impression_used' ELSE 'no_prior_impression' END AS outcome,
+  count(*) AS events
+FROM ev GROUP BY ALL"""
+
+HOURLY_EVENT_COUNTS_SQL = BASE + f"""
+SELECT {_utc_hour('ts')} AS hour_start, advertiser_id, event_type, count(*) AS events,
+       count(*) FILTER (WHERE attributed) AS attributed
+FROM flagged WHERE event_type <> 'impression' GROUP BY ALL"""
+
+DAILY_ATTRIBUTION_REPORT_SQL = WITH_ATTRIBUTED + f"""
+SELECT {_utc_date('ts')} AS report_date, advertiser_id, event_type,
+       CAST(count(*) AS INTEGER) AS count_of_events, CAST(count(DISTINCT user_id) AS INTEGER) AS count_of_users
+FROM attributed GROUP BY ALL"""
+
+DAILY_VOLUME_SQL = WITH_ATTRIBUTED + f"""
+, d AS (
+  SELECT {_utc_date('ts')} AS event_date, 1 AS raw_events,
+    CASE WHEN ts IS NOT NULL AND event_id IS NOT NULL AND advertiser_id IS NOT NULL AND user_id IS NOT NULL
+         AND event_type IN ('click', 'visit', 'purchase') THEN 1 ELSE 0 END AS clean_events,
+    0 AS kept_events, 0 AS impressions, 0 AS attributed
+  FROM ad_events WHERE ts IS NOT NULL
+  UNION ALL
+  SELECT {_utc_date('ts')}, 0, 0, 0,
+    CASE WHEN advertiser_id IS NOT NULL AND creative_id IS NOT NULL AND user_id IS NOT NULL THEN 1 ELSE 0 END, 0
+  FROM ad_impressions WHERE ts IS NOT NULL
+  UNION ALL
+  SELECT {_utc_date('ts')}, 0, 0, 1, 0, 0 FROM kept
+  UNION ALL
+  SELECT {_utc_date('ts')}, 0, 0, 0, 0, 1 FROM attributed
+)
+SELECT event_date, CAST(sum(raw_events) AS BIGINT) AS raw_events, CAST(sum(clean_events) AS BIGINT) AS clean_events,
+       CAST(sum(kept_events) AS BIGINT) AS kept_events, CAST(sum(impressions) AS BIGINT) AS impressions,
+       CAST(sum(attributed) AS BIGINT) AS attributed
+FROM d GROUP BY event_date"""
+
+TOP_ADVERTISERS_BY_ATTRIBUTED_EVENTS_SQL = WITH_ATTRIBUTED + """
+SELECT * FROM (
+  SELECT advertiser_id, count(*) AS attributed,
+         CAST(rank() OVER (ORDER BY count(*) DESC) AS INTEGER) AS rank
+  FROM attributed GROUP BY advertiser_id
+) WHERE rank <= 10"""
+
+TOP_USERS_PER_ADVERTISER_SQL = WITH_ATTRIBUTED + """
+SELECT * FROM (
+  SELECT advertiser_id, user_id, count(*) AS attributed,
+         CAST(rank() OVER (PARTITION BY advertiser_id ORDER BY count(*) DESC) AS INTEGER) AS rank
+  FROM attributed GROUP BY advertiser_id, user_id
+) WHERE rank <= 5"""
+
+HOT_KEY_REPORT_SQL = BASE + """
+SELECT * FROM (
+  SELECT advertiser_id, user_id,
+    count(*) FILTER (WHERE event_type <> 'impression') AS events,
+    count(*) FILTER (WHERE event_type = 'impression') AS impressions,
+    count(*) AS row_count,
+    CAST(count(*) AS DOUBLE) / (SELECT count(*) FROM timeline) AS share,
+    CAST(rank() OVER (ORDER BY count(*) DESC) AS INTEGER) AS rank
+  FROM timeline GROUP BY advertiser_id, user_id
+) WHERE rank <= 20"""
+
+IMPRESSION_FREQUENCY_DISTRIBUTION_SQL = with_ctes(CLEAN_CTES) + """
+SELECT advertiser_id, k AS impressions_per_user, count(*) AS users
+FROM (SELECT advertiser_id, user_id, count(*) AS k FROM clean_impressions GROUP BY ALL) GROUP BY ALL"""
+
+# ---------------------------------------------------------------- data quality
+
+UNKNOWN_EVENT_TYPES_SQL = """
+SELECT event_type, count(*) AS row_count FROM ad_events
+WHERE event_type IS NULL OR event_type NOT IN ('click', 'visit', 'purchase')
+GROUP BY event_type"""
+
+CONFLICTING_EVENT_IDS_SQL = """
+SELECT event_id, sum(n) AS row_count, count(*) AS distinct_rows FROM (
+  SELECT ts, event_id, advertiser_id, user_id, event_type, count(*) AS n FROM ad_events
+  WHERE event_id IS NOT NULL GROUP BY ALL
+) GROUP BY event_id HAVING count(*) >= 2"""
+
+CASE_VARIANT_USER_IDS_SQL = """
+WITH ids AS (
+  SELECT user_id FROM ad_events WHERE user_id IS NOT NULL
+  UNION ALL SELECT user_id FROM ad_impressions WHERE user_id IS NOT NULL
+), spell AS (SELECT user_id, count(*) AS n FROM ids GROUP BY user_id)
+SELECT translate(user_id, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS user_key,
+       count(*) AS spellings, sum(n) AS row_count
+FROM spell GROUP BY 1 HAVING count(*) >= 2"""
+
+CONFORM_EVENTS_SQL = """
+SELECT ts, event_id, advertiser_id, user_id, event_type,
+  CASE WHEN ts IS NULL OR event_id IS NULL OR advertiser_id IS NULL OR user_id IS NULL OR event_type IS NULL
+       THEN 'null_field'
+       WHEN event_type NOT IN ('click', 'visit', 'purchase') THEN 'unknown_event_type' END AS reason
+FROM ad_events"""
+
+CONFORM_IMPRESSIONS_SQL = """
+SELECT ts, advertiser_id, creative_id, user_id,
+  CASE WHEN ts IS NULL OR advertiser_id IS NULL OR creative_id IS NULL OR user_id IS NULL
+       THEN 'null_field' END AS reason
+FROM ad_impressions"""
+
+_UUID = "^[0-9a-f]{8}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{12}$"
+
+EVENT_QUALITY_PROFILE_SQL = f"""
+WITH e AS (SELECT * FROM ad_events), i AS (SELECT * FROM ad_impressions)
+SELECT 'ad_events' AS table_name, measure, value FROM (
+  SELECT
+    count(*) AS "rows",
+    (SELECT count(*) FROM (SELECT DISTINCT * FROM e)) AS distinct_rows,
+    count(*) FILTER (WHERE ts IS NULL) AS null_ts,
+    count(*) FILTER (WHERE event_id IS NULL) AS null_event_id,
+    count(*) FILTER (WHERE advertiser_id IS NULL) AS null_advertiser_id,
+    count(*) FILTER (WHERE user_id IS NULL) AS null_user_id,
+    count(*) FILTER (WHERE event_type IS NULL) AS null_event_type,
+    count(*) FILTER (WHERE user_id IS NOT NULL AND NOT regexp_matches(user_id, '{_UUID}')) AS bad_user_id,
+    count(*) FILTER (WHERE event_type IS NOT NULL AND event_type NOT IN ('click', 'visit', 'purchase'))
+      AS bad_event_type
+  FROM e
+) UNPIVOT (value FOR measure IN (*))
+UNION ALL
+SELECT 'ad_impressions', measure, value FROM (
+  SELECT
+    count(*) AS "rows",
+    (SELECT count(*) FROM (SELECT DISTINCT * FROM i)) AS distinct_rows,
+    count(*) FILTER (WHERE ts IS NULL) AS null_ts,
+    count(*) FILTER (WHERE advertiser_id IS NULL) AS null_advertiser_id,
+    count(*) FILTER (WHERE creative_id IS NULL) AS null_creative_id,
+    count(*) FILTER (WHERE user_id IS NULL) AS null_user_id,
+    count(*) FILTER (WHERE user_id IS NOT NULL AND NOT regexp_matches(user_id, '{_UUID}')) AS bad_user_id
+  FROM i
+) UNPIVOT (value FOR measure IN (*))"""
+
+# ---------------------------------------------------------------- published report
+
+LATEST_PUBLISHED_COUNTS_SQL = """
+SELECT report_date, advertiser_id, event_type, count_of_events, count_of_users, published_at FROM (
+  SELECT *, row_number() OVER (
+    PARTITION BY report_date, advertiser_id, event_type
+    ORDER BY published_at DESC, count_of_events DESC, count_of_users DESC) AS r
+  FROM published_daily_counts
+) WHERE r = 1"""
+
+PUBLISHED_VS_RECOMPUTED_DIFF_SQL = WITH_ATTRIBUTED + f"""
+, pub AS ({LATEST_PUBLISHED_COUNTS_SQL}),
+rec AS (
+  SELECT * FROM (
+    SELECT {_utc_date('ts')} AS report_date, advertiser_id, event_type,
+           CAST(count(*) AS INTEGER) AS recomputed_events, CAST(count(DISTINCT user_id) AS INTEGER) AS recomputed_users
+    FROM attributed GROUP BY ALL
+  ) WHERE report_date IN (SELECT report_date FROM published_daily_counts)
+)
+SELECT coalesce(p.report_date, r.report_date) AS report_date,
+       coalesce(p.advertiser_id, r.advertiser_id) AS advertiser_id,
+       coalesce(p.event_type, r.event_type) AS event_type,
+       p.count_of_events AS published_events, p.count_of_users AS published_users,
+       r.recomputed_events, r.recomputed_users,
+       CASE WHEN r.report_date IS NULL THEN 'only_published'
+            WHEN p.report_date IS NULL THEN 'only_recomputed' ELSE 'differs' END AS status
+FROM pub p FULL OUTER JOIN rec r
+  ON p.report_date = r.report_date AND p.advertiser_id = r.advertiser_id AND p.event_type = r.event_type
+WHERE r.report_date IS NULL OR p.report_date IS NULL
+   OR p.count_of_events <> r.recomputed_events OR p.count_of_users <> r.recomputed_users"""
+
+CLEAN_HOURLY_EVENT_COUNTS_SQL = with_ctes(CLEAN_CTES) + f"""
+SELECT {_utc_hour('ts')} AS hour_start, advertiser_id, event_type, count(*) AS events
+FROM clean_events GROUP BY ALL"""

@@ -47,6 +47,7 @@ def frames(spark, events, impressions):
 
 def duck(sf_dir: str, tables=("ad_events", "ad_impressions", "feed_lines", "published_daily_counts")):
     con = duckdb.connect()
+    con.execute("SET TimeZone = 'UTC'")
     for t in tables:
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{sf_dir}/{t}.parquet')")
     return con
@@ -65,3 +66,47 @@ def same_rows(spark_df, duck_df: pd.DataFrame) -> tuple[bool, str]:
     if diff.any():
         return False, f"first differing rows:\n{a[diff].head(5)}\n{b[diff].head(5)}"
     return True, ""
+
+
+def _norm_value(v):
+    import datetime as dt
+    import decimal
+    import math
+
+    if v is None:
+        return "None"
+    if isinstance(v, float):
+        if math.isnan(v):
+            return "None"
+        return "%.9g" % v
+    if isinstance(v, decimal.Decimal):
+        return "%.9g" % float(v)
+    if isinstance(v, dt.datetime):
+        if v.tzinfo is not None:
+            v = v.astimezone(dt.timezone.utc).replace(tzinfo=None)
+        return v.isoformat(sep=" ")
+    if isinstance(v, dt.date):
+        return v.isoformat()
+    if isinstance(v, (list, tuple)):
+        return "[" + ",".join(_norm_value(x) for x in v) + "]"
+    return str(v)
+
+
+def normalized(rows) -> list[tuple]:
+    return sorted(tuple(_norm_value(v) for v in r) for r in rows)
+
+
+def compare_with_sql(spark_df, con, sql: str) -> tuple[bool, str]:
+    """Exact multiset equality of a Spark result and a DuckDB query over the same tables."""
+    cols = spark_df.columns
+    got = normalized(tuple(r[c] for c in cols) for r in spark_df.collect())
+    rel = con.sql(sql)
+    names = rel.columns
+    want = normalized(tuple(r[names.index(c)] for c in cols) for r in rel.fetchall())
+    if got == want:
+        return True, ""
+    g, w = set(got), set(want)
+    return False, (
+        f"spark {len(got)} rows, reference {len(want)} rows; "
+        f"only spark: {sorted(g - w)[:5]}; only reference: {sorted(w - g)[:5]}"
+    )
