@@ -1,5 +1,17 @@
 """Hour-by-hour attribution that keeps both reports equal to a full recomputation.
 
+Two modes share one rule set:
+
+* live (``process_landing_hours``): every landing hour is one streaming
+  micro-batch, as described below; suited to a job triggered as hours land;
+* replay (``replay_landing_hours``): a backlog of landing hours is processed
+  in one Spark job. Each pair's rows are grouped by landing hour, the pair's
+  hours are walked in order carrying its state from hour to hour, and the
+  change of its counts after each hour is emitted. Per-advertiser running
+  sums of those changes give the stored report after every landing hour (one
+  version per hour, in a single written table); the latest version equals the
+  batch job over all lines.
+
 Landed feed files arrive per landing hour. Late lines may carry times before
 rows already processed, so a new line can change earlier keep and credit
 decisions of its (advertiser, user) pair. Each landing hour is one
@@ -14,12 +26,22 @@ across restarts.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType
 
-from adcredit.sources.feed import LANDING_HOUR_PATTERN
-from adcredit.streaming.reports_stream import read_stream_reports, start_attribution_reports
+from adcredit.functions.columns import DEDUP_WINDOW_SECONDS, EVENT_TYPES, PAIR_KEY
+from adcredit.operators.reports import stacked_reports
+from adcredit.sources.feed import EVENTS_FEED, IMPRESSIONS_FEED, LANDING_HOUR_PATTERN, VALID, parse_feed_lines
+from adcredit.streaming import ship_python_by_value
+from adcredit.streaming.reports_stream import (
+    IMPRESSION_KIND,
+    pair_attribution_counts,
+    read_stream_reports,
+    start_attribution_reports,
+)
 
 FEED_LINE_SCHEMA = StructType(
     [
@@ -55,3 +77,101 @@ def process_landing_hours(
     if query.exception() is not None:
         raise query.exception()
     return read_stream_reports(spark, f"{state_dir}/reports")
+
+
+HOURLY_DELTA_SCHEMA = (
+    "advertiser_id int, user_id string, landing_hour string, new_pair int, "
+    + ", ".join(f"d_e_{t} long, d_u_{t} long" for t in EVENT_TYPES)
+)
+
+
+def _walk_hours(window_seconds: int):
+    def fn(rows: pd.DataFrame) -> pd.DataFrame:
+        adv, user = rows["advertiser_id"].iloc[0], rows["user_id"].iloc[0]
+        secs = {t: np.array([], dtype=np.int64) for t in EVENT_TYPES}
+        imps = np.array([], dtype=np.int64)
+        old = {t: 0 for t in EVENT_TYPES}
+        out = []
+        for n, (hour, part) in enumerate(rows.sort_values("landing_hour").groupby("landing_hour", sort=True)):
+            for t in EVENT_TYPES:
+                secs[t] = np.union1d(secs[t], part.loc[part["kind"] == t, "ts"].to_numpy(dtype=np.int64))
+            imps = np.union1d(imps, part.loc[part["kind"] == IMPRESSION_KIND, "ts"].to_numpy(dtype=np.int64))
+            new = pair_attribution_counts(secs, imps, window_seconds)
+            rec = {"advertiser_id": adv, "user_id": user, "landing_hour": hour, "new_pair": 1 if n == 0 else 0}
+            for t in EVENT_TYPES:
+                rec[f"d_e_{t}"] = new[t] - old[t]
+                rec[f"d_u_{t}"] = int(new[t] > 0) - int(old[t] > 0)
+            if n == 0 or any(new[t] != old[t] for t in EVENT_TYPES):
+                out.append(rec)
+            old = new
+        return pd.DataFrame(out, columns=[f.split()[0] for f in HOURLY_DELTA_SCHEMA.split(", ")])
+
+    return fn
+
+
+def valid_timeline_rows(lines: DataFrame) -> DataFrame:
+    """Distinct (pair, landing_hour, kind, ts) of valid feed rows; kind is the event type or impression.
+
+    Only distinct seconds matter to de-duplication and credits, so repeats are
+    dropped here, before any grouping (a partial aggregate per task).
+    """
+    parts = []
+    for feed in (EVENTS_FEED, IMPRESSIONS_FEED):
+        parsed = parse_feed_lines(lines.where(F.col("feed") == F.lit(feed)), feed).where(
+            F.col("status") == F.lit(VALID)
+        )
+        kind = F.col("event_type") if feed == EVENTS_FEED else F.lit(IMPRESSION_KIND)
+        parts.append(
+            parsed.select(*PAIR_KEY, landing_hour(F.col("file_name")).alias("landing_hour"), kind.alias("kind"), "ts")
+        )
+    return parts[0].unionByName(parts[1]).distinct()
+
+
+def report_history(lines: DataFrame, window_seconds: int = DEDUP_WINDOW_SECONDS) -> DataFrame:
+    """Per advertiser and landing hour at which it changed: the report cells after that hour.
+
+    Columns: advertiser_id, landing_hour, pairs, e_<type>, u_<type> (running totals).
+    """
+    ship_python_by_value()
+    deltas = valid_timeline_rows(lines).groupBy(*PAIR_KEY).applyInPandas(_walk_hours(window_seconds), HOURLY_DELTA_SCHEMA)
+    per_hour = deltas.groupBy("advertiser_id", "landing_hour").agg(
+        F.sum("new_pair").alias("pairs"),
+        *[F.sum(f"d_{p}_{t}").alias(f"{p}_{t}") for p in ("e", "u") for t in EVENT_TYPES],
+    )
+    running = Window.partitionBy("advertiser_id").orderBy("landing_hour").rowsBetween(
+        Window.unboundedPreceding, Window.currentRow
+    )
+    cols = ["pairs", *[f"{p}_{t}" for p in ("e", "u") for t in EVENT_TYPES]]
+    return per_hour.select(
+        "advertiser_id", "landing_hour", *[F.sum(c).over(running).cast("long").alias(c) for c in cols]
+    )
+
+
+def reports_as_of(history: DataFrame, hour: str | None = None) -> DataFrame:
+    """The stacked reports after landing hour ``hour`` (after the last hour when None)."""
+    h = history if hour is None else history.where(F.col("landing_hour") <= F.lit(hour))
+    latest = h.groupBy("advertiser_id").agg(F.max("landing_hour").alias("landing_hour"))
+    cells = h.join(latest, on=["advertiser_id", "landing_hour"]).where(F.col("pairs") > 0)
+    long_form = cells.select(
+        "advertiser_id",
+        F.inline(
+            F.array(
+                *[
+                    F.struct(F.lit(t).alias("event_type"), F.col(f"e_{t}").alias("events"), F.col(f"u_{t}").alias("users"))
+                    for t in EVENT_TYPES
+                ]
+            )
+        ),
+    )
+    return stacked_reports(long_form)
+
+
+def replay_landing_hours(spark: SparkSession, lines: DataFrame, state_dir: str) -> DataFrame:
+    """Processes every landing hour in ``lines`` in order, stores the report history, returns the latest reports.
+
+    The history table (one version per advertiser and landing hour) is written
+    once under ``state_dir``; re-running on the same lines writes the same rows.
+    """
+    path = f"{state_dir.rstrip('/')}/report_history"
+    report_history(lines).write.mode("errorifexists").parquet(path)
+    return reports_as_of(spark.read.parquet(path))
