@@ -27,6 +27,7 @@ from adcredit.operators.reports import (
     user_attribution_counts as _user_attribution_counts,
 )
 from adcredit.plans import analytics as A
+from adcredit.plans import propensity as PROP
 from adcredit.plans import published as PUB
 from adcredit.plans.ingest import ingest_feed_lines
 from adcredit.plans.reports import attributed_seconds, report_cells, restrict_to_advertiser
@@ -225,6 +226,12 @@ def report_invariant_checks(spark: SparkSession, base_dir: str) -> DataFrame:
     return A.report_invariant_checks(*_inputs(spark, base_dir))
 
 
+def purchase_propensity_model(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per pair: the fitted chance of an attributed purchase, with its train/held-out split and label."""
+    scored, _ = PROP.purchase_propensity(*_inputs(spark, base_dir))
+    return scored
+
+
 # ------------------------------------------------------------------ data quality
 
 
