@@ -465,3 +465,18 @@ WHERE r.report_date IS NULL OR p.report_date IS NULL
 CLEAN_HOURLY_EVENT_COUNTS_SQL = with_ctes(CLEAN_CTES) + f"""
 SELECT {_utc_hour('ts')} AS hour_start, advertiser_id, event_type, count(*) AS events
 FROM clean_events GROUP BY ALL"""
+
+UPSERT_PUBLISHED_DAILY_COUNTS_SQL = WITH_ATTRIBUTED + f"""
+, fresh AS (
+  SELECT {_utc_date('ts')} AS report_date, advertiser_id, event_type,
+         CAST(count(*) AS INTEGER) AS count_of_events, CAST(count(DISTINCT user_id) AS INTEGER) AS count_of_users,
+         TIMESTAMP '2026-03-29 00:00:00' AS published_at
+  FROM attributed GROUP BY ALL
+), current AS ({LATEST_PUBLISHED_COUNTS_SQL})
+SELECT * FROM fresh
+UNION ALL
+SELECT c.report_date, c.advertiser_id, c.event_type, c.count_of_events, c.count_of_users,
+       CAST(c.published_at AS TIMESTAMP) FROM current c
+WHERE NOT EXISTS (
+  SELECT 1 FROM fresh f
+  WHERE f.report_date = c.report_date AND f.advertiser_id = c.advertiser_id AND f.event_type = c.event_type)"""
