@@ -298,7 +298,7 @@ def late_landing_report(spark: SparkSession, base_dir: str) -> DataFrame:
 def write_reports_parquet(spark: SparkSession, base_dir: str) -> DataFrame:
     """Writes both reports as Parquet datasets in a fresh folder and reads them back."""
     out = storage.scratch_dir(spark, "reports_parquet")
-    stacked = _attribution_reports(*_inputs(spark, base_dir)).checkpoint(eager=True)
+    stacked = storage.materialize(_attribution_reports(*_inputs(spark, base_dir)))
     paths = sinks.write_reports_parquet(stacked, out)
     return sinks.read_reports_parquet(spark, paths)
 

@@ -9,7 +9,7 @@ advertiser costs one partial aggregate per task.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from adcredit.functions.columns import EVENT_TYPES, PAIR_KEY
@@ -25,14 +25,10 @@ def pair_counts(att_seconds: DataFrame) -> DataFrame:
     )
 
 
-def _stack_types(prefix_cols: list[str], value_of) -> Column:
-    """An array of (event_type, value) structs, one per type in report order."""
-    return F.array(*[F.struct(F.lit(t).alias("event_type"), value_of(t).alias("count")) for t in EVENT_TYPES])
-
-
 def user_attribution_counts(pairs: DataFrame) -> DataFrame:
     """Three rows per pair (click, visit, purchase), zeros included; count is int."""
-    return pairs.select(*PAIR_KEY, F.inline(_stack_types(list(PAIR_KEY), lambda t: F.col(t).cast("int"))))
+    rows = F.array(*[F.struct(F.lit(t).alias("event_type"), F.col(t).cast("int").alias("count")) for t in EVENT_TYPES])
+    return pairs.select(*PAIR_KEY, F.inline(rows))
 
 
 def advertiser_cells(pairs: DataFrame) -> DataFrame:

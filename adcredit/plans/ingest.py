@@ -14,6 +14,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from adcredit.sources.storage import materialize
 from adcredit.sources.feed import (
     BLANK,
     EVENTS_FEED,
@@ -48,7 +49,7 @@ def ingest_feed_lines(spark: SparkSession, lines: DataFrame, output_dir: str) ->
             "line_id", "feed", "file_name", "line_no", F.col("status").alias("reason"), "landing_date"
         )
         _write_partitioned(rejected, f"{base}/rejected", "feed", "landing_date")
-        counts = feed_landing_counts(parsed).checkpoint(eager=True)
+        counts = materialize(feed_landing_counts(parsed))
     finally:
         parsed.unpersist()
     return counts

@@ -134,7 +134,7 @@ def run_attribution_job(
     feed_quarantine(lines).write.mode("errorifexists").parquet(run.quarantine_path)
     # The reports are computed once (a reliable checkpoint cuts the lineage);
     # every file below is written from that small materialised result.
-    reports = reports_from_feed_lines(lines).checkpoint(eager=True)
+    reports = storage.materialize(reports_from_feed_lines(lines))
     write_reports_parquet(reports, f"{run.run_dir}/parquet")
     for name, table in split_reports(reports).items():
         write_single_csv(spark, table.orderBy("advertiser_id", "event_type"), run.csv_paths[name], header)

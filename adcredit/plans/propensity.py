@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from adcredit.functions.columns import PAIR_KEY, utc_date
 from adcredit.plans.reports import attributed_seconds
+from adcredit.sources.storage import materialize
 
 FEATURES = (
     "impressions",
@@ -74,7 +75,7 @@ def fit_propensity(training: DataFrame) -> PipelineModel:
 
 def purchase_propensity(events: DataFrame, impressions: DataFrame) -> tuple[DataFrame, PipelineModel]:
     """Scores every pair: advertiser_id, user_id, split, label and purchase_probability (plus the model)."""
-    data = with_split(pair_features(events, impressions)).checkpoint(eager=True)
+    data = materialize(with_split(pair_features(events, impressions)))
     model = fit_propensity(data.where(F.col("split") == F.lit(TRAIN)))
     scored = model.transform(data).select(
         *PAIR_KEY,

@@ -82,7 +82,7 @@ def write_reports_csv(
         taken = [p for p in targets.values() if storage.exists(spark, p)]
         if taken:
             raise FileExistsError(f"report files exist: {taken}; pass overwrite=True to replace them")
-    stacked = stacked.checkpoint(eager=True)
+    stacked = storage.materialize(stacked)
     for name, df in split_reports(stacked).items():
         write_single_csv(spark, df.orderBy("advertiser_id", "event_type"), targets[name], header, overwrite)
     return targets

@@ -78,9 +78,26 @@ def read_text(spark: SparkSession, path: str) -> str:
         stream.close()
 
 
-def scratch_dir(spark: SparkSession, name: str) -> str:
-    """A fresh folder name under the session's shared ``spark.checkpoint.dir``."""
+def _shared_dir(spark: SparkSession) -> str:
     base = spark.conf.get("spark.checkpoint.dir", None)
     if not base:
         raise RuntimeError("spark.checkpoint.dir is not set; set it to a folder shared by all executors")
-    return f"{base.rstrip('/')}/adcredit/{name}-{uuid.uuid4().hex}"
+    return base
+
+
+def scratch_dir(spark: SparkSession, name: str) -> str:
+    """A fresh folder name under the session's shared ``spark.checkpoint.dir``."""
+    return f"{_shared_dir(spark).rstrip('/')}/adcredit/{name}-{uuid.uuid4().hex}"
+
+
+def materialize(df):
+    """Reliable checkpoint of ``df`` (cuts lineage; survives executor loss) in the shared checkpoint folder.
+
+    The SparkContext's checkpoint folder is taken from the session's
+    ``spark.checkpoint.dir`` setting when the context has none yet.
+    """
+    spark = df.sparkSession
+    sc = spark.sparkContext
+    if sc.getCheckpointDir() is None:
+        sc.setCheckpointDir(_shared_dir(spark))
+    return df.checkpoint(eager=True)

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import duckdb
-import pandas as pd
 from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 
 EVENTS_SCHEMA = StructType(
@@ -53,21 +52,6 @@ def duck(sf_dir: str, tables=("ad_events", "ad_impressions", "feed_lines", "publ
     return con
 
 
-def same_rows(spark_df, duck_df: pd.DataFrame) -> tuple[bool, str]:
-    """Exact multiset equality of two results, compared as text."""
-    cols = list(spark_df.columns)
-    a = spark_df.toPandas()
-    b = duck_df[cols]
-    a = a.astype(str).sort_values(cols).reset_index(drop=True)
-    b = b.astype(str).sort_values(cols).reset_index(drop=True)
-    if len(a) != len(b):
-        return False, f"row counts differ: spark {len(a)} vs reference {len(b)}"
-    diff = (a != b).any(axis=1)
-    if diff.any():
-        return False, f"first differing rows:\n{a[diff].head(5)}\n{b[diff].head(5)}"
-    return True, ""
-
-
 def _norm_value(v):
     import datetime as dt
     import decimal

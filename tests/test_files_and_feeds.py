@@ -16,9 +16,6 @@ from adcredit.sources.feed import parse_feed_lines
 
 from helpers import frames, parse_script
 
-FEED_COLS = ["line_id", "feed", "file_name", "line_no", "line"]
-
-
 def feed_frame(spark, feed, lines, file_name="landing/x/2026-03-02/x_2026030205_w000.csv"):
     rows = [(i, feed, file_name, i + 1, line) for i, line in enumerate(lines)]
     return spark.createDataFrame(rows, "line_id long, feed string, file_name string, line_no int, line string")
