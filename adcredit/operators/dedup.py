@@ -41,6 +41,9 @@ from adcredit.functions.columns import DEDUP_KEY, DEDUP_WINDOW_SECONDS, EVENT_CO
 # Indices folded per inner block of the long-burst fold.
 FOLD_BLOCK = 256
 
+# Long bursts are split into chunks of this many seconds (one UTC day).
+CHUNK_SECONDS = 86400
+
 
 def event_seconds(clean_events: DataFrame) -> DataFrame:
     """One row per (advertiser_id, user_id, event_type, ts): the smallest event id and the row count."""
@@ -109,28 +112,117 @@ def _fold_kept(xs: Column, anchor: Column, window_seconds: int, block: int = FOL
     return F.transform(folded["k"], lambda i: F.element_at(xs, i))
 
 
-def kept_event_seconds(seconds: DataFrame, window_seconds: int = DEDUP_WINDOW_SECONDS) -> DataFrame:
+def _chain_exit(xs: Column, start: Column, window_seconds: int) -> Column:
+    """ts of the last row kept when the rule starts, kept, at index ``start`` of ``xs`` (anchor only, no lists)."""
+    n = F.size(xs)
+
+    def ts_at(i: Column) -> Column:
+        return F.element_at(xs, i).getField("ts").cast("long")
+
+    init = ts_at(start) - F.lit(window_seconds + 1)
+    return F.aggregate(
+        F.sequence(start, n),
+        init,
+        lambda a, i: F.when(ts_at(i) > a + F.lit(window_seconds), ts_at(i)).otherwise(a),
+    )
+
+
+def _transfer_table(xs: Column, chunk_start: Column, first_chunk: Column, window_seconds: int) -> Column:
+    """Candidate entry rows of a chunk with the last kept ts of the chain each one starts.
+
+    The anchor entering a later chunk is the last kept ts of earlier chunks, so
+    it lies before the chunk start; the first row kept in the chunk is then the
+    first row or a row right after one within the window of the chunk start:
+    at most window_seconds + 1 candidates. The burst's first chunk is entered
+    from the burst start, so only its first row qualifies.
+    """
+    n = F.size(xs)
+
+    def ts_at(i: Column) -> Column:
+        return F.element_at(xs, i).getField("ts").cast("long")
+
+    near_start = F.filter(
+        F.sequence(F.lit(1), n),
+        lambda j: F.when(j == 1, F.lit(True)).otherwise(ts_at(j - 1) < chunk_start + F.lit(window_seconds)),
+    )
+    cands = F.when(first_chunk, F.array(F.lit(1))).otherwise(near_start)
+    return F.transform(
+        cands, lambda j: F.struct(ts_at(j).alias("cand_ts"), _chain_exit(xs, j, window_seconds).alias("exit_ts"))
+    )
+
+
+def _entry_anchors(chunks: Column, burst_ts: Column, window_seconds: int) -> Column:
+    """Per chunk (in order) the anchor entering it: a fold over the chunks' small transfer tables."""
+    empty = F.array().cast("array<struct<chunk:bigint,anchor:bigint>>")
+
+    def step(acc: Column, c: Column) -> Column:
+        entry = F.try_element_at(
+            F.filter(c["table"], lambda t: t["cand_ts"] > acc["a"] + F.lit(window_seconds)), F.lit(1)
+        )
+        visited = F.array_append(acc["out"], F.struct(c["chunk"].alias("chunk"), acc["a"].alias("anchor")))
+        return F.struct(F.coalesce(entry["exit_ts"], acc["a"]).alias("a"), visited.alias("out"))
+
+    init = F.struct(burst_ts.cast("long").alias("a"), empty.alias("out"))
+    return F.aggregate(chunks, init, step)["out"]
+
+
+def kept_event_seconds(
+    seconds: DataFrame, window_seconds: int = DEDUP_WINDOW_SECONDS, chunk_seconds: int = CHUNK_SECONDS
+) -> DataFrame:
     """The kept (group, second) rows of ``event_seconds`` output: key columns, ts (and event_id if present).
 
-    The output is hash-partitioned by (advertiser_id, user_id).
+    Long bursts are cut into chunks of ``chunk_seconds`` (a UTC day by
+    default), so no task folds more than one chunk of a burst: each chunk
+    computes a transfer table (candidate entry -> exit anchor), a fold over
+    the burst's small tables gives each chunk its entry anchor, and each chunk
+    is then folded from that anchor. The output is hash-partitioned by
+    (advertiser_id, user_id).
     """
     carried = [c for c in ("ts", "event_id") if c in seconds.columns]
     framed = _burst_frame(by_pair(seconds), window_seconds)
     starts = framed.where(F.col("is_start")).select(*DEDUP_KEY, *carried)
     offset = F.col("ts").cast("long") - F.col("burst_ts").cast("long")
-    long_bursts = (
+    chunk = F.floor(F.col("ts") / F.lit(chunk_seconds)).cast("long")
+    chunks = (
         framed.where(offset > F.lit(window_seconds))
-        .groupBy(*DEDUP_KEY, "burst_ts")
+        .withColumn("chunk", chunk)
+        .groupBy(*DEDUP_KEY, "burst_ts", "chunk")
         .agg(F.sort_array(F.collect_list(F.struct(*carried))).alias("xs"))
+        .withColumn("first_chunk", F.col("chunk") == F.floor(F.col("burst_ts") / F.lit(chunk_seconds)).cast("long"))
     )
-    folded = long_bursts.select(
+    # A burst's first chunk is entered from the burst start: fold it directly.
+    first = chunks.where(F.col("first_chunk")).select(
         *DEDUP_KEY, F.inline(_fold_kept(F.col("xs"), F.col("burst_ts"), window_seconds))
     )
-    return starts.unionByName(folded.select(*DEDUP_KEY, *carried))
+    # Later chunks (bursts longer than a chunk: hot keys) get their entry anchor from the transfer tables.
+    tables = chunks.select(
+        *DEDUP_KEY,
+        "burst_ts",
+        F.struct(
+            "chunk",
+            _transfer_table(
+                F.col("xs"), F.col("chunk") * F.lit(chunk_seconds), F.col("first_chunk"), window_seconds
+            ).alias("table"),
+        ).alias("t"),
+    )
+    anchors = (
+        tables.groupBy(*DEDUP_KEY, "burst_ts")
+        .agg(F.sort_array(F.collect_list("t")).alias("ts_tables"))
+        .select(*DEDUP_KEY, "burst_ts", F.inline(_entry_anchors(F.col("ts_tables"), F.col("burst_ts"), window_seconds)))
+    )
+    later = (
+        chunks.where(~F.col("first_chunk"))
+        .join(anchors, on=[*DEDUP_KEY, "burst_ts", "chunk"])
+        .select(*DEDUP_KEY, F.inline(_fold_kept(F.col("xs"), F.col("anchor"), window_seconds)))
+    )
+    return starts.unionByName(first.select(*DEDUP_KEY, *carried)).unionByName(later.select(*DEDUP_KEY, *carried))
 
 
 def deduplicate_events(
-    clean_events: DataFrame, window_seconds: int = DEDUP_WINDOW_SECONDS, keep_event_id: bool = True
+    clean_events: DataFrame,
+    window_seconds: int = DEDUP_WINDOW_SECONDS,
+    keep_event_id: bool = True,
+    chunk_seconds: int = CHUNK_SECONDS,
 ) -> DataFrame:
     """Kept events of clean events, five columns unchanged, one row per kept event.
 
@@ -138,9 +230,10 @@ def deduplicate_events(
     (timelines drop it), and the result has four columns.
     """
     if keep_event_id:
-        return kept_event_seconds(event_seconds(clean_events), window_seconds).select(*EVENT_COLUMNS)
+        kept = kept_event_seconds(event_seconds(clean_events), window_seconds, chunk_seconds)
+        return kept.select(*EVENT_COLUMNS)
     seconds = clean_events.groupBy(*DEDUP_KEY, "ts").agg(F.count(F.lit(1)).alias("rows"))
-    return kept_event_seconds(seconds, window_seconds).select("ts", *DEDUP_KEY)
+    return kept_event_seconds(seconds, window_seconds, chunk_seconds).select("ts", *DEDUP_KEY)
 
 
 def seconds_with_kept(seconds: DataFrame, window_seconds: int = DEDUP_WINDOW_SECONDS) -> DataFrame:

@@ -99,3 +99,24 @@ def test_dedup_is_idempotent_and_gaps_exceed_window(spark):
     for ts in by_key.values():
         ts.sort()
         assert all(b - a > 60 for a, b in zip(ts, ts[1:]))
+
+
+def test_long_bursts_split_into_chunks_match_the_model(spark):
+    # Small chunks force bursts across many chunk boundaries, with dense and sparse runs.
+    rng = random.Random(11)
+    events = []
+    for k in range(4):
+        t = 0
+        for i in range(1500):
+            t += rng.choice([1, 1, 2, 7, 20, 45, 60, 61] if k % 2 else [0, 1, 30, 59, 60])
+            events.append((t, f"id-{k}-{i:05d}", k, "hot", rng.choice(TYPES[:2])))
+    ev, _ = frames(spark, events, [])
+    want = sorted(model_dedup(events))
+    for chunk_seconds in (97, 250, 1000):
+        got = sorted(tuple(r) for r in deduplicate_events(clean_events(ev), chunk_seconds=chunk_seconds).collect())
+        assert got == want, chunk_seconds
+        for window in (0, 30, 120):
+            got_w = sorted(
+                tuple(r) for r in deduplicate_events(clean_events(ev), window, chunk_seconds=chunk_seconds).collect()
+            )
+            assert got_w == sorted(model_dedup(events, window)), (chunk_seconds, window)
