@@ -438,7 +438,10 @@ def user_timelines(events: DataFrame, impressions: DataFrame) -> DataFrame:
             credited = F.coalesce((sec["attributed_type"] == F.lit(t)) & (i == 1), F.lit(False))
             return F.struct(sec["ts"].alias("ts"), F.lit(t).alias("event_type"), credited.alias("attributed"))
 
-        return F.transform(F.sequence(F.lit(1), sec[TYPE_COUNT[t]].cast("int")), entry)
+        n = sec[TYPE_COUNT[t]].cast("int")
+        # sequence(1, 0) counts down, so a type absent at this second needs an explicit empty list.
+        copies = F.when(n > 0, F.sequence(F.lit(1), n)).otherwise(F.array().cast("array<int>"))
+        return F.transform(copies, entry)
 
     def expand(sec: Column) -> Column:
         imp = F.array_repeat(

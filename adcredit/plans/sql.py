@@ -480,3 +480,10 @@ SELECT c.report_date, c.advertiser_id, c.event_type, c.count_of_events, c.count_
 WHERE NOT EXISTS (
   SELECT 1 FROM fresh f
   WHERE f.report_date = c.report_date AND f.advertiser_id = c.advertiser_id AND f.event_type = c.event_type)"""
+
+USER_TIMELINES_SQL = BASE + """
+SELECT advertiser_id, user_id,
+  list(struct_pack(ts := ts, event_type := event_type, attributed := attributed)
+       ORDER BY ts, CASE WHEN event_type = 'impression' THEN 1 ELSE 0 END, event_type) AS entries,
+  count(*) AS n_rows
+FROM flagged GROUP BY advertiser_id, user_id"""

@@ -71,7 +71,11 @@ def _norm_value(v):
         return v.isoformat(sep=" ")
     if isinstance(v, dt.date):
         return v.isoformat()
-    if isinstance(v, (list, tuple)):
+    if isinstance(v, dict):
+        return "(" + ",".join(_norm_value(x) for x in v.values()) + ")"
+    if isinstance(v, tuple):
+        return "(" + ",".join(_norm_value(x) for x in v) + ")"
+    if isinstance(v, list):
         return "[" + ",".join(_norm_value(x) for x in v) + "]"
     return str(v)
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 import pytest
 
 from adcredit import jobs
@@ -60,6 +62,7 @@ CASES = {
     "feed_file_audit": FS.FEED_FILE_AUDIT_SQL,
     "ingest_feed_to_tables": FS.INGEST_FEED_TO_TABLES_SQL,
     "late_landing_report": FS.LATE_LANDING_REPORT_SQL,
+    "user_timelines": S.USER_TIMELINES_SQL,
 }
 
 
@@ -68,7 +71,22 @@ def con(sf01):
     return duck(sf01)
 
 
+@pytest.fixture(scope="module")
+def odd_dir(data_root):
+    # The small copy with nulls, repeated rows and repeated keys, when it is present.
+    path = os.path.join(data_root, "odd")
+    if not os.path.isdir(path):
+        pytest.skip("no odd tables next to the scale folders")
+    return path
+
+
 @pytest.mark.parametrize("name", sorted(CASES))
 def test_query_matches_reference_sql(spark, sf01, con, name):
     ok, why = compare_with_sql(getattr(jobs, name)(spark, sf01), con, CASES[name])
     assert ok, why
+
+
+@pytest.mark.parametrize("name", sorted(CASES))
+def test_query_matches_reference_sql_on_odd_rows(spark, odd_dir, name):
+    ok, why = compare_with_sql(getattr(jobs, name)(spark, odd_dir), duck(odd_dir), CASES[name])
+    assert ok, why
