@@ -138,3 +138,23 @@ def test_upsert_replaces_same_keys_and_keeps_others(spark, tmp_path):
     replace_table(spark, merge_daily_counts(spark.read.parquet(table), fresh), table)
     assert spark.read.parquet(table).count() == 2
     assert spark.read.parquet(table).where(F.col("report_date") == F.lit(d1)).first().count_of_events == 7
+
+
+def test_reingesting_a_landing_date_replaces_its_partition(spark, tmp_path):
+    from adcredit.plans.ingest import ingest_feed_lines
+
+    # Made-up landed lines for two landing dates; the second run re-lands only the first date.
+    day1 = "landing/events/2026-03-02/events_2026030205_w000.csv"
+    day2 = "landing/events/2026-03-03/events_2026030306_w000.csv"
+    rows = [
+        (1, "events", day1, 1, "100,e1,1,u,click"),
+        (2, "events", day1, 2, "101,e2,1,u,visit"),
+        (3, "events", day2, 1, "200,e3,1,u,click"),
+    ]
+    schema = "line_id long, feed string, file_name string, line_no int, line string"
+    out = str(tmp_path / "ingest")
+    counts = ingest_feed_lines(spark, spark.createDataFrame(rows, schema), out)
+    assert sorted((r.landing_date.day, r.loaded) for r in counts.collect()) == [(2, 2), (3, 1)]
+    ingest_feed_lines(spark, spark.createDataFrame(rows[:1], schema), out)
+    typed = spark.read.parquet(f"{out}/events")
+    assert sorted((r.landing_date.day, r.event_id) for r in typed.collect()) == [(2, "e1"), (3, "e3")]
