@@ -36,6 +36,7 @@ from adcredit.functions.columns import DEDUP_WINDOW_SECONDS, EVENT_TYPES, PAIR_K
 from adcredit.operators.reports import stacked_reports
 from adcredit.sources.feed import EVENTS_FEED, IMPRESSIONS_FEED, LANDING_HOUR_PATTERN, VALID, parse_feed_lines
 from adcredit.streaming import ship_python_by_value
+from adcredit.streaming.commit_log import CommitLog
 from adcredit.streaming.reports_stream import (
     IMPRESSION_KIND,
     pair_attribution_counts,
@@ -79,6 +80,10 @@ def process_landing_hours(
     return read_stream_reports(spark, f"{state_dir}/reports")
 
 
+_HISTORY_SCHEMA = "advertiser_id int, landing_hour string, pairs long, " + ", ".join(
+    f"{p}_{t} long" for p in ("e", "u") for t in EVENT_TYPES
+)
+
 HOURLY_DELTA_SCHEMA = (
     "advertiser_id int, user_id string, landing_hour string, new_pair int, "
     + ", ".join(f"d_e_{t} long, d_u_{t} long" for t in EVENT_TYPES)
@@ -169,9 +174,20 @@ def reports_as_of(history: DataFrame, hour: str | None = None) -> DataFrame:
 def replay_landing_hours(spark: SparkSession, lines: DataFrame, state_dir: str) -> DataFrame:
     """Processes every landing hour in ``lines`` in order, stores the report history, returns the latest reports.
 
-    The history table (one version per advertiser and landing hour) is written
-    once under ``state_dir``; re-running on the same lines writes the same rows.
+    The history (one version per advertiser and landing hour) is published
+    through a commit log keyed by the last landing hour it covers: a rerun
+    over the same hours finds that hour committed and returns the stored
+    reports without processing anything again, and a run that stopped while
+    writing left only an uncommitted folder, which is never read.
     """
-    path = f"{state_dir.rstrip('/')}/report_history"
-    report_history(lines).write.mode("errorifexists").parquet(path)
-    return reports_as_of(spark.read.parquet(path))
+    log = CommitLog(spark, f"{state_dir.rstrip('/')}/report_history")
+    last = lines.select(F.max(landing_hour(F.col("file_name")))).first()[0]
+    if last is None:
+        return reports_as_of(spark.createDataFrame([], _HISTORY_SCHEMA))
+    committed = log.committed()
+    if committed and committed[-1][0] >= int(last):
+        return reports_as_of(spark.read.parquet(committed[-1][1]))
+    folder = log.new_folder(int(last))
+    report_history(lines).write.mode("errorifexists").parquet(folder)
+    log.commit(int(last), folder)
+    return reports_as_of(spark.read.parquet(folder))

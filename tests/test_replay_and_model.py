@@ -27,3 +27,14 @@ def test_propensity_beats_chance_on_held_out_pairs(spark, sf01):
     scored, _ = purchase_propensity(read_ad_events(spark, sf01), read_ad_impressions(spark, sf01))
     assert scored.where(F.col("purchase_probability").isNull()).count() == 0
     assert held_out_auc(scored) > 0.65
+
+
+def test_replay_is_processed_once_across_reruns(spark, sf001, tmp_path):
+    from adcredit.plans.incremental import replay_landing_hours
+
+    lines = read_feed_lines(spark, sf001)
+    state = str(tmp_path / "state")
+    first = normalized(map(tuple, replay_landing_hours(spark, lines, state).collect()))
+    again = normalized(map(tuple, replay_landing_hours(spark, lines, state).collect()))
+    assert first == again == normalized(map(tuple, reports_from_feed_lines(lines).collect()))
+    assert len([p for p in (tmp_path / "state" / "report_history" / "data").iterdir()]) == 1
