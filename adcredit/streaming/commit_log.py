@@ -13,13 +13,17 @@ sinks here make that harmless without deleting anything:
 ``UpsertSink`` keeps a full snapshot per committed batch: the previous
 snapshot with the batch's keys replaced. Snapshots suit the small report
 tables it is used for (bounded by advertisers x types x time buckets).
+``LatestPerKeySink`` appends each batch's rows tagged with the batch id and
+resolves, when read, every key to the rows of the latest batch that wrote
+it: a batch writes only what it touched, for large tables.
 """
 
 from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
 from adcredit.sources import storage
 
@@ -108,3 +112,31 @@ class UpsertSink:
 
     def read(self) -> DataFrame:
         return self.current()
+
+
+class LatestPerKeySink:
+    """foreachBatch sink where each batch's rows for a key replace all earlier rows of that key (merge on read)."""
+
+    def __init__(self, spark: SparkSession, table_dir: str, keys: list[str], schema):
+        self.keys = list(keys)
+        self.schema = schema
+        self._append = AppendSink(spark, table_dir, write=self._write)
+        self._batch_id = None
+
+    def _write(self, df: DataFrame, folder: str) -> None:
+        df.withColumn("_batch", F.lit(self._batch_id).cast("long")).write.mode("errorifexists").parquet(folder)
+
+    def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        self._batch_id = batch_id
+        cols = [f.name for f in self.schema.fields]
+        self._append(batch.select(*cols), batch_id)
+
+    def read(self) -> DataFrame:
+        log = self._append.log
+        folders = [f for _, f in log.committed()]
+        if not folders:
+            return log.spark.createDataFrame([], self.schema)
+        rows = log.spark.read.parquet(*folders)
+        latest = F.max("_batch").over(Window.partitionBy(*self.keys))
+        cols = [f.name for f in self.schema.fields]
+        return rows.withColumn("_latest", latest).where(F.col("_batch") == F.col("_latest")).select(*cols)

@@ -6,9 +6,10 @@ The stream therefore keeps, per (advertiser_id, user_id, event_type), the
 group's distinct seconds with their smallest event id in
 ``applyInPandasWithState`` state (one entry per second: bounded by the time
 span, not by how many repeats arrive). When a batch touches a group, the
-group's kept list is recomputed from that state and emitted whole, and the
-exactly-once upsert sink replaces the group's rows. Untouched groups cost
-nothing. No watermark: nothing is dropped for lateness.
+group's kept list is recomputed from that state and emitted whole; the
+exactly-once sink appends it tagged with the batch id and readers take, per
+group, the rows of the latest batch that wrote it. Untouched groups cost
+nothing, in the state or in the sink. No watermark: nothing is dropped for lateness.
 """
 
 from __future__ import annotations
@@ -24,7 +25,7 @@ from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 
 from adcredit.functions.columns import DEDUP_KEY, DEDUP_WINDOW_SECONDS, EVENT_COLUMNS, is_clean_event
 from adcredit.streaming import ship_python_by_value
-from adcredit.streaming.commit_log import UpsertSink
+from adcredit.streaming.commit_log import LatestPerKeySink
 
 KEPT_SCHEMA = StructType(
     [
@@ -86,7 +87,7 @@ def kept_events_stream(events_stream: DataFrame, window_seconds: int = DEDUP_WIN
 def start_deduplicate_events(
     spark: SparkSession, events_stream: DataFrame, sink_dir: str, checkpoint_dir: str, available_now: bool = True
 ) -> StreamingQuery:
-    sink = UpsertSink(spark, sink_dir, list(DEDUP_KEY), KEPT_SCHEMA)
+    sink = LatestPerKeySink(spark, sink_dir, list(DEDUP_KEY), KEPT_SCHEMA)
     writer = (
         kept_events_stream(events_stream)
         .writeStream.outputMode("update")
@@ -99,4 +100,4 @@ def start_deduplicate_events(
 
 
 def read_kept_events(spark: SparkSession, sink_dir: str) -> DataFrame:
-    return UpsertSink(spark, sink_dir, list(DEDUP_KEY), KEPT_SCHEMA).read()
+    return LatestPerKeySink(spark, sink_dir, list(DEDUP_KEY), KEPT_SCHEMA).read()
