@@ -1,4 +1,4 @@
-"""Column expressions shared by every job: the data contracts as predicates.
+"""Column expressions shared by every job: the input rules as predicates.
 
 Everything here is a built-in Spark expression, so it stays inside whole-stage
 code generation and is pushed down to the Parquet scan where possible.

@@ -1,4 +1,4 @@
-"""Binding raw rows to the events and impressions contracts.
+"""Binding raw rows to the events and impressions schemas.
 
 Every field of both inputs is required. File sources do not enforce
 nullability, so the check is an explicit predicate: rows that fail it are

@@ -181,7 +181,7 @@ def read_impressions_csv(feed_lines: DataFrame) -> DataFrame:
 
 
 def valid_feed_rows(feed_lines: DataFrame, feed: str) -> DataFrame:
-    """Lines of one feed that load: typed columns of the feed's contract only."""
+    """Lines of one feed that load: the typed columns of the feed's schema only."""
     parsed = parse_feed_lines(feed_lines.where(F.col("feed") == F.lit(feed)), feed)
     return parsed.where(F.col("status") == F.lit(VALID)).select(*FEED_COLUMNS[feed])
 

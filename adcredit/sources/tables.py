@@ -1,6 +1,6 @@
 """Readers for the stored Parquet tables the jobs start from.
 
-Each reader selects the contract columns explicitly so Catalyst prunes every
+Each reader selects the schema columns explicitly so Catalyst prunes every
 other column at the scan, and so a table with extra columns still binds.
 """
 

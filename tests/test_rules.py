@@ -17,7 +17,7 @@ from adcredit.plans.reports import attribution_reports, report_cells
 
 from helpers import frames, parse_script
 
-T0 = 1450631400  # offset used by the original examples
+T0 = 1450631400  # base time (Unix seconds) of the small worked examples
 
 
 def kept_of(spark, script, window=60):
