@@ -26,6 +26,7 @@ from adcredit.sources.feed import (
     landing_date,
     parse_all_feeds,
 )
+from adcredit.sources import storage
 from adcredit.streaming.commit_log import AppendSink
 
 PARTS = ("events", "impressions", "rejected", "counts")
@@ -61,11 +62,23 @@ def start_feed_ingest(
 
 
 def ingested_part(spark: SparkSession, sink_dir: str, part: str) -> DataFrame | None:
-    """One part (events, impressions, rejected or counts) over all committed batches."""
-    folders = [f"{f}/{part}" for _, f in AppendSink(spark, sink_dir).log.committed()]
-    if not folders:
+    """One part (events, impressions, rejected or counts) over all committed batches.
+
+    Each batch folder is its own (partitioned) table root, so each is read on
+    its own and the results are unioned; a batch that had no rows for the part
+    wrote no data files and is skipped.
+    """
+    frames = []
+    for _, folder in AppendSink(spark, sink_dir).log.committed():
+        path = f"{folder}/{part}"
+        if any(not n.startswith(("_", ".")) for n in storage.list_names(spark, path)):
+            frames.append(spark.read.parquet(path))
+    if not frames:
         return None
-    return spark.read.option("mergeSchema", "false").parquet(*folders)
+    out = frames[0]
+    for f in frames[1:]:
+        out = out.unionByName(f, allowMissingColumns=True)
+    return out
 
 
 def ingest_counts(spark: SparkSession, sink_dir: str) -> DataFrame:
