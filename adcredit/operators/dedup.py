@@ -215,7 +215,11 @@ def kept_event_seconds(
         .join(anchors, on=[*DEDUP_KEY, "burst_ts", "chunk"])
         .select(*DEDUP_KEY, F.inline(_fold_kept(F.col("xs"), F.col("anchor"), window_seconds)))
     )
-    return starts.unionByName(first.select(*DEDUP_KEY, *carried)).unionByName(later.select(*DEDUP_KEY, *carried))
+    # Only multi-chunk bursts reach this branch; putting it back on the pair
+    # partitioning keeps the union (and everything after it) free of shuffles
+    # whichever join strategy Spark picks above.
+    later = by_pair(later.select(*DEDUP_KEY, *carried))
+    return starts.unionByName(first.select(*DEDUP_KEY, *carried)).unionByName(later)
 
 
 def deduplicate_events(
