@@ -487,3 +487,26 @@ SELECT advertiser_id, user_id,
        ORDER BY ts, CASE WHEN event_type = 'impression' THEN 1 ELSE 0 END, event_type) AS entries,
   count(*) AS n_rows
 FROM flagged GROUP BY advertiser_id, user_id"""
+
+REPORT_INVARIANT_CHECKS_SQL = WITH_ATTRIBUTED + """
+SELECT 'users_exceed_events' AS check_name, CAST(count(*) AS BIGINT) AS violations
+FROM count_of_users u JOIN count_of_events e USING (advertiser_id, event_type) WHERE u.count > e.count
+UNION ALL
+SELECT 'attributed_exceed_impressions', CAST(count(*) AS BIGINT) FROM (
+  SELECT a.advertiser_id,
+    (SELECT count(*) FROM attributed x WHERE x.advertiser_id = a.advertiser_id) AS n_attr,
+    (SELECT count(*) FROM clean_impressions i WHERE i.advertiser_id = a.advertiser_id) AS n_imp
+  FROM (SELECT DISTINCT advertiser_id FROM timeline) a
+) WHERE n_attr > n_imp
+UNION ALL
+SELECT 'kept_events_too_close', CAST(count(*) AS BIGINT) FROM (
+  SELECT ts - lag(ts) OVER (PARTITION BY advertiser_id, user_id, event_type ORDER BY ts) AS gap FROM kept
+) WHERE gap <= 60
+UNION ALL
+SELECT 'missing_type_rows', CAST(count(*) AS BIGINT) FROM (
+  SELECT advertiser_id FROM count_of_events GROUP BY advertiser_id HAVING count(*) < 3
+)
+UNION ALL
+SELECT 'report_total_mismatch',
+  CAST(CASE WHEN (SELECT coalesce(sum(count), 0) FROM count_of_events) <> (SELECT count(*) FROM attributed)
+       THEN 1 ELSE 0 END AS BIGINT)"""

@@ -63,6 +63,7 @@ CASES = {
     "ingest_feed_to_tables": FS.INGEST_FEED_TO_TABLES_SQL,
     "late_landing_report": FS.LATE_LANDING_REPORT_SQL,
     "user_timelines": S.USER_TIMELINES_SQL,
+    "report_invariant_checks": S.REPORT_INVARIANT_CHECKS_SQL,
 }
 
 
