@@ -116,3 +116,24 @@ def test_streaming_ingest_loads_each_line_once(spark, tmp_path):
     rejected = feed_stream.ingested_part(spark, str(tmp_path / "sink"), "rejected")
     assert events.count() + impressions.count() + rejected.count() == len(rows)
     assert rejected.select("line_id").distinct().count() == rejected.count()
+
+
+def test_live_hourly_processing_equals_the_batch_job(spark, tmp_path):
+    from adcredit.plans.incremental import process_landing_hours
+
+    # Made-up landed lines split into three landing-hour files, processed one hour per micro-batch.
+    rows = _feed_lines(9)
+    batches = tmp_path / "hours"
+    batches.mkdir()
+    third = (len(rows) + 2) // 3
+    for h in range(3):
+        part = rows[h * third:(h + 1) * third]
+        out = str(batches / f"h{h}")
+        spark.createDataFrame(part, LINES_SCHEMA).coalesce(1).write.parquet(out)
+        name = [n for n in os.listdir(out) if n.endswith(".parquet")][0]
+        target = batches / f"2026030{h + 1}00.parquet"
+        os.rename(os.path.join(out, name), target)
+        os.utime(target, (1_700_000_000 + h, 1_700_000_000 + h))
+    got = normalized(map(tuple, process_landing_hours(spark, str(batches), str(tmp_path / "state"), 300).collect()))
+    want = normalized(map(tuple, reports_from_feed_lines(spark.createDataFrame(rows, LINES_SCHEMA)).collect()))
+    assert got == want
