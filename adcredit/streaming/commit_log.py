@@ -115,12 +115,19 @@ class UpsertSink:
 
 
 class LatestPerKeySink:
-    """foreachBatch sink where each batch's rows for a key replace all earlier rows of that key (merge on read)."""
+    """foreachBatch sink where each batch's rows for a key replace all earlier rows of that key (merge on read).
+
+    ``compact()`` writes the resolved rows (with their batch ids) as a
+    snapshot, committed through its own log; readers then combine the latest
+    snapshot with the batches after it, so reads stay proportional to the
+    table rather than to its history. Nothing is deleted.
+    """
 
     def __init__(self, spark: SparkSession, table_dir: str, keys: list[str], schema):
         self.keys = list(keys)
         self.schema = schema
         self._append = AppendSink(spark, table_dir, write=self._write)
+        self._snapshots = CommitLog(spark, f"{table_dir.rstrip('/')}/_snapshots")
         self._batch_id = None
 
     def _write(self, df: DataFrame, folder: str) -> None:
@@ -131,12 +138,36 @@ class LatestPerKeySink:
         cols = [f.name for f in self.schema.fields]
         self._append(batch.select(*cols), batch_id)
 
-    def read(self) -> DataFrame:
-        log = self._append.log
-        folders = [f for _, f in log.committed()]
+    def _tagged_rows(self) -> DataFrame | None:
+        spark = self._append.log.spark
+        snapshots = self._snapshots.committed()
+        upto = snapshots[-1][0] if snapshots else -1
+        folders = [f for b, f in self._append.log.committed() if b > upto]
+        if snapshots:
+            folders.append(snapshots[-1][1])
         if not folders:
-            return log.spark.createDataFrame([], self.schema)
-        rows = log.spark.read.parquet(*folders)
+            return None
+        rows = spark.read.parquet(*folders)
         latest = F.max("_batch").over(Window.partitionBy(*self.keys))
-        cols = [f.name for f in self.schema.fields]
-        return rows.withColumn("_latest", latest).where(F.col("_batch") == F.col("_latest")).select(*cols)
+        return rows.withColumn("_latest", latest).where(F.col("_batch") == F.col("_latest")).drop("_latest")
+
+    def read(self) -> DataFrame:
+        rows = self._tagged_rows()
+        if rows is None:
+            return self._append.log.spark.createDataFrame([], self.schema)
+        return rows.select(*[f.name for f in self.schema.fields])
+
+    def compact(self) -> int | None:
+        """Snapshot the resolved table up to the last committed batch; returns that batch id."""
+        committed = self._append.log.committed()
+        if not committed:
+            return None
+        upto = committed[-1][0]
+        snapshots = self._snapshots.committed()
+        if snapshots and snapshots[-1][0] >= upto:
+            return upto
+        rows = self._tagged_rows()
+        folder = self._snapshots.new_folder(upto)
+        rows.write.mode("errorifexists").parquet(folder)
+        self._snapshots.commit(upto, folder)
+        return upto

@@ -60,6 +60,12 @@ def test_streaming_dedup_equals_batch_after_restart(spark, tmp_path):
     got = normalized(map(tuple, dedup_stream.read_kept_events(spark, str(tmp_path / "sink")).collect()))
     want = normalized(map(tuple, deduplicate_events(clean_events(spark.createDataFrame(rows, EVENTS_SCHEMA))).collect()))
     assert got == want
+    # Compacting the sink changes nothing that readers see.
+    from adcredit.streaming.commit_log import LatestPerKeySink
+
+    sink = LatestPerKeySink(spark, str(tmp_path / "sink"), ["advertiser_id", "user_id", "event_type"], EVENTS_SCHEMA)
+    assert sink.compact() is not None
+    assert normalized(map(tuple, sink.read().collect())) == want
 
 
 def test_streaming_hourly_counts_equal_batch_after_restart(spark, tmp_path):
