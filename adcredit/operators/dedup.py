@@ -24,11 +24,16 @@ data-volume-sized work in one task:
    always kept, and a second within the window of its burst start is always
    dropped, so most rows are decided here without any fold.
 3. The remaining "long burst" seconds (more than the window after their burst
-   start) are collected per burst and folded with the higher-order
-   ``aggregate`` in blocks of ``FOLD_BLOCK`` indices. The fold carries only the
-   anchor and an index list, so it stays in the JVM; blocking keeps the cost
-   close to linear for long bursts. The group-by reuses the window's hash
-   partitioning, so it adds no shuffle.
+   start) are collected per (group, burst, UTC day) and folded with the
+   higher-order ``aggregate`` in blocks of ``FOLD_BLOCK`` indices, inside the
+   JVM. A burst's first day is folded from the burst start. A later day is
+   entered from an anchor before the day, so its first kept second is one of
+   at most window + 1 candidates near the day start; each day records, per
+   candidate, the last kept second of its chain (a transfer table), a fold
+   over a burst's small tables gives every day its entry anchor, and each day
+   is then folded once. No array holds more than one day of seconds. The
+   grouping reuses the window's hash partitioning; only multi-day bursts pass
+   through the join with their anchors.
 """
 
 from __future__ import annotations
