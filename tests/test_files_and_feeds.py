@@ -158,3 +158,22 @@ def test_reingesting_a_landing_date_replaces_its_partition(spark, tmp_path):
     ingest_feed_lines(spark, spark.createDataFrame(rows[:1], schema), out)
     typed = spark.read.parquet(f"{out}/events")
     assert sorted((r.landing_date.day, r.event_id) for r in typed.collect()) == [(2, "e1"), (3, "e3")]
+
+
+def test_conform_writes_failing_rows_to_a_quarantine(spark, tmp_path):
+    from adcredit.operators.conform import conform_events, conform_impressions
+
+    # Made-up rows: one valid, one with a null field, one with an unknown type.
+    events, impressions = frames(
+        spark,
+        [(1, "a", 1, "u", "click"), (2, None, 1, "u", "click"), (3, "c", 1, "u", "Click")],
+        [(1, 1, 7, "u"), (2, 1, None, "u")],
+    )
+    marked = conform_events(events, quarantine_path=str(tmp_path / "q_events"))
+    assert sorted((r.ts, r.reason) for r in marked.collect()) == [
+        (1, None), (2, "null_field"), (3, "unknown_event_type")
+    ]
+    quarantined = spark.read.parquet(str(tmp_path / "q_events"))
+    assert sorted((r.ts, r.reason) for r in quarantined.collect()) == [(2, "null_field"), (3, "unknown_event_type")]
+    conform_impressions(impressions, quarantine_path=str(tmp_path / "q_imp"))
+    assert [(r.ts, r.reason) for r in spark.read.parquet(str(tmp_path / "q_imp")).collect()] == [(2, "null_field")]
