@@ -105,7 +105,7 @@ def marginals(emissions: np.ndarray, transitions: np.ndarray, starts: np.ndarray
     scores = np.ones((blocks * steps, k))
     scores[:n] = np.exp(emissions - emissions.max(axis=1, keepdims=True))
     scores = np.maximum(scores, 1e-30).reshape(blocks, steps, k)
-    anew = np.zeros(blocks * steps, bool)
+    anew = np.ones(blocks * steps, bool)
     anew[:n] = first
     anew = anew.reshape(blocks, steps)
     follow, begin = np.exp(transitions), np.exp(starts)

@@ -100,13 +100,12 @@ def rules() -> dict[str, tuple[Column, Column]]:
     length = _share("word_chars", "n_words")
     long_enough = F.col("n_words") >= 30
     return {
-        "symbols": (_share("n_symbols", "n_words") > 0.15, _share("n_symbols", "n_words") < 0.03),
         "symbol_share": (_share("n_symbols", "word_chars") > 0.03, _share("n_symbols", "word_chars") < 0.005),
         "marked_words": (_share("n_symbol_runs", "n_words") > 0.15, _share("n_symbol_runs", "n_words") < 0.03),
         "capitals": (capitals > 0.4, capitals < 0.15),
         "exclamations": (_share("n_exclaims", "n_words") > 0.2, _share("n_exclaims", "n_words") < 0.03),
         "repeated_words": (_share("n_repeat_words", "n_words") > 0.2, _share("n_repeat_words", "n_words") < 0.15),
-        "repeated_lines": (_share("n_dup_lines", "n_lines") > 0.3, (F.col("n_dup_lines") == 0) & (F.col("n_lines") > 2)),
+        "repeated_lines": (_share("n_dup_lines", "n_lines") > 0.4, (F.col("n_dup_lines") == 0) & (F.col("n_lines") > 2)),
         "variety": (long_enough & (variety < 0.6), long_enough & (variety > 0.8)),
         "word_length": ((length < 2.5) | (length > 15), length.between(3, 11)),
     }
@@ -140,16 +139,16 @@ def fit_rules(measures: DataFrame, rounds: int = 50) -> RuleModel:
     ``measures`` has the columns MEASURES. At first a text with any bad vote
     is taken to be bad. Each round then
     counts every rule's votes on likely bad and likely good texts, and weighs
-    every pattern of votes anew by these counts. A few imaginary votes, right
-    more often than wrong, steady rules that seldom vote. An empty table leaves
-    those alone.
+    every pattern of votes anew by these counts. Imaginary votes, a tenth of the
+    real ones and mostly right, keep rules that seldom vote from being explained
+    away. An empty table leaves those alone.
     """
     patterns = measures.groupBy(votes().alias("votes")).count().collect()
     cast = np.array([p["votes"] for p in patterns], int).reshape(-1, len(rules()))
     counts = np.array([p["count"] for p in patterns], float)
     shown = np.stack([cast == vote for vote in (-1, 0, 1)], axis=2).astype(float)
     posterior = np.where((cast < 0).any(axis=1), 0.05, 0.98)
-    imagined = np.array([[6.0, 3.0, 1.0], [1.0, 3.0, 6.0]])
+    imagined = (1 + counts.sum() / 10) * np.array([[0.4, 0.3, 0.3], [0.02, 0.28, 0.7]])
     for _ in range(rounds):
         seen = np.stack([np.einsum("p,prv->rv", counts * share, shown) for share in (1 - posterior, posterior)])
         chances = seen + imagined[:, None, :]
