@@ -28,7 +28,7 @@ DEDUP_KEY: tuple[str, ...] = ("advertiser_id", "user_id", "event_type")
 PAIR_KEY: tuple[str, ...] = ("advertiser_id", "user_id")
 
 # A well-formed user id: a lower-case 8-4-4-4-12 hexadecimal UUID.
-UUID_PATTERN = r"^[0-9a-f]{8}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{12}$"
+UUID_PATTERN = r"^[0-9a-f]{8}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{12}\z"
 
 
 def all_not_null(*names: str) -> Column:

@@ -14,7 +14,7 @@ import datetime as _dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adcredit.functions.columns import DEDUP_WINDOW_SECONDS
+from adcredit.functions.columns import DEDUP_WINDOW_SECONDS, EVENT_TYPES, IMPRESSION, TIMELINE_COLUMNS
 from adcredit.operators import conform as C
 from adcredit.operators import dedup as D
 from adcredit.operators import timeline as T
@@ -27,6 +27,7 @@ from adcredit.operators.reports import (
     user_attribution_counts as _user_attribution_counts,
 )
 from adcredit.plans import analytics as A
+from adcredit.plans import exposure as EXP
 from adcredit.plans import propensity as PROP
 from adcredit.plans import published as PUB
 from adcredit.plans.ingest import ingest_feed_lines
@@ -232,6 +233,33 @@ def purchase_propensity_model(spark: SparkSession, base_dir: str) -> DataFrame:
     return scored
 
 
+# ------------------------------------------------------------------ exposure
+
+
+def reports_from_supplied_timeline(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Both reports of one ready timeline: all complete events of a known type, typed impressions included, and all impressions."""
+    events, impressions = _inputs(spark, base_dir)
+    rows = events.select(*TIMELINE_COLUMNS).where(F.col("event_type").isin(*EVENT_TYPES, IMPRESSION))
+    timeline = rows.unionByName(impressions.select("ts", "advertiser_id", "user_id", F.lit(IMPRESSION).alias("event_type")))
+    return EXP.reports_from_timeline(timeline.dropna())
+
+
+def attribution_by_hour_of_day(spark: SparkSession, base_dir: str) -> DataFrame:
+    return EXP.attribution_by_hour_of_day(*_inputs(spark, base_dir))
+
+
+def attribution_by_exposure_number(spark: SparkSession, base_dir: str) -> DataFrame:
+    return EXP.attribution_by_exposure_number(*_inputs(spark, base_dir))
+
+
+def conversion_funnel(spark: SparkSession, base_dir: str) -> DataFrame:
+    return EXP.conversion_funnel(*_inputs(spark, base_dir))
+
+
+def late_event_impact(spark: SparkSession, base_dir: str) -> DataFrame:
+    return EXP.late_event_impact(read_feed_lines(spark, base_dir))
+
+
 # ------------------------------------------------------------------ data quality
 
 

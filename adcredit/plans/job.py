@@ -96,9 +96,11 @@ def run_paths(output_dir: str, run_id: str) -> JobRun:
     )
 
 
-def feed_lines_from_locations(spark: SparkSession, events_location: str, impressions_location: str) -> DataFrame:
-    return read_landed_lines(spark, events_location, EVENTS_FEED).unionByName(
-        read_landed_lines(spark, impressions_location, IMPRESSIONS_FEED)
+def feed_lines_from_locations(
+    spark: SparkSession, events_location: str, impressions_location: str, numbered: bool = True
+) -> DataFrame:
+    return read_landed_lines(spark, events_location, EVENTS_FEED, numbered).unionByName(
+        read_landed_lines(spark, impressions_location, IMPRESSIONS_FEED, numbered)
     )
 
 
@@ -131,10 +133,11 @@ def run_attribution_job(
     run = run_paths(output_dir, _new_run_id())
     run.superseded = stale
     lines = feed_lines_from_locations(spark, events_location, impressions_location)
+    # Only rejected lines are reported by position; the reports read the files without numbering them.
     feed_quarantine(lines).write.mode("errorifexists").parquet(run.quarantine_path)
     # The reports are computed once (a reliable checkpoint cuts the lineage);
     # every file below is written from that small materialised result.
-    reports = storage.materialize(reports_from_feed_lines(lines))
+    reports = storage.materialize(reports_from_feed_lines(feed_lines_from_locations(spark, events_location, impressions_location, numbered=False)))
     write_reports_parquet(reports, f"{run.run_dir}/parquet")
     for name, table in split_reports(reports).items():
         write_single_csv(spark, table.orderBy("advertiser_id", "event_type"), run.csv_paths[name], header)

@@ -1,10 +1,10 @@
 """Purchase propensity: the chance that an (advertiser, user) pair has an attributed purchase.
 
-Features come from the pair's impression and non-purchase event history (the
-per-second credit table), so the label is never a feature: impressions and
-the seconds holding them, kept clicks and visits, their credited counts,
-active days and the span of activity. The label is "at least one attributed
-purchase". A logistic regression (Spark ML, distributed) is fitted on a
+Features come from the pair's history before a cut-off time (the per-second
+credit table): impressions and the seconds holding them, kept clicks and
+visits, their credited counts, active days and the span of activity. The label
+is "at least one attributed purchase from the cut-off on", so nothing that
+happens later enters a feature. A logistic regression (Spark ML, distributed) is fitted on a
 deterministic hash-based share of the pairs and scored on all of them; the
 held-out share measures it.
 """
@@ -37,21 +37,32 @@ TRAIN = "train"
 HELD_OUT = "held_out"
 
 
-def pair_features(events: DataFrame, impressions: DataFrame) -> DataFrame:
-    """One row per pair in the timeline: history features (log-scaled counts) and the 0/1 label."""
-    att = attributed_seconds(events, impressions)
-    per_pair = att.groupBy(*PAIR_KEY).agg(
-        F.sum("n_impressions").alias("impressions"),
-        F.count_if(F.col("n_impressions") > 0).alias("impression_seconds"),
-        F.sum("n_click").alias("clicks"),
-        F.sum("n_visit").alias("visits"),
-        F.count_if(F.col("attributed_type") == F.lit("click")).alias("credited_clicks"),
-        F.count_if(F.col("attributed_type") == F.lit("visit")).alias("credited_visits"),
-        F.count_distinct(utc_date("ts")).alias("active_days"),
-        ((F.max("ts").cast("long") - F.min("ts").cast("long")) / F.lit(86400.0)).alias("span_days"),
-        F.max(F.when(F.col("attributed_type") == F.lit("purchase"), 1).otherwise(0)).cast("double").alias("label"),
+def default_cut_off(impressions: DataFrame, share: float = 0.7) -> int:
+    """The second by which about ``share`` of all impressions were served."""
+    return impressions.agg(F.approx_percentile("ts", share, 1000)).first()[0] or 0
+
+
+def pair_features(events: DataFrame, impressions: DataFrame, cut_off: int) -> DataFrame:
+    """One row per pair seen before ``cut_off``: features of its history up to then, and a 0/1 label from then on.
+
+    The label is an attributed purchase at or after the cut-off, so nothing
+    that happens later enters a feature.
+    """
+    known = F.col("ts") < cut_off
+    before = lambda column: F.when(known, column)
+    credited = lambda name: F.col("attributed_type") == F.lit(name)
+    per_pair = attributed_seconds(events, impressions).groupBy(*PAIR_KEY).agg(
+        F.sum(before(F.col("n_impressions"))).alias("impressions"),
+        F.count_if(known & (F.col("n_impressions") > 0)).alias("impression_seconds"),
+        F.sum(before(F.col("n_click"))).alias("clicks"),
+        F.sum(before(F.col("n_visit"))).alias("visits"),
+        F.count_if(known & credited("click")).alias("credited_clicks"),
+        F.count_if(known & credited("visit")).alias("credited_visits"),
+        F.count_distinct(before(utc_date("ts"))).alias("active_days"),
+        ((F.max(before(F.col("ts"))).cast("long") - F.min(before(F.col("ts"))).cast("long")) / F.lit(86400.0)).alias("span_days"),
+        F.max(F.when(~known & credited("purchase"), 1).otherwise(0)).cast("double").alias("label"),
     )
-    return per_pair.select(
+    return per_pair.where("active_days > 0").select(
         *PAIR_KEY, *[F.log1p(F.col(c).cast("double")).alias(c) for c in FEATURES], "label"
     )
 
@@ -73,9 +84,10 @@ def fit_propensity(training: DataFrame) -> PipelineModel:
     return pipeline.fit(training)
 
 
-def purchase_propensity(events: DataFrame, impressions: DataFrame) -> tuple[DataFrame, PipelineModel]:
+def purchase_propensity(events: DataFrame, impressions: DataFrame, cut_off: int | None = None) -> tuple[DataFrame, PipelineModel]:
     """Scores every pair: advertiser_id, user_id, split, label and purchase_probability (plus the model)."""
-    data = materialize(with_split(pair_features(events, impressions)))
+    cut_off = default_cut_off(impressions) if cut_off is None else cut_off
+    data = materialize(with_split(pair_features(events, impressions, cut_off)))
     model = fit_propensity(data.where(F.col("split") == F.lit(TRAIN)))
     scored = model.transform(data).select(
         *PAIR_KEY,

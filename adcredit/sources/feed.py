@@ -80,9 +80,9 @@ def _unquote(field: Column) -> Column:
 
 
 def _int_ok(field: Column) -> Column:
-    """Empty, or an optional minus and at most ten digits within 32-bit range."""
+    """Empty, or an optional minus and digits within 32-bit range, leading zeros included."""
     return (field == F.lit("")) | (
-        field.rlike(r"^-?[0-9]{1,10}$") & field.try_cast("long").between(F.lit(INT32_MIN), F.lit(INT32_MAX))
+        field.rlike(r"^-?[0-9]+\z") & field.try_cast("long").between(F.lit(INT32_MIN), F.lit(INT32_MAX))
     )
 
 

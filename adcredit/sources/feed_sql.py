@@ -17,7 +17,7 @@ def _unquote(x: str) -> str:
 
 def _int_ok(x: str) -> str:
     return (
-        f"({x} = '' OR (regexp_full_match({x}, '-?[0-9]{{1,10}}') "
+        f"({x} = '' OR (regexp_full_match({x}, '-?[0-9]+') "
         f"AND TRY_CAST({x} AS BIGINT) BETWEEN -2147483648 AND 2147483647))"
     )
 

@@ -6,9 +6,9 @@ abort the read or shift columns), and each line becomes a row shaped like the
 ``feed_lines`` table: line_id, feed, file_name, line_no, line. Parsing and
 validation then happen in ``adcredit.sources.feed``.
 
-Line numbers come from the order of lines within their file: the text
-source reads each split of a file front to back, and landed files are small
-(one landing hour each), so each file is one split.
+Line numbers come from the order of lines within their file, which takes a
+window over each file. Only callers that report positions need them: without,
+a large file is read by as many tasks as it has splits and nothing is shuffled.
 """
 
 from __future__ import annotations
@@ -17,8 +17,11 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 
-def read_landed_lines(spark: SparkSession, location: str, feed: str) -> DataFrame:
-    """Every line of every file under ``location`` as (line_id, feed, file_name, line_no, line)."""
+def read_landed_lines(spark: SparkSession, location: str, feed: str, numbered: bool = True) -> DataFrame:
+    """Every line of every file under ``location`` as (line_id, feed, file_name, line_no, line).
+
+    Unless ``numbered``, line_no is null and line_id only unique within one read.
+    """
     raw = (
         spark.read.option("recursiveFileLookup", "true")
         .option("lineSep", "\n")
@@ -26,6 +29,8 @@ def read_landed_lines(spark: SparkSession, location: str, feed: str) -> DataFram
         .select(F.col("value").alias("line"), F.col("_metadata.file_path").alias("file_name"))
         .withColumn("_pos", F.monotonically_increasing_id())
     )
+    if not numbered:
+        return raw.select(F.col("_pos").alias("line_id"), F.lit(feed).alias("feed"), "file_name", F.lit(None).cast("int").alias("line_no"), "line")
     by_file = Window.partitionBy("file_name").orderBy("_pos")
     return raw.select(
         F.xxhash64(F.col("file_name"), F.col("_pos")).alias("line_id"),
