@@ -108,7 +108,7 @@ def test_near_lines_match_brute_force(spark, edits):
             line = rng.choice([line[:at] + line[at + 1 :], line[:at] + "ü" + line[at:], line[:at] + "x" + line[at + 1 :]])
             lines.add(line)
     lines = sorted(line for line in lines if len(line) > edits)
-    table = spark.createDataFrame(list(enumerate(lines)), "line_id long, line string")
+    table = spark.createDataFrame(list(enumerate(lines)), "line_id long, line string").withColumn("letters", line_dedup.letter_counts())
     found = {(r["a"], r["b"]) for r in line_dedup.near_pairs(table, edits).collect()}
     assert found == {(a, b) for a, b in itertools.combinations(range(len(lines)), 2) if _edit_distance(lines[a], lines[b]) <= edits}
 
