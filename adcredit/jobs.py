@@ -10,6 +10,7 @@ fresh folder under the session's ``spark.checkpoint.dir``.
 from __future__ import annotations
 
 import datetime as _dt
+import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -42,6 +43,8 @@ from adcredit.sources.tables import (
     read_published_daily_counts,
 )
 
+LOG = logging.getLogger(__name__)
+
 DEFAULT_ADVERTISER = 17
 DEFAULT_PERIOD = (1772928000, 1773532800)
 DEFAULT_RUN_AT = _dt.datetime(2026, 3, 29, 0, 0, 0)
@@ -295,12 +298,24 @@ def event_quality_profile(spark: SparkSession, base_dir: str) -> DataFrame:
 # ------------------------------------------------------------------ landed feeds
 
 
+def _warn_of_malformed(lines: DataFrame, feed: str) -> None:
+    malformed = FEED.count_malformed(lines, feed)
+    if malformed:
+        LOG.warning("%d malformed %s lines are left out; quarantine_bad_feed_lines lists them", malformed, feed)
+
+
 def read_events_csv(spark: SparkSession, base_dir: str) -> DataFrame:
-    return FEED.read_events_csv(read_feed_lines(spark, base_dir))
+    """Parsed events lines; logs a warning with the number of malformed ones."""
+    lines = read_feed_lines(spark, base_dir)
+    _warn_of_malformed(lines, FEED.EVENTS_FEED)
+    return FEED.read_events_csv(lines)
 
 
 def read_impressions_csv(spark: SparkSession, base_dir: str) -> DataFrame:
-    return FEED.read_impressions_csv(read_feed_lines(spark, base_dir))
+    """Parsed impressions lines; logs a warning with the number of malformed ones."""
+    lines = read_feed_lines(spark, base_dir)
+    _warn_of_malformed(lines, FEED.IMPRESSIONS_FEED)
+    return FEED.read_impressions_csv(lines)
 
 
 def quarantine_bad_feed_lines(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -323,11 +338,13 @@ def late_landing_report(spark: SparkSession, base_dir: str) -> DataFrame:
 # ------------------------------------------------------------------ report files
 
 
-def write_reports_parquet(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Writes both reports as Parquet datasets in a fresh folder and reads them back."""
-    out = storage.scratch_dir(spark, "reports_parquet")
+def write_reports_parquet(
+    spark: SparkSession, base_dir: str, output_dir: str | None = None, mode: str = "errorifexists"
+) -> DataFrame:
+    """Writes both reports as Parquet datasets under ``output_dir`` (default: a fresh folder) and reads them back."""
+    out = output_dir or storage.scratch_dir(spark, "reports_parquet")
     stacked = storage.materialize(_attribution_reports(*_inputs(spark, base_dir)))
-    paths = sinks.write_reports_parquet(stacked, out)
+    paths = sinks.write_reports_parquet(stacked, out, mode)
     return sinks.read_reports_parquet(spark, paths)
 
 

@@ -172,6 +172,11 @@ def read_feed_csv(feed_lines: DataFrame, feed: str) -> DataFrame:
     )
 
 
+def count_malformed(feed_lines: DataFrame, feed: str) -> int:
+    """How many lines of one feed do not parse; blank ones are not counted."""
+    return parse_feed_lines(feed_lines.where(F.col("feed") == F.lit(feed)), feed).where(F.col("status") == MALFORMED).count()
+
+
 def read_events_csv(feed_lines: DataFrame) -> DataFrame:
     return read_feed_csv(feed_lines, EVENTS_FEED)
 

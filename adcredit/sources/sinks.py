@@ -40,13 +40,16 @@ def write_reports_parquet(stacked: DataFrame, output_dir: str, mode: str = "erro
     """Writes count_of_events and count_of_users Parquet datasets under ``output_dir``.
 
     ``stacked`` should be materialised (e.g. checkpointed) by the caller when it
-    is expensive, since each dataset is a separate write.
+    is expensive, since each dataset is a separate write. If existing data is an
+    error, both places are checked before anything is written.
     """
-    paths = {}
+    paths = {name: f"{output_dir.rstrip('/')}/{name}" for name in REPORT_NAMES}
+    if mode in ("error", "errorifexists"):
+        taken = [path for path in paths.values() if storage.exists(stacked.sparkSession, path)]
+        if taken:
+            raise FileExistsError(f"{', '.join(taken)} already exists; nothing was written")
     for name, df in split_reports(stacked).items():
-        path = f"{output_dir.rstrip('/')}/{name}"
-        df.write.mode(mode).parquet(path)
-        paths[name] = path
+        df.write.mode(mode).parquet(paths[name])
     return paths
 
 

@@ -1,4 +1,4 @@
-"""Exposure reports on hand-worked timelines and against laws on stored tables; features and parsing at their edges."""
+"""Exposure reports on hand-worked timelines and against laws on stored tables; features, parsing and writing at their edges."""
 
 from __future__ import annotations
 
@@ -111,6 +111,19 @@ def test_integers_of_feed_lines(spark):
     assert [found[i,] == "valid" for i in range(len(fields))] == list(fields.values())
 
 
+def test_malformed_lines_are_reported(spark, sf001, caplog):
+    jobs.read_events_csv(spark, sf001)
+    assert "malformed events lines" in caplog.text
+
+
+def test_reports_are_written_both_or_not_at_all(spark, sf001, tmp_path):
+    (tmp_path / "count_of_users").mkdir()
+    with pytest.raises(FileExistsError):
+        jobs.write_reports_parquet(spark, sf001, str(tmp_path))
+    assert [p.name for p in tmp_path.iterdir()] == ["count_of_users"]
+    assert jobs.write_reports_parquet(spark, sf001, str(tmp_path), "overwrite").count() > 0
+
+
 def test_unnumbered_files_are_read_without_a_shuffle(spark, tmp_path):
     (tmp_path / "one.csv").write_text("a\nb\nc\n")
     lines = read_landed_lines(spark, str(tmp_path), "events", numbered=False)
