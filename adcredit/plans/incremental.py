@@ -1,27 +1,21 @@
 """Hour-by-hour attribution that keeps both reports equal to a full recomputation.
 
-Two modes share one rule set:
-
-* live (``process_landing_hours``): every landing hour is one streaming
-  micro-batch, as described below; suited to a job triggered as hours land;
-* replay (``replay_landing_hours``): a backlog of landing hours is processed
-  in one Spark job. Each pair's rows are grouped by landing hour, the pair's
-  hours are walked in order carrying its state from hour to hour, and the
-  change of its counts after each hour is emitted. Per-advertiser running
-  sums of those changes give the stored report after every landing hour (one
-  version per hour, in a single written table); the latest version equals the
-  batch job over all lines.
-
 Landed feed files arrive per landing hour. Late lines may carry times before
 rows already processed, so a new line can change earlier keep and credit
-decisions of its (advertiser, user) pair. Each landing hour is one
-micro-batch of the streaming reports job (``adcredit.streaming.reports_stream``):
-per-pair state holds the pair's distinct event and impression seconds, a
-touched pair is re-attributed from its state, and its change in counts is
-folded into the stored per-advertiser report table, which is replaced by a
-new committed version after every batch. The streaming checkpoint records
-which hours were processed, so each hour is processed exactly once, also
-across restarts.
+decisions of its (advertiser, user) pair. Two modes share one rule set:
+
+* live (``process_landing_hours``): every landing hour is one micro-batch of the
+  streaming reports job (``adcredit.streaming.reports_stream``), suited to a job
+  triggered as hours land;
+* backlog (``update_reports``): each run takes the files that no earlier run has
+  processed, whatever hour they belong to, and walks their landing hours in order.
+
+A backlog run stores the distinct seconds it added (the state of each pair), the
+names of its files and the reports after each hour, all in one new folder that a
+small commit file makes visible. A run that stopped is never read, and its files
+are taken up by the next one. Only pairs with new rows are loaded from the state.
+Both rules look backwards only: nothing before a pair's first new second can
+change, so each hour redoes the pair's timeline from that second on.
 """
 
 from __future__ import annotations
@@ -37,9 +31,10 @@ from adcredit.operators.reports import stacked_reports
 from adcredit.sources.feed import EVENTS_FEED, IMPRESSIONS_FEED, LANDING_HOUR_PATTERN, VALID, parse_feed_lines
 from adcredit.streaming import ship_python_by_value
 from adcredit.streaming.commit_log import CommitLog
+from adcredit.streaming.dedup_stream import kept_positions
 from adcredit.streaming.reports_stream import (
     IMPRESSION_KIND,
-    pair_attribution_counts,
+    credited_seconds,
     read_stream_reports,
     start_attribution_reports,
 )
@@ -80,38 +75,72 @@ def process_landing_hours(
     return read_stream_reports(spark, f"{state_dir}/reports")
 
 
-_HISTORY_SCHEMA = "advertiser_id int, landing_hour string, pairs long, " + ", ".join(
-    f"{p}_{t} long" for p in ("e", "u") for t in EVENT_TYPES
-)
-
-HOURLY_DELTA_SCHEMA = (
-    "advertiser_id int, user_id string, landing_hour string, new_pair int, "
-    + ", ".join(f"d_e_{t} long, d_u_{t} long" for t in EVENT_TYPES)
-)
+CELLS = ["pairs", *[f"{p}_{t}" for p in ("e", "u") for t in EVENT_TYPES]]
+HISTORY_SCHEMA = "advertiser_id int, run long, landing_hour string, " + ", ".join(f"{c} long" for c in CELLS)
+CHANGE_SCHEMA = "advertiser_id int, landing_hour string, " + ", ".join(f"{c} long" for c in CELLS)
+
+
+class PairTimeline:
+    """One pair's distinct seconds per kind, the event seconds that are kept, and those that are credited."""
+
+    def __init__(self, window_seconds: int):
+        self.window_seconds = window_seconds
+        self.seconds = {kind: np.array([], dtype=np.int64) for kind in (*EVENT_TYPES, IMPRESSION_KIND)}
+        self.kept = {t: np.array([], dtype=np.int64) for t in EVENT_TYPES}
+        self.credited = {t: np.array([], dtype=np.int64) for t in EVENT_TYPES}
+
+    def add(self, kinds: np.ndarray, times: np.ndarray) -> None:
+        """Add rows of any age; only what follows the earliest new second is decided again."""
+        changed = []
+        for kind, known in self.seconds.items():
+            new = np.setdiff1d(times[kinds == kind], known)
+            if len(new):
+                changed.append(new[0])
+                self.seconds[kind] = np.insert(known, np.searchsorted(known, new), new)
+                if kind != IMPRESSION_KIND:
+                    self._keep_from(kind, new[0])
+        if changed:
+            self._credit_from(min(changed))
+
+    def _keep_from(self, event_type: str, start: int) -> None:
+        kept, seconds = self.kept[event_type], self.seconds[event_type]
+        settled = kept[: np.searchsorted(kept, start)]
+        # The last settled event is the anchor of what follows.
+        rest = seconds[np.searchsorted(seconds, settled[-1] if len(settled) else start) :]
+        self.kept[event_type] = np.concatenate([settled[:-1], rest[kept_positions(rest, self.window_seconds)]])
+
+    def _credit_from(self, start: int) -> None:
+        impressions = self.seconds[IMPRESSION_KIND]
+        at = np.searchsorted(impressions, start)
+        last_event = max((k[i - 1] for k in self.kept.values() if (i := np.searchsorted(k, start))), default=None)
+        after_impression = at > 0 and (last_event is None or impressions[at - 1] >= last_event)
+        later = {t: k[np.searchsorted(k, start) :] for t, k in self.kept.items()}
+        for t, seconds in credited_seconds(later, impressions[at:], after_impression).items():
+            settled = self.credited[t][: np.searchsorted(self.credited[t], start)]
+            self.credited[t] = np.concatenate([settled, seconds])
+
+    def cells(self) -> np.ndarray:
+        """What the pair adds to its advertiser's report: itself, events per type, users per type."""
+        events = [len(self.credited[t]) for t in EVENT_TYPES]
+        present = any(len(s) for s in self.seconds.values())
+        return np.array([present, *events, *[n > 0 for n in events]], dtype=np.int64)
 
 
 def _walk_hours(window_seconds: int):
-    def fn(rows: pd.DataFrame) -> pd.DataFrame:
-        adv, user = rows["advertiser_id"].iloc[0], rows["user_id"].iloc[0]
-        secs = {t: np.array([], dtype=np.int64) for t in EVENT_TYPES}
-        imps = np.array([], dtype=np.int64)
-        old = {t: 0 for t in EVENT_TYPES}
-        out = []
-        for n, (hour, part) in enumerate(rows.sort_values("landing_hour").groupby("landing_hour", sort=True)):
-            for t in EVENT_TYPES:
-                secs[t] = np.union1d(secs[t], part.loc[part["kind"] == t, "ts"].to_numpy(dtype=np.int64))
-            imps = np.union1d(imps, part.loc[part["kind"] == IMPRESSION_KIND, "ts"].to_numpy(dtype=np.int64))
-            new = pair_attribution_counts(secs, imps, window_seconds)
-            rec = {"advertiser_id": adv, "user_id": user, "landing_hour": hour, "new_pair": 1 if n == 0 else 0}
-            for t in EVENT_TYPES:
-                rec[f"d_e_{t}"] = new[t] - old[t]
-                rec[f"d_u_{t}"] = int(new[t] > 0) - int(old[t] > 0)
-            if n == 0 or any(new[t] != old[t] for t in EVENT_TYPES):
-                out.append(rec)
-            old = new
-        return pd.DataFrame(out, columns=[f.split()[0] for f in HOURLY_DELTA_SCHEMA.split(", ")])
-
-    return fn
+    def walk(rows: pd.DataFrame) -> pd.DataFrame:
+        pair = PairTimeline(window_seconds)
+        stored = rows["landing_hour"].isna()
+        pair.add(rows.loc[stored, "kind"].to_numpy(), rows.loc[stored, "ts"].to_numpy(dtype=np.int64))
+        before, changes = pair.cells(), []
+        for hour, part in rows[~stored].groupby("landing_hour", sort=True):
+            pair.add(part["kind"].to_numpy(), part["ts"].to_numpy(dtype=np.int64))
+            after = pair.cells()
+            if (after != before).any():
+                changes.append([rows["advertiser_id"].iloc[0], hour, *(after - before)])
+            before = after
+        return pd.DataFrame(changes, columns=["advertiser_id", "landing_hour", *CELLS])
+
+    return walk
 
 
 def valid_timeline_rows(lines: DataFrame) -> DataFrame:
@@ -132,62 +161,71 @@ def valid_timeline_rows(lines: DataFrame) -> DataFrame:
     return parts[0].unionByName(parts[1]).distinct()
 
 
-def report_history(lines: DataFrame, window_seconds: int = DEDUP_WINDOW_SECONDS) -> DataFrame:
-    """Per advertiser and landing hour at which it changed: the report cells after that hour.
+def hourly_changes(seconds: DataFrame, window_seconds: int = DEDUP_WINDOW_SECONDS) -> DataFrame:
+    """How each landing hour changes an advertiser's report cells.
 
-    Columns: advertiser_id, landing_hour, pairs, e_<type>, u_<type> (running totals).
+    ``seconds`` has the columns of ``valid_timeline_rows``; rows without a
+    landing hour are state, already part of the reports.
     """
     ship_python_by_value()
-    deltas = valid_timeline_rows(lines).groupBy(*PAIR_KEY).applyInPandas(_walk_hours(window_seconds), HOURLY_DELTA_SCHEMA)
-    per_hour = deltas.groupBy("advertiser_id", "landing_hour").agg(
-        F.sum("new_pair").alias("pairs"),
-        *[F.sum(f"d_{p}_{t}").alias(f"{p}_{t}") for p in ("e", "u") for t in EVENT_TYPES],
-    )
-    running = Window.partitionBy("advertiser_id").orderBy("landing_hour").rowsBetween(
-        Window.unboundedPreceding, Window.currentRow
-    )
-    cols = ["pairs", *[f"{p}_{t}" for p in ("e", "u") for t in EVENT_TYPES]]
-    return per_hour.select(
-        "advertiser_id", "landing_hour", *[F.sum(c).over(running).cast("long").alias(c) for c in cols]
-    )
+    changes = seconds.groupBy(*PAIR_KEY).applyInPandas(_walk_hours(window_seconds), CHANGE_SCHEMA)
+    return changes.groupBy("advertiser_id", "landing_hour").agg(*[F.sum(c).alias(c) for c in CELLS])
 
 
 def reports_as_of(history: DataFrame, hour: str | None = None) -> DataFrame:
-    """The stacked reports after landing hour ``hour`` (after the last hour when None)."""
+    """The stacked reports after landing hour ``hour`` (after the last one processed when None)."""
     h = history if hour is None else history.where(F.col("landing_hour") <= F.lit(hour))
-    latest = h.groupBy("advertiser_id").agg(F.max("landing_hour").alias("landing_hour"))
-    cells = h.join(latest, on=["advertiser_id", "landing_hour"]).where(F.col("pairs") > 0)
-    long_form = cells.select(
-        "advertiser_id",
-        F.inline(
-            F.array(
-                *[
-                    F.struct(F.lit(t).alias("event_type"), F.col(f"e_{t}").alias("events"), F.col(f"u_{t}").alias("users"))
-                    for t in EVENT_TYPES
-                ]
-            )
-        ),
-    )
-    return stacked_reports(long_form)
+    latest = h.groupBy("advertiser_id").agg(F.max(F.struct("run", "landing_hour", *CELLS)).alias("cells"))
+    cells = [
+        F.struct(F.lit(t).alias("event_type"), F.col(f"cells.e_{t}").alias("events"), F.col(f"cells.u_{t}").alias("users"))
+        for t in EVENT_TYPES
+    ]
+    return stacked_reports(latest.select("advertiser_id", F.inline(F.array(*cells))))
 
 
-def replay_landing_hours(spark: SparkSession, lines: DataFrame, state_dir: str) -> DataFrame:
-    """Processes every landing hour in ``lines`` in order, stores the report history, returns the latest reports.
+def report_history(spark: SparkSession, state_dir: str) -> DataFrame:
+    """The report cells after each landing hour of the latest run, and where earlier runs left the others."""
+    committed = CommitLog(spark, state_dir).committed()
+    if not committed:
+        return spark.createDataFrame([], HISTORY_SCHEMA)
+    return spark.read.schema(HISTORY_SCHEMA).parquet(f"{committed[-1][1]}/reports")
 
-    The history (one version per advertiser and landing hour) is published
-    through a commit log keyed by the last landing hour it covers: a rerun
-    over the same hours finds that hour committed and returns the stored
-    reports without processing anything again, and a run that stopped while
-    writing left only an uncommitted folder, which is never read.
+
+def update_reports(
+    spark: SparkSession, lines: DataFrame, state_dir: str, window_seconds: int = DEDUP_WINDOW_SECONDS
+) -> DataFrame:
+    """Process the files in ``lines`` that are new to ``state_dir``; returns the reports over all files so far.
+
+    A file is processed once, by name; a late file of an old hour counts like
+    any other. Two runs at once cannot both commit: the second one fails and
+    leaves the state as it was.
     """
-    log = CommitLog(spark, f"{state_dir.rstrip('/')}/report_history")
-    last = lines.select(F.max(landing_hour(F.col("file_name")))).first()[0]
-    if last is None:
-        return reports_as_of(spark.createDataFrame([], _HISTORY_SCHEMA))
+    log = CommitLog(spark, state_dir)
     committed = log.committed()
-    if committed and committed[-1][0] >= int(last):
-        return reports_as_of(spark.read.parquet(committed[-1][1]))
-    folder = log.new_folder(int(last))
-    report_history(lines).write.mode("errorifexists").parquet(folder)
-    log.commit(int(last), folder)
-    return reports_as_of(spark.read.parquet(folder))
+    new_lines = lines
+    if committed:
+        done = spark.read.parquet(*[f"{folder}/files" for _, folder in committed])
+        new_lines = lines.join(done, "file_name", "left_anti")
+    if new_lines.isEmpty():
+        return reports_as_of(report_history(spark, state_dir))
+    run = committed[-1][0] + 1 if committed else 1
+    folder = log.new_folder(run)
+    new_lines.select("file_name").distinct().write.parquet(f"{folder}/files")
+    valid_timeline_rows(new_lines).write.parquet(f"{folder}/seconds")
+    seconds = spark.read.parquet(f"{folder}/seconds")
+    if committed:
+        state = spark.read.parquet(*[f"{earlier}/seconds" for _, earlier in committed])
+        touched = state.join(seconds.select(*PAIR_KEY).distinct(), list(PAIR_KEY), "left_semi")
+        seconds = seconds.unionByName(touched.withColumn("landing_hour", F.lit(None).cast("string")))
+    changes = hourly_changes(seconds, window_seconds).withColumn("run", F.lit(run).cast("long"))
+    history = report_history(spark, state_dir)
+    newest = history.groupBy("advertiser_id").agg(F.max(F.struct("run", "landing_hour", *CELLS)).alias("cells"))
+    running = Window.partitionBy("advertiser_id").orderBy("run", "landing_hour").rowsBetween(
+        Window.unboundedPreceding, Window.currentRow
+    )
+    totals = newest.select("advertiser_id", "cells.*").unionByName(changes)
+    totals.select(
+        "advertiser_id", "run", "landing_hour", *[F.sum(c).over(running).alias(c) for c in CELLS]
+    ).write.parquet(f"{folder}/reports")
+    log.commit(run, folder)
+    return reports_as_of(report_history(spark, state_dir))

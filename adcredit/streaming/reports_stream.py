@@ -57,22 +57,29 @@ CELL_SCHEMA = StructType(
 IMPRESSION_KIND = "impression"
 
 
-def pair_attribution_counts(
-    event_seconds: dict[str, np.ndarray], impression_seconds: np.ndarray, window_seconds: int
-) -> dict[str, int]:
-    """Attributed events per type of one pair, from its distinct event seconds per type and impression seconds."""
-    kept = {t: s[kept_positions(s, window_seconds)] for t, s in event_seconds.items()}
-    secs = np.union1d(np.concatenate([*kept.values(), impression_seconds]), np.array([], dtype=np.int64))
-    if len(secs) == 0:
-        return {t: 0 for t in EVENT_TYPES}
+def credited_seconds(
+    kept: dict[str, np.ndarray], impression_seconds: np.ndarray, after_impression: bool = False
+) -> dict[str, np.ndarray]:
+    """The seconds at which one pair's kept events are credited, per type.
+
+    ``after_impression`` says whether the last second before all of these held an impression.
+    """
+    secs = np.unique(np.concatenate([*kept.values(), impression_seconds]))
     has_imp = np.isin(secs, impression_seconds)
     first = np.full(len(secs), "", dtype=object)
     for t in sorted(EVENT_TYPES):  # tie order within a second: click, purchase, visit
         present = np.isin(secs, kept[t]) & (first == "")
         first[present] = t
-    prev_imp = np.concatenate([[False], has_imp[:-1]])
-    credited = prev_imp & (first != "")
-    return {t: int(np.count_nonzero(credited & (first == t))) for t in EVENT_TYPES}
+    prev_imp = np.concatenate([[after_impression], has_imp])[: len(secs)]
+    return {t: secs[prev_imp & (first == t)] for t in EVENT_TYPES}
+
+
+def pair_attribution_counts(
+    event_seconds: dict[str, np.ndarray], impression_seconds: np.ndarray, window_seconds: int
+) -> dict[str, int]:
+    """Attributed events per type of one pair, from its distinct event seconds per type and impression seconds."""
+    kept = {t: s[kept_positions(s, window_seconds)] for t, s in event_seconds.items()}
+    return {t: len(s) for t, s in credited_seconds(kept, impression_seconds).items()}
 
 
 def _pair_fn(window_seconds: int):

@@ -1,20 +1,26 @@
-"""Hour-by-hour replay equals a full recomputation at every hour; the propensity model beats chance."""
+"""Hour-by-hour updates equal a full recomputation at every hour; the propensity model beats chance."""
 
 from __future__ import annotations
 
+import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
-from adcredit.plans.incremental import landing_hour, report_history, reports_as_of
+from adcredit.functions.columns import EVENT_TYPES
+from adcredit.plans.incremental import PairTimeline, landing_hour, report_history, reports_as_of, update_reports
 from adcredit.plans.job import reports_from_feed_lines
 from adcredit.plans.propensity import held_out_auc, purchase_propensity
 from adcredit.sources.tables import read_ad_events, read_ad_impressions, read_feed_lines
+from adcredit.streaming.commit_log import CommitLog
+from adcredit.streaming.reports_stream import IMPRESSION_KIND, pair_attribution_counts
 
 from helpers import normalized
 
 
-def test_report_after_each_checked_hour_equals_full_recomputation(spark, sf001):
+def test_report_after_each_checked_hour_equals_full_recomputation(spark, sf001, tmp_path):
     lines = read_feed_lines(spark, sf001)
-    history = report_history(lines).checkpoint(eager=True)
+    update_reports(spark, lines, str(tmp_path))
+    history = report_history(spark, str(tmp_path))
     hours = sorted(r[0] for r in lines.select(landing_hour(F.col("file_name"))).distinct().collect())
     for hour in (hours[0], hours[len(hours) // 3], hours[len(hours) // 2], hours[-1]):
         landed = lines.where(landing_hour(F.col("file_name")) <= F.lit(hour))
@@ -23,18 +29,42 @@ def test_report_after_each_checked_hour_equals_full_recomputation(spark, sf001):
         assert got == want, hour
 
 
+def test_runs_with_a_late_file_and_an_interruption_equal_full_recomputation(spark, sf001, tmp_path, monkeypatch):
+    lines, state = read_feed_lines(spark, sf001), str(tmp_path / "state")
+    names = [r[0] for r in lines.groupBy("file_name").count().orderBy(F.desc("count"), "file_name").collect()]
+    late = F.col("file_name").isin(names[:3])
+    hour = landing_hour(F.col("file_name"))
+
+    def check(landed):
+        want = normalized(map(tuple, reports_from_feed_lines(landed).collect()))
+        assert normalized(map(tuple, update_reports(spark, landed, state).collect())) == want
+
+    check(lines.where((hour < "2026031000") & ~late))
+    with monkeypatch.context() as stopped:
+        stopped.setattr(CommitLog, "commit", lambda *_: (_ for _ in ()).throw(InterruptedError()))
+        with pytest.raises(InterruptedError):
+            update_reports(spark, lines.where(~late), state)
+    check(lines.where(~late))
+    check(lines)
+    runs = len(CommitLog(spark, state).committed())
+    check(lines)
+    assert len(CommitLog(spark, state).committed()) == runs == 3
+
+
+def test_pair_timeline_grown_in_any_order_equals_one_pass():
+    rng = np.random.default_rng(5)
+    kinds = np.array([*EVENT_TYPES, IMPRESSION_KIND])
+    for _ in range(200):
+        n = int(rng.integers(1, 60))
+        kind, ts = kinds[rng.integers(0, 4, n)], rng.integers(0, 400, n)
+        pair = PairTimeline(60)
+        for part in np.array_split(np.arange(n), int(rng.integers(1, 8))):
+            pair.add(kind[part], ts[part])
+        want = pair_attribution_counts({t: np.unique(ts[kind == t]) for t in EVENT_TYPES}, np.unique(ts[kind == IMPRESSION_KIND]), 60)
+        assert {t: len(pair.credited[t]) for t in EVENT_TYPES} == want
+
+
 def test_propensity_beats_chance_on_held_out_pairs(spark, sf01):
     scored, _ = purchase_propensity(read_ad_events(spark, sf01), read_ad_impressions(spark, sf01))
     assert scored.where(F.col("purchase_probability").isNull()).count() == 0
     assert held_out_auc(scored) > 0.65
-
-
-def test_replay_is_processed_once_across_reruns(spark, sf001, tmp_path):
-    from adcredit.plans.incremental import replay_landing_hours
-
-    lines = read_feed_lines(spark, sf001)
-    state = str(tmp_path / "state")
-    first = normalized(map(tuple, replay_landing_hours(spark, lines, state).collect()))
-    again = normalized(map(tuple, replay_landing_hours(spark, lines, state).collect()))
-    assert first == again == normalized(map(tuple, reports_from_feed_lines(lines).collect()))
-    assert len([p for p in (tmp_path / "state" / "report_history" / "data").iterdir()]) == 1
