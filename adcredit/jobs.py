@@ -368,9 +368,9 @@ def published_vs_recomputed_diff(spark: SparkSession, base_dir: str) -> DataFram
 
 
 def upsert_published_daily_counts(spark: SparkSession, base_dir: str, run_at: _dt.datetime = DEFAULT_RUN_AT) -> DataFrame:
-    """Copies the published table to a fresh folder, merges today's rows into it in place, reads it back."""
+    """Publishes the stored table in a fresh folder, merges today's rows into it, and reads the merged version."""
     table = storage.scratch_dir(spark, "published_daily_counts")
-    read_published_daily_counts(spark, base_dir).write.parquet(table)
+    PUB.publish(spark, read_published_daily_counts(spark, base_dir), table)
     ev, im = _inputs(spark, base_dir)
     return PUB.upsert_published_table(spark, table, ev, im, run_at)
 

@@ -12,10 +12,13 @@ partitioning without another shuffle.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from adcredit.functions.columns import (
+    DEDUP_WINDOW_SECONDS,
     EVENT_COLUMNS,
     EVENT_TYPES,
     IMPRESSION,
@@ -39,6 +42,7 @@ from adcredit.operators.reports import (
     stacked_reports,
 )
 from adcredit.plans.reports import attributed_seconds, report_cells
+from adcredit.sources.storage import materialize
 
 # Outcome labels of a kept event.
 ATTRIBUTED = "attributed"
@@ -537,49 +541,42 @@ def event_quality_profile(events: DataFrame, impressions: DataFrame) -> DataFram
 # ---------------------------------------------------------------- invariants
 
 
-def report_invariant_checks(events: DataFrame, impressions: DataFrame, fail: bool = True) -> DataFrame:
-    """Violation counts of the laws the results must keep; with ``fail`` the run errors on any violation."""
-    att = attributed_seconds(events, impressions)
-    cells = advertiser_cells(pair_counts(att))
-    users_exceed = cells.agg(F.count_if(F.col("users") > F.col("events")).alias("v"))
-    per_adv = att.groupBy("advertiser_id").agg(
-        F.count_if(F.col("attributed_type").isNotNull()).alias("attributed"),
-        F.sum("n_impressions").alias("impressions"),
-    )
-    exceed_imp = per_adv.agg(F.count_if(F.col("attributed") > F.col("impressions")).alias("v"))
-    kept = deduplicate_events(clean_events(events))
-    w = Window.partitionBy("advertiser_id", "user_id", "event_type").orderBy("ts")
-    too_close = kept.withColumn("gap", F.col("ts").cast("long") - F.lag("ts").over(w).cast("long")).agg(
-        F.count_if(F.col("gap") <= 60).alias("v")
-    )
-    missing = (
-        count_of_events(cells)
-        .groupBy("advertiser_id")
-        .agg(F.count(F.lit(1)).alias("n"))
-        .agg(F.count_if(F.col("n") < 3).alias("v"))
-    )
-    attributed_total = att.agg(F.count_if(F.col("attributed_type").isNotNull())).scalar()
-    mismatch = count_of_events(cells).agg(F.coalesce(F.sum("count"), F.lit(0)).cast("long").alias("s")).select(
-        F.when(F.col("s") != attributed_total, 1).otherwise(0).alias("v")
-    )
-    checks = [
-        ("users_exceed_events", users_exceed),
-        ("attributed_exceed_impressions", exceed_imp),
-        ("kept_events_too_close", too_close),
-        ("missing_type_rows", missing),
-        ("report_total_mismatch", mismatch),
-    ]
-    out = None
-    for name, df in checks:
-        part = df.select(F.lit(name).alias("check_name"), F.col("v").cast("long").alias("violations"))
-        out = part if out is None else out.unionByName(part)
-    if fail:
-        out = out.withColumn(
-            "violations",
-            F.when(
-                F.col("violations") > 0,
-                F.raise_error(F.concat(F.lit("attribution invariant violated: "), F.col("check_name"))),
-            ).otherwise(F.col("violations")).cast("long"),
-        )
-    return out
+def invariant_violations(cells: DataFrame, advertisers: DataFrame, kept: DataFrame) -> DataFrame:
+    """check_name and violations of the laws the results must keep.
+
+    ``cells`` are the report cells, ``advertisers`` has attributed events and
+    impressions of each advertiser_id, ``kept`` the events that de-duplication keeps.
+    """
+    events = count_of_events(cells)
+    by_time = Window.partitionBy("advertiser_id", "user_id", "event_type").orderBy("ts")
+    gaps = kept.select((F.col("ts").cast("long") - F.lag("ts").over(by_time).cast("long")).alias("gap"))
+    attributed = advertisers.agg(F.coalesce(F.sum("attributed"), F.lit(0))).scalar()
+    checks = {
+        "users_exceed_events": cells.agg(F.count_if(F.col("users") > F.col("events"))),
+        "attributed_exceed_impressions": advertisers.agg(F.count_if(F.col("attributed") > F.col("impressions"))),
+        "kept_events_too_close": gaps.agg(F.count_if(F.col("gap") <= DEDUP_WINDOW_SECONDS)),
+        "missing_type_rows": events.groupBy("advertiser_id").count().agg(F.count_if(F.col("count") < len(EVENT_TYPES))),
+        "report_total_mismatch": events.agg((F.coalesce(F.sum("count"), F.lit(0)) != attributed).cast("long")),
+    }
+    named = [df.toDF("violations").select(F.lit(name).alias("check_name"), "violations") for name, df in checks.items()]
+    return reduce(DataFrame.unionByName, named)
 
+
+def require_no_violations(checks: DataFrame) -> DataFrame:
+    """The checks, computed at once; raises ValueError naming those that are violated."""
+    checks = materialize(checks)
+    violated = [f"{r.check_name} ({r.violations})" for r in checks.where("violations > 0").collect()]
+    if violated:
+        raise ValueError(f"attribution invariants violated: {', '.join(violated)}")
+    return checks
+
+
+def report_invariant_checks(events: DataFrame, impressions: DataFrame) -> DataFrame:
+    """Violation counts of the laws the results must keep, all zero; any violation fails the run."""
+    seconds = attributed_seconds(events, impressions)
+    cells = materialize(advertiser_cells(pair_counts(seconds)))
+    advertisers = seconds.groupBy("advertiser_id").agg(
+        F.count("attributed_type").alias("attributed"), F.sum("n_impressions").alias("impressions")
+    )
+    kept = deduplicate_events(clean_events(events), keep_event_id=False)
+    return require_no_violations(invariant_violations(cells, materialize(advertisers), kept))

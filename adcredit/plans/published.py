@@ -11,13 +11,13 @@ task.
 from __future__ import annotations
 
 import datetime as _dt
-import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adcredit.plans.analytics import daily_attribution_report
 from adcredit.sources.tables import PUBLISHED_COLUMNS
+from adcredit.streaming.commit_log import CommitLog
 
 PUBLISHED_KEY = ("report_date", "advertiser_id", "event_type")
 
@@ -88,47 +88,32 @@ def upsert_published_daily_counts(
     return merge_daily_counts(published, fresh_daily_rows(events, impressions, run_at))
 
 
-def _hadoop_fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p, jvm
+def read_published(spark: SparkSession, table_dir: str) -> DataFrame:
+    """The latest version of the published table kept under ``table_dir``."""
+    versions = CommitLog(spark, table_dir).committed()
+    if not versions:
+        raise FileNotFoundError(f"nothing was published under {table_dir}")
+    return spark.read.parquet(versions[-1][1])
 
 
-def replace_table(spark: SparkSession, merged: DataFrame, table_path: str) -> str | None:
-    """Write ``merged`` in place of the Parquet table at ``table_path``, all or nothing.
+def publish(spark: SparkSession, rows: DataFrame, table_dir: str) -> DataFrame:
+    """Make ``rows`` the published table under ``table_dir``.
 
-    The merged rows are written completely to a staging directory beside the
-    table first; only then is the old table renamed aside and the staging
-    directory renamed into place. If writing fails, the published table is
-    untouched. The previous table is kept beside it as a rollback copy, whose
-    path is returned.
+    They are written to a folder of their own, and one small file then makes that
+    folder the current version. Until then, and if anything fails, readers see the
+    version before. Of two writers at once the second one fails.
     """
-    token = uuid.uuid4().hex
-    staging = f"{table_path.rstrip('/')}.__staging_{token}"
-    previous = f"{table_path.rstrip('/')}.__previous_{token}"
-    merged.write.mode("errorifexists").parquet(staging)
-    fs, target, jvm = _hadoop_fs(spark, table_path)
-    staged = jvm.org.apache.hadoop.fs.Path(staging)
-    aside = jvm.org.apache.hadoop.fs.Path(previous)
-    had_table = fs.exists(target)
-    if had_table and not fs.rename(target, aside):
-        fs.delete(staged, True)
-        raise RuntimeError(f"could not move {table_path} aside; published table unchanged")
-    if not fs.rename(staged, target):
-        if had_table:
-            fs.rename(aside, target)
-        raise RuntimeError(f"could not publish merged table at {table_path}; previous table restored")
-    return previous if had_table else None
+    log = CommitLog(spark, table_dir)
+    versions = log.committed()
+    number = versions[-1][0] + 1 if versions else 1
+    folder = log.new_folder(number)
+    rows.write.parquet(folder)
+    log.commit(number, folder)
+    return spark.read.parquet(folder)
 
 
 def upsert_published_table(
-    spark: SparkSession, table_path: str, events: DataFrame, impressions: DataFrame, run_at: _dt.datetime
+    spark: SparkSession, table_dir: str, events: DataFrame, impressions: DataFrame, run_at: _dt.datetime
 ) -> DataFrame:
-    """Merge fresh daily rows into the published Parquet table at ``table_path``, replacing it atomically.
-
-    The merge is materialised to staging before the swap, so reading the old
-    table lazily while it is replaced is never an issue. Returns the new table.
-    """
-    published = spark.read.parquet(table_path)
-    replace_table(spark, upsert_published_daily_counts(published, events, impressions, run_at), table_path)
-    return spark.read.parquet(table_path)
+    """Merge fresh daily rows into the published table under ``table_dir``; returns its new version."""
+    return publish(spark, upsert_published_daily_counts(read_published(spark, table_dir), events, impressions, run_at), table_dir)

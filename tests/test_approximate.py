@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import pytest
 from pyspark.sql import functions as F
 
 from adcredit import jobs
+from adcredit.plans import analytics as A
 
 
 def test_approx_user_counts_within_five_percent(spark, sf01):
@@ -50,3 +52,25 @@ def test_invariant_checks_are_all_zero(spark, sf01):
         "missing_type_rows": 0,
         "report_total_mismatch": 0,
     }
+
+
+def test_each_invariant_fails_the_run_when_violated(spark):
+    cells = "advertiser_id int, event_type string, events long, users long"
+    kept = "ts int, advertiser_id int, user_id string, event_type string"
+    good = [(1, "click", 2, 1), (1, "purchase", 0, 0), (1, "visit", 0, 0)]
+
+    def check(cell_rows=good, attributed=2, impressions=2, times=(0, 61)):
+        advertisers = spark.createDataFrame([(1, attributed, impressions)], "advertiser_id int, attributed long, impressions long")
+        events = spark.createDataFrame([(ts, 1, "u", "click") for ts in times], kept)
+        return A.require_no_violations(A.invariant_violations(spark.createDataFrame(cell_rows, cells), advertisers, events))
+
+    assert check().count() == 5
+    for name, broken in {
+        "users_exceed_events": {"cell_rows": [(1, "click", 2, 3), *good[1:]]},
+        "attributed_exceed_impressions": {"impressions": 1},
+        "kept_events_too_close": {"times": (0, 60)},
+        "missing_type_rows": {"cell_rows": good[:2]},
+        "report_total_mismatch": {"attributed": 1},
+    }.items():
+        with pytest.raises(ValueError, match=rf"violated: {name} \(1\)$"):
+            check(**broken)

@@ -9,7 +9,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from adcredit.plans import job
-from adcredit.plans.published import latest_published_counts, merge_daily_counts, replace_table
+from adcredit.plans.ingest import ingest_feed_lines, ingested
+from adcredit.plans.published import latest_published_counts, merge_daily_counts, publish, read_published
 from adcredit.plans.reports import attribution_reports
 from adcredit.sources import sinks, storage
 from adcredit.sources.feed import parse_feed_lines
@@ -134,30 +135,33 @@ def test_upsert_replaces_same_keys_and_keeps_others(spark, tmp_path):
     assert sorted((r.report_date, r.count_of_events) for r in merged.collect()) == [(d1, 7), (d2, 9)]
     assert sorted(map(tuple, merge_daily_counts(merged, fresh).collect())) == sorted(map(tuple, merged.collect()))
     table = str(tmp_path / "published")
-    existing.write.parquet(table)
-    replace_table(spark, merge_daily_counts(spark.read.parquet(table), fresh), table)
-    assert spark.read.parquet(table).count() == 2
-    assert spark.read.parquet(table).where(F.col("report_date") == F.lit(d1)).first().count_of_events == 7
+    publish(spark, existing, table)
+    publish(spark, merge_daily_counts(read_published(spark, table), fresh), table)
+    assert read_published(spark, table).count() == 2
+    broken = fresh.withColumn("advertiser_id", F.raise_error(F.lit("made up for the test")).cast("int"))
+    with pytest.raises(Exception, match="made up for the test"):
+        publish(spark, broken, table)
+    assert read_published(spark, table).where(F.col("report_date") == F.lit(d1)).first().count_of_events == 7
 
 
-def test_reingesting_a_landing_date_replaces_its_partition(spark, tmp_path):
-    from adcredit.plans.ingest import ingest_feed_lines
-
-    # Made-up landed lines for two landing dates; the second run re-lands only the first date.
+def test_reingesting_a_landing_date_replaces_it_in_every_table(spark, tmp_path):
+    # Made-up landed lines for two landing dates; later runs land corrections of the first date only.
     day1 = "landing/events/2026-03-02/events_2026030205_w000.csv"
     day2 = "landing/events/2026-03-03/events_2026030306_w000.csv"
-    rows = [
-        (1, "events", day1, 1, "100,e1,1,u,click"),
-        (2, "events", day1, 2, "101,e2,1,u,visit"),
-        (3, "events", day2, 1, "200,e3,1,u,click"),
-    ]
+    first = [(1, "events", day1, 1, "100,e1,1,u,click"), (2, "events", day1, 2, "broken"), (3, "events", day2, 1, "200,e3,1,u,click")]
     schema = "line_id long, feed string, file_name string, line_no int, line string"
     out = str(tmp_path / "ingest")
-    counts = ingest_feed_lines(spark, spark.createDataFrame(rows, schema), out)
-    assert sorted((r.landing_date.day, r.loaded) for r in counts.collect()) == [(2, 2), (3, 1)]
-    ingest_feed_lines(spark, spark.createDataFrame(rows[:1], schema), out)
-    typed = spark.read.parquet(f"{out}/events")
-    assert sorted((r.landing_date.day, r.event_id) for r in typed.collect()) == [(2, "e1"), (3, "e3")]
+
+    def load(rows):
+        counts = ingest_feed_lines(spark, spark.createDataFrame(rows, schema), out).collect()
+        events = sorted((r.landing_date.day, r.event_id) for r in ingested(spark, out, "events").collect())
+        rejected = sorted((r.landing_date.day, r.line_id, r.reason) for r in ingested(spark, out, "rejected").collect())
+        return sorted((r.landing_date.day, r.loaded, r.rejected) for r in counts), events, rejected
+
+    assert load(first) == ([(2, 1, 1), (3, 1, 0)], [(2, "e1"), (3, "e3")], [(2, 2, "malformed")])
+    assert load(first[:1]) == ([(2, 1, 0)], [(2, "e1"), (3, "e3")], [])
+    assert load(first[1:2]) == ([(2, 0, 1)], [(3, "e3")], [(2, 2, "malformed")])
+    assert ingested(spark, out, "impressions").count() == 0
 
 
 def test_conform_writes_failing_rows_to_a_quarantine(spark, tmp_path):
