@@ -200,7 +200,10 @@ def kept_event_seconds(
         *DEDUP_KEY, F.inline(_fold_kept(F.col("xs"), F.col("burst_ts"), window_seconds))
     )
     # Later chunks (bursts longer than a chunk: hot keys) get their entry anchor from the transfer tables.
-    tables = chunks.select(
+    # A first chunk needs one only if its burst can go on: its last second lies within the window of the next chunk.
+    last_ts = F.element_at("xs", -1).getField("ts").cast("long")
+    goes_on = last_ts + F.lit(window_seconds) >= (F.col("chunk") + 1) * F.lit(chunk_seconds)
+    tables = chunks.where(~F.col("first_chunk") | goes_on).select(
         *DEDUP_KEY,
         "burst_ts",
         F.struct(
