@@ -70,8 +70,8 @@ def document_languages(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def repeated_lines(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Lines of each document that repeat an earlier line of the corpus, up to two edits."""
-    return line_dedup.line_report(read_table(spark, base_dir, "documents", ["doc_id", "text"]))
+    """The class of each document's lines: equal ones, and near ones up to two edits, or two words of a long line."""
+    return line_dedup.line_classes(read_table(spark, base_dir, "documents", ["doc_id", "text"]))
 
 
 def token_index(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -122,6 +122,29 @@ def test_repeated_lines(spark, odd_documents, no_documents):
     assert line_dedup.line_report(no_documents).count() == 0
 
 
+def test_line_classes_tell_which_lines_belong_together(spark):
+    line, other = words(20, 9), words(20, 10)
+    rows = [(1, f"{line}\nown\n\n{other}"), (2, f"x\n{line}y"), (3, None), (4, " \n\t"), (5, ""), (6, f"{other}\n{other}")]
+    found = line_dedup.line_classes(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    lines = {(r["doc_id"], r["line_no"]): r for r in found}
+    assert len(found) == len(lines) and set(lines) == {(1, 0), (1, 1), (1, 3), (2, 0), (2, 1), (3, None), (4, None), (5, None), (6, 0), (6, 1)}
+    assert lines[1, 0]["class_id"] == lines[2, 1]["class_id"] != lines[1, 3]["class_id"] == lines[6, 0]["class_id"] == lines[6, 1]["class_id"]
+    assert [lines[k]["links"] for k in ((1, 0), (2, 1), (1, 3))] == [1, 1, 0] and lines[1, 3]["copies"] == 3
+    assert {k for k, r in lines.items() if r["class_id"] is None} == {(1, 1), (2, 0), (3, None), (4, None), (5, None)}
+    assert {k for k, r in lines.items() if r["repeats"]} == {(2, 1), (6, 0), (6, 1)}
+
+
+def test_texts_without_repeated_lines(spark, odd_documents, no_documents):
+    line = words(20, 9)
+    rows = [(2, f"x\n\n{line}y\nz", 9), (1, f"{line}\nown\n{line}", 9), (3, None, None), (4, line, 9), (4, line, 9)]
+    found = line_dedup.without_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string, n_chars long")).collect()
+    assert sorted(map(tuple, found), key=str) == [(1, f"{line}\nown", len(line) + 4), (2, "x\n\nz", 4), (3, None, None), (4, "", 0), (4, "", 0)]
+    kept = line_dedup.without_repeated_lines(odd_documents)
+    assert kept.columns == odd_documents.columns and kept.count() == odd_documents.count()
+    assert sorted(len(r["text"]) > 0 for r in kept.where("doc_id = 7").collect()) == [False, True]
+    assert line_dedup.without_repeated_lines(no_documents).count() == 0
+
+
 def test_passages_are_found_wherever_they_stand(spark):
     items = [(i, words(n, 1000 + i)) for i, n in enumerate([3, 5, 12, 17, 18, 26, 27, 40, 49, 70, 120])] + [(50, None), (51, "")]
     benchmark = spark.createDataFrame(items, "item_id long, text string")
