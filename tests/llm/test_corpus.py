@@ -145,6 +145,25 @@ def test_texts_without_repeated_lines(spark, odd_documents, no_documents):
     assert line_dedup.without_repeated_lines(no_documents).count() == 0
 
 
+def _linked(spark, *lines):
+    table = spark.createDataFrame(list(enumerate(lines)), "doc_id long, text string")
+    classes = {r["doc_id"]: r["class_id"] for r in line_dedup.line_classes(table).collect()}
+    return {(a, b) for a, b in itertools.combinations(sorted(classes), 2) if classes[a] is not None and classes[a] == classes[b]}
+
+
+def test_long_lines_with_replaced_words_are_linked(spark):
+    lines, expected = [], set()
+    for n in (12, 60, 300):
+        for places in [(0,), (n // 2,), (n - 1,), (0, n - 1), (n // 3, n // 2), (n // 4, n // 2, n - 2)]:
+            base = words(n, 100 * n + len(lines)).split()
+            lines += [" ".join(base), " ".join(f"anotherword{i}" if i in places else w for i, w in enumerate(base))]
+            if len(places) < 3:
+                expected.add((len(lines) - 2, len(lines) - 1))
+    gone, added = words(40, 1), words(40, 2)
+    lines += [gone, " ".join(gone.split()[2:]), added, f"{added} two more"]
+    assert _linked(spark, *lines) == expected | {(len(lines) - 4, len(lines) - 3), (len(lines) - 2, len(lines) - 1)}
+
+
 def test_passages_are_found_wherever_they_stand(spark):
     items = [(i, words(n, 1000 + i)) for i, n in enumerate([3, 5, 12, 17, 18, 26, 27, 40, 49, 70, 120])] + [(50, None), (51, "")]
     benchmark = spark.createDataFrame(items, "item_id long, text string")
