@@ -164,6 +164,11 @@ def test_long_lines_with_replaced_words_are_linked(spark):
     assert _linked(spark, *lines) == expected | {(len(lines) - 4, len(lines) - 3), (len(lines) - 2, len(lines) - 1)}
 
 
+def test_short_lines_are_linked_by_fewer_edits(spark):
+    lines = ["they all went to the old house by the river", "they all went in the old house by the river", "well, then", "well then", "yes", "yet", "seven days", "eleven day"]
+    assert _linked(spark, *lines) == {(0, 1), (2, 3)}
+
+
 def test_passages_are_found_wherever_they_stand(spark):
     items = [(i, words(n, 1000 + i)) for i, n in enumerate([3, 5, 12, 17, 18, 26, 27, 40, 49, 70, 120])] + [(50, None), (51, "")]
     benchmark = spark.createDataFrame(items, "item_id long, text string")
