@@ -9,8 +9,9 @@ weighted similarity of their shingles.
 
 A window is shorter than the items of its class by as much as an edit can spoil:
 any passage similar enough to pass the verification holds an unchanged run of
-words at least a window and a hop long, and so a window with the very
-fingerprint of its item. The radius also finds windows with an edit inside.
+words with at least as many places for a window as a hop has words, also where
+the text starts or ends within it, and so a window with the very fingerprint of
+its item. Windows start anew in each document. The radius also finds windows with an edit inside.
 """
 
 from __future__ import annotations
@@ -30,7 +31,7 @@ from adcredit.llm.licenses import TO_WORDS
 
 SHINGLE = 5
 #: For items of at least so many words: the words of a window, and the words from one window to the next.
-CLASSES = ((27, 19, 6), (18, 14, 4), (12, 10, 3), (SHINGLE, SHINGLE, 1))
+CLASSES = ((27, 19, 4), (18, 14, 3), (12, 10, 2), (SHINGLE, SHINGLE, 1))
 BLOCK_BITS = 16
 INDEX_BYTES = 32 << 20
 PRIME = np.uint64(0x9E3779B97F4A7C15)
@@ -170,8 +171,9 @@ class Benchmark:
         candidates: set[tuple[int, int, int]] = set()
         windows = []
         for kind in self.classes:
-            at = np.arange(0, len(words.codes) - kind.window + 1, kind.hop)
-            windows.append((kind.window, at[words.text[at] == words.text[at + kind.window - 1]]))
+            counts = np.maximum(0, (np.diff(firsts) - kind.window) // kind.hop + 1)
+            places = np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
+            windows.append((kind.window, np.repeat(firsts[:-1], counts) + places * kind.hop))
         for kind, (_, at), prints in zip(self.classes, windows, window_prints(words.codes, windows), strict=True):
             place, entry = kind.near(prints, radius)
             begin = at[place] - kind.offsets[entry]

@@ -8,6 +8,7 @@ import random
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import xxhash
 from pyspark.sql import functions as F
@@ -192,6 +193,20 @@ def test_passages_are_found_wherever_they_stand(spark):
     assert sorted(r["doc_id"] for r in clean.collect()) == [9000 + i for i in range(50)]
 
 
+def test_passages_cut_off_by_the_text_are_found():
+    items = [words(n, 2000 + n) for n in range(12, 60)]
+    benchmark = decontaminate.Benchmark(list(range(len(items))), items)
+    texts, expected = [], set()
+    for i, item in enumerate(items):
+        parts, cut = item.split(), (len(item.split()) - 4) // 5
+        for other in range(60, 73):
+            rest = words(other, 3000 + 100 * i + other)
+            for text in (f"{' '.join(parts[cut:])} {rest}", f"{rest} {' '.join(parts[: len(parts) - cut])}"):
+                expected.add((len(texts), i))
+                texts.append(text)
+    assert {(text, item) for text, item, _, _ in benchmark.find(pa.array(texts), 3, 0.8)} >= expected
+
+
 def test_decontamination_of_odd_and_empty_tables(odd_documents, no_documents):
     items = odd_documents.selectExpr("doc_id as item_id", "text").where("item_id = 1 or text is null")
     kept = decontaminate.without_passages(odd_documents, items)
