@@ -3,14 +3,18 @@
 The markup is stripped into lines, one for each block of the page. Lines of
 menus, forms, adverts and the like have no text left, so text lengths summed
 over a sliding window of lines surge where the article begins and dive where it
-ends. The lines between those points are kept.
+ends. The lines between those points are kept, and short ones beside them in the
+same container. An article or main element marks where the article ends, unless
+more text stands in one run outside of it.
 """
 
 from __future__ import annotations
 
 import html
 import re
+from collections import Counter
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -38,23 +42,30 @@ MARKED = re.compile(
 )
 #: An article element is only dropped if it is a reader's comment.
 REPLIES = re.compile(r"(?:^|[\s_-])(?:comments?|respond|reply|replies)(?:$|[\s_-])", re.IGNORECASE)
+#: Elements whose lines belong together.
+CONTAINERS = frozenset("body main article section div td blockquote".split())
 WINDOW = 3
 SURGE = 80
 
 
-def blocks(page: str) -> tuple[list[str], bool]:
-    """The page's lines in order, and whether the page marks its article.
+class Line(NamedTuple):
+    """A block's text, its innermost container and the outermost article or main element around it (0: none)."""
 
-    A dropped container leaves WINDOW empty lines. If there is an article or
-    main element, lines outside of it are empty too.
-    """
-    lines: list[tuple[str, bool]] = []
+    text: str
+    container: int = 0
+    element: int = 0
+
+
+def blocks(page: str) -> list[Line]:
+    """The page's lines in order. A dropped container and the border of an article or main element leave WINDOW empty ones."""
+    lines: list[Line] = []
     text: list[str] = []
-    dropped, depth, inside, marked = "", 0, 0, False
+    opened: list[tuple[str, int]] = []
+    dropped, depth, inside, element = "", 0, 0, 0
 
     def end_line() -> None:
         if text:
-            lines.append((" ".join(html.unescape("".join(text)).split()), inside > 0))
+            lines.append(Line(" ".join(html.unescape("".join(text)).split()), opened[-1][1] if opened else 0, element if inside else 0))
             text.clear()
 
     at = 0
@@ -85,38 +96,64 @@ def blocks(page: str) -> tuple[list[str], bool]:
             unwanted = REPLIES if tag == "article" else MARKED
             if tag in DROPPED and not (tag == "header" and inside) or names and unwanted.search(names):
                 end_line()
-                lines.extend([("", False)] * WINDOW)
+                lines.extend([Line("")] * WINDOW)
                 dropped, depth = tag, 1
                 continue
         if tag not in INLINE:
             end_line()
+        if tag in CONTAINERS and not closing:
+            opened.append((tag, at))
+        elif tag in CONTAINERS and (same := [i for i, (name, _) in enumerate(opened[-50:], max(0, len(opened) - 50)) if name == tag]):
+            del opened[same[-1] :]
         if tag in ("article", "main"):
-            inside, marked = max(0, inside + (-1 if closing else 1)), True
+            before, inside = inside, max(0, inside + (-1 if closing else 1))
+            if not before or not inside:
+                lines.extend([Line("")] * WINDOW)
+                element = at
     if not dropped:
         text.append(page[at:])
     end_line()
-    return [line if within or not marked else "" for line, within in lines], marked
+    return lines
 
 
 def main_text(page: str | None, window: int = WINDOW, surge: int = SURGE) -> str:
     """The article's text: white space inside a block is one space, blocks are joined by one space.
 
-    Where the page marks its article, any text is a surge. Elsewhere a run of
-    lines counts if some window of it holds ``surge`` characters, or half of
-    the page's fullest window if that is less.
+    A run of lines surges if some window of it holds ``surge`` characters, or
+    half of the page's fullest window if that is less. All runs from the first
+    surge to the last are kept, and those that share a container with one. If an
+    article or main element holds at least as much text as the longest run
+    outside, the text of these elements is the article.
     """
-    lines, marked = blocks(page or "")
+    lines = blocks(page or "")
     if not lines:
         return ""
-    lengths = np.array([len(line) for line in lines] + [0] * window)
+    lengths = np.array([len(line.text) for line in lines] + [0] * window)
     sums = np.convolve(lengths, np.ones(window, np.int64))[: len(lengths)]
-    least = 1 if marked else min(surge, sums.max() / 2)
-    kept, start = [], 0
+    runs, start = [], 0
     for dive in np.flatnonzero(sums == 0):
-        if dive > start and sums[start:dive].max() >= max(least, 1):
-            kept += lines[start:dive]
+        if dive > start:
+            runs.append((start, dive))
         start = dive + 1
-    return " ".join(line for line in kept if line)
+    inside, outside = Counter(), 0
+    for first, last in runs:
+        size, element = int(lengths[first:last].sum()), next(line.element for line in lines[first:last] if line.text)
+        if element:
+            inside[element] += size
+        else:
+            outside = max(outside, size)
+    if inside and max(inside.values()) >= outside:
+        return " ".join(line.text for line in lines if line.text and line.element)
+    least = max(1, min(surge, sums.max() / 2))
+    surging = [i for i, (first, last) in enumerate(runs) if sums[first:last].max() >= least]
+    beside = {line.container for i in surging for line in lines[slice(*runs[i])] if line.text}
+    kept = []
+    for i, (first, last) in enumerate(runs):
+        run = [line for line in lines[first:last] if line.text]
+        between = surging[0] < i < surging[-1] and not run[0].element
+        if i in surging or between or any(line.container in beside for line in run):
+            kept += run
+    return " ".join(line.text for line in kept)
 
 
 def extract_text(pages: DataFrame) -> DataFrame:

@@ -162,6 +162,13 @@ def test_html_main_text():
     assert html_text.main_text(None) == html_text.main_text("") == html_text.main_text("<script>x") == ""
 
 
+def test_html_article_elements_do_not_hide_a_longer_story():
+    long = ("words of the story " * 8).strip()
+    teasers = "<article class=teaser><h2>Other news</h2><p>Read on</p></article>" * 3
+    page = f"<body><div id=content><p>{long}</p><p>{long}</p></div>{teasers}</body>"
+    assert html_text.main_text(page) == f"{long} {long}"
+
+
 def test_html_of_odd_tables(spark):
     rows = [(1, None, None), (2, "u", ""), (2, "u", ""), (None, "u", "<p>" + "long text " * 50_000), (3, None, "<" * 2000 + "<p a='")]
     pages = spark.createDataFrame(rows, "page_id long, url string, html string").withColumn("text", F.lit("own"))
