@@ -33,15 +33,22 @@ INLINE = frozenset(
 RAW = frozenset("script style noscript template textarea title iframe svg".split())
 DROPPED = frozenset("nav header footer aside form head button select menu dialog".split())
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
-#: Words in class, id or role that mark a block as no part of the article.
-MARKED = re.compile(
-    r"(?:^|[\s_-])(?:ads?|advert\w*|banner|sponsor\w*|promo\w*|cookies?|consent|notices?|popup|modal|sidebar|comments?|respond|replies"
-    r"|nav|navbar|navigation|menu|footer|header|masthead|breadcrumbs?|share|social|related|newsletter|subscribe|widget|contentinfo|complementary)"
-    r"(?:$|[\s_-])",
-    re.IGNORECASE,
+#: Parts that a name may have besides a word that marks a block; with any other, as in has-sidebar, it says something else.
+PARTS = r"site|page|main|top|bottom|left|right|global|mobile|box|block|body|wrap|wrapper|container|bar|slot|area|unit|inner|list|item|links|posts|form|signup|text|\d+"
+
+
+def _names(words: str) -> re.Pattern:
+    """Finds whole names made of ``words`` and PARTS, with one of ``words`` at least."""
+    return re.compile(rf"(?<!\S)(?:(?:{PARTS})[_-]+)*(?:{words})(?:[_-]+(?:{words}|{PARTS}))*(?!\S)", re.IGNORECASE)
+
+
+#: Names in class, id or role that mark a block as no part of the article.
+MARKED = _names(
+    r"ads?|advert[a-z]*|banner|sponsor[a-z]*|promo[a-z]*|cookies?|consent|notices?|popup|modal|sidebar|comments?|respond|replies"
+    r"|nav|navbar|navigation|menu|footer|header|masthead|breadcrumbs?|share|social|related|newsletter|subscribe|widget|contentinfo|complementary"
 )
 #: An article element is only dropped if it is a reader's comment.
-REPLIES = re.compile(r"(?:^|[\s_-])(?:comments?|respond|reply|replies)(?:$|[\s_-])", re.IGNORECASE)
+REPLIES = _names(r"comments?|respond|reply|replies")
 #: Elements whose lines belong together.
 CONTAINERS = frozenset("body main article section div td blockquote".split())
 WINDOW = 3
@@ -57,11 +64,15 @@ class Line(NamedTuple):
 
 
 def blocks(page: str) -> list[Line]:
-    """The page's lines in order. A dropped container and the border of an article or main element leave WINDOW empty ones."""
+    """The page's lines in order. A dropped container and the border of an article or main element leave WINDOW empty ones.
+
+    A container that is dropped for its name ends where the page's first article
+    element starts in it, unless it holds comments.
+    """
     lines: list[Line] = []
     text: list[str] = []
     opened: list[tuple[str, int]] = []
-    dropped, depth, inside, element = "", 0, 0, 0
+    dropped, depth, inside, element, wrapper = "", 0, 0, 0, False
 
     def end_line() -> None:
         if text:
@@ -80,8 +91,10 @@ def blocks(page: str) -> list[Line]:
             else:
                 at = len(page)
             continue
+        names = " ".join(a or b or c for a, b, c in NAMES.findall(found[3])) if found[3] and not closing else ""
         if dropped:
-            if tag in ("main", "body") and not closing:
+            article = tag == "article" and wrapper and not element and not REPLIES.search(names)
+            if (tag in ("main", "body") or article) and not closing:
                 dropped = ""
             else:
                 if tag == dropped:
@@ -92,12 +105,11 @@ def blocks(page: str) -> list[Line]:
         if not tag or tag in INLINE and not found[3]:
             continue
         if not closing and tag not in VOID and tag not in ("html", "body", "main"):
-            names = " ".join(a or b or c for a, b, c in NAMES.findall(found[3])) if found[3] else ""
             unwanted = REPLIES if tag == "article" else MARKED
             if tag in DROPPED and not (tag == "header" and inside) or names and unwanted.search(names):
                 end_line()
                 lines.extend([Line("")] * WINDOW)
-                dropped, depth = tag, 1
+                dropped, depth, wrapper = tag, 1, tag not in DROPPED and not REPLIES.search(names)
                 continue
         if tag not in INLINE:
             end_line()

@@ -169,6 +169,18 @@ def test_html_article_elements_do_not_hide_a_longer_story():
     assert html_text.main_text(page) == f"{long} {long}"
 
 
+def test_html_short_end_after_an_advert_is_kept():
+    long = ("words of the story " * 8).strip()
+    page = f"<body><nav>Menu</nav><div><p>{long}</p><div class=ad>Buy</div><p>The end.</p></div><div><footer>Us</footer></div></body>"
+    assert html_text.main_text(page) == f"{long} The end."
+
+
+def test_html_wrappers_of_the_article_are_kept():
+    story = "<p>One</p><div class='ad-slot'>Buy</div><p>Two</p>"
+    assert html_text.main_text(f"<body><div class='layout has-sidebar'>{story}</div></body>") == "One Two"
+    assert html_text.main_text(f"<body><div class='widget'><article>{story}</article></div><div id='site-footer'>Us</div></body>") == "One Two"
+
+
 def test_html_of_odd_tables(spark):
     rows = [(1, None, None), (2, "u", ""), (2, "u", ""), (None, "u", "<p>" + "long text " * 50_000), (3, None, "<" * 2000 + "<p a='")]
     pages = spark.createDataFrame(rows, "page_id long, url string, html string").withColumn("text", F.lit("own"))
