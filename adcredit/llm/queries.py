@@ -1,7 +1,7 @@
 """The text operators with production parameters, bound to a folder of stored tables.
 
 Every function takes (spark, base_dir), where ``base_dir`` holds the Parquet
-tables documents, pages and benchmark, and returns the operator's full result.
+tables documents, pages, benchmark and labels, and returns the operator's full result.
 """
 
 from __future__ import annotations
@@ -11,7 +11,20 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adcredit.llm import decontaminate, html_text, language, licenses, line_dedup, mixing, quality, simhash, token_files, urls
+from adcredit.llm import (
+    decontaminate,
+    fill_in_middle,
+    filter_audit,
+    html_text,
+    language,
+    licenses,
+    line_dedup,
+    mixing,
+    quality,
+    simhash,
+    token_files,
+    urls,
+)
 from adcredit.llm.common import stored
 from adcredit.sources.storage import scratch_dir
 from adcredit.sources.tables import read_table
@@ -96,3 +109,16 @@ def near_duplicates(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each document's fingerprint and group of near duplicates."""
     groups = simhash.near_duplicates(read_table(spark, base_dir, "documents", ["doc_id", "text"]))
     return groups.select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def filter_interactions(spark: SparkSession, base_dir: str) -> DataFrame:
+    """What five text filters remove in each of their orders, by source, and which labelled documents that costs."""
+    documents = read_table(spark, base_dir, "documents", ["doc_id", "text", "source"])
+    rows = filter_audit.measured_rows(documents, read_table(spark, base_dir, "labels", ["doc_id", "quality", "toxic"]))
+    return filter_audit.audit(rows, filter_audit.failing_rows(rows))
+
+
+def middle_filling(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How each document is reordered for filling in the middle, with digests of the output and of the text restored from it."""
+    outputs = fill_in_middle.fill_in_middle(read_table(spark, base_dir, "documents", ["doc_id", "text"]))
+    return fill_in_middle.output_digests(outputs)
