@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adcredit.llm import (
+    class_model,
     decontaminate,
     fill_in_middle,
     filter_audit,
@@ -122,3 +123,12 @@ def middle_filling(spark: SparkSession, base_dir: str) -> DataFrame:
     """How each document is reordered for filling in the middle, with digests of the output and of the text restored from it."""
     outputs = fill_in_middle.fill_in_middle(read_table(spark, base_dir, "documents", ["doc_id", "text"]))
     return fill_in_middle.output_digests(outputs)
+
+
+def text_likelihoods(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How likely each document is by a model of word classes and by word counts, learned from nine documents in ten."""
+    documents = read_table(spark, base_dir, "documents", ["doc_id", "text"]).withColumn("held_out", class_model.held_out(F.col("doc_id")))
+    words = class_model.count_words(documents)
+    model = class_model.fit(documents, words)
+    scored = class_model.score(documents, words, model).withColumn("train_tokens", F.lit(model.train_tokens).cast("long"))
+    return scored.select("doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score")
