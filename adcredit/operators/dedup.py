@@ -24,16 +24,15 @@ data-volume-sized work in one task:
    always kept, and a second within the window of its burst start is always
    dropped, so most rows are decided here without any fold.
 3. The remaining "long burst" seconds (more than the window after their burst
-   start) are collected per (group, burst, UTC day) and folded with the
-   higher-order ``aggregate`` in blocks of ``FOLD_BLOCK`` indices, inside the
-   JVM. A burst's first day is folded from the burst start. A later day is
-   entered from an anchor before the day, so its first kept second is one of
-   at most window + 1 candidates near the day start; each day records, per
-   candidate, the last kept second of its chain (a transfer table), a fold
-   over a burst's small tables gives every day its entry anchor, and each day
-   is then folded once. No array holds more than one day of seconds. The
-   grouping reuses the window's hash partitioning; only multi-day bursts pass
-   through the join with their anchors.
+   start) are dealt out by (group, burst, UTC day). A running count over a range
+   frame gives each second the place of the next one that could be kept after
+   it, so a higher-order ``aggregate`` jumps from kept second to kept second
+   and never visits the rest. A burst's first day starts with a kept second. A
+   later day is entered from an anchor before the day, so its first kept second
+   is one of at most window + 1 candidates near the day start; each day records,
+   per candidate, the last kept second of its chain (a transfer table), and a
+   fold over a burst's small tables gives every day its entry. No array holds
+   more than one day of seconds, and the days of one hot key run side by side.
 """
 
 from __future__ import annotations
@@ -43,9 +42,6 @@ from pyspark.sql import functions as F
 
 from adcredit.functions.columns import DEDUP_KEY, DEDUP_WINDOW_SECONDS, EVENT_COLUMNS, PAIR_KEY
 
-# Indices folded per inner block of the long-burst fold.
-FOLD_BLOCK = 256
-
 # Long bursts are split into chunks of this many seconds (one UTC day).
 CHUNK_SECONDS = 86400
 
@@ -90,49 +86,23 @@ def _burst_frame(seconds: DataFrame, window_seconds: int) -> DataFrame:
     return framed.withColumn("burst_ts", F.max(F.when(F.col("is_start"), F.col("ts"))).over(running))
 
 
-def _fold_kept(xs: Column, anchor: Column, window_seconds: int, block: int = FOLD_BLOCK) -> Column:
-    """Kept elements of ``xs`` (sorted structs with a ``ts`` field) given the last kept ``anchor``.
-
-    A sequential fold in blocks: the outer ``aggregate`` walks block starts and
-    concatenates each block's kept indices; the inner one walks a block carrying
-    the anchor. Returns the kept structs.
-    """
-    n = F.size(xs)
-    empty = F.array().cast("array<int>")
-
-    def ts_at(i: Column) -> Column:
-        return F.element_at(xs, i).getField("ts").cast("long")
-
-    def step(state: Column, i: Column) -> Column:
-        keep = ts_at(i) > state["a"] + F.lit(window_seconds)
-        return F.when(keep, F.struct(ts_at(i).alias("a"), F.array_append(state["k"], i).alias("k"))).otherwise(state)
+def _kept_places(xs: Column, first: Column, most: int) -> Column:
+    """Places of the kept rows of ``xs`` (sorted structs with the place of the next row that can be kept), from ``first`` on."""
+    start = F.struct(first.cast("int").alias("next"), F.array().cast("array<int>").alias("kept"))
+    jump = lambda s: F.struct(F.element_at(xs, s["next"])["following"].alias("next"), F.array_append(s["kept"], s["next"]).alias("kept"))
+    steps = F.sequence(F.lit(1), F.least(F.size(xs), F.lit(most)))
+    return F.aggregate(steps, start, lambda s, _: F.when(s["next"] <= F.size(xs), jump(s)).otherwise(s))["kept"]
 
-    def outer(acc: Column, start: Column) -> Column:
-        stop = F.least(start + F.lit(block - 1), n)
-        inner = F.aggregate(F.sequence(start, stop), F.struct(acc["a"].alias("a"), empty.alias("k")), step)
-        return F.struct(inner["a"].alias("a"), F.concat(acc["k"], inner["k"]).alias("k"))
 
-    init = F.struct(anchor.cast("long").alias("a"), empty.alias("k"))
-    folded = F.aggregate(F.sequence(F.lit(1), n, F.lit(block)), init, outer)
-    return F.transform(folded["k"], lambda i: F.element_at(xs, i))
+def _last_kept(xs: Column, first: Column, most: int) -> Column:
+    """ts of the last row kept when ``first`` is the place of the first one."""
+    start = F.struct(first.cast("int").alias("next"), F.lit(0).cast("int").alias("last"))
+    jump = lambda s: F.struct(F.element_at(xs, s["next"])["following"].alias("next"), s["next"].alias("last"))
+    steps = F.sequence(F.lit(1), F.least(F.size(xs), F.lit(most)))
+    return F.element_at(xs, F.aggregate(steps, start, lambda s, _: F.when(s["next"] <= F.size(xs), jump(s)).otherwise(s))["last"])["ts"].cast("long")
 
 
-def _chain_exit(xs: Column, start: Column, window_seconds: int) -> Column:
-    """ts of the last row kept when the rule starts, kept, at index ``start`` of ``xs`` (anchor only, no lists)."""
-    n = F.size(xs)
-
-    def ts_at(i: Column) -> Column:
-        return F.element_at(xs, i).getField("ts").cast("long")
-
-    init = ts_at(start) - F.lit(window_seconds + 1)
-    return F.aggregate(
-        F.sequence(start, n),
-        init,
-        lambda a, i: F.when(ts_at(i) > a + F.lit(window_seconds), ts_at(i)).otherwise(a),
-    )
-
-
-def _transfer_table(xs: Column, chunk_start: Column, first_chunk: Column, window_seconds: int) -> Column:
+def _transfer_table(xs: Column, chunk_start: Column, first_chunk: Column, window_seconds: int, most: int) -> Column:
     """Candidate entry rows of a chunk with the last kept ts of the chain each one starts.
 
     The anchor entering a later chunk is the last kept ts of earlier chunks, so
@@ -141,19 +111,12 @@ def _transfer_table(xs: Column, chunk_start: Column, first_chunk: Column, window
     at most window_seconds + 1 candidates. The burst's first chunk is entered
     from the burst start, so only its first row qualifies.
     """
-    n = F.size(xs)
-
-    def ts_at(i: Column) -> Column:
-        return F.element_at(xs, i).getField("ts").cast("long")
-
-    near_start = F.filter(
-        F.sequence(F.lit(1), n),
-        lambda j: F.when(j == 1, F.lit(True)).otherwise(ts_at(j - 1) < chunk_start + F.lit(window_seconds)),
-    )
-    cands = F.when(first_chunk, F.array(F.lit(1))).otherwise(near_start)
-    return F.transform(
-        cands, lambda j: F.struct(ts_at(j).alias("cand_ts"), _chain_exit(xs, j, window_seconds).alias("exit_ts"))
+    early = F.size(F.filter(F.slice(xs, 1, window_seconds), lambda x: x["ts"].cast("long") < chunk_start + F.lit(window_seconds)))
+    last = F.when(first_chunk, 1).otherwise(F.least(early + 1, F.size(xs)))
+    entry = lambda place: F.struct(
+        F.element_at(xs, place)["ts"].cast("long").alias("cand_ts"), _last_kept(xs, place, most).alias("exit_ts")
     )
+    return F.transform(F.sequence(F.lit(1), last), entry)
 
 
 def _entry_anchors(chunks: Column, burst_ts: Column, window_seconds: int) -> Column:
@@ -176,58 +139,45 @@ def kept_event_seconds(
 ) -> DataFrame:
     """The kept (group, second) rows of ``event_seconds`` output: key columns, ts (and event_id if present).
 
-    Long bursts are cut into chunks of ``chunk_seconds`` (a UTC day by
-    default), so no task folds more than one chunk of a burst: each chunk
-    computes a transfer table (candidate entry -> exit anchor), a fold over
-    the burst's small tables gives each chunk its entry anchor, and each chunk
-    is then folded from that anchor. The output is hash-partitioned by
-    (advertiser_id, user_id).
+    Long bursts are cut into chunks of ``chunk_seconds`` (a UTC day by default)
+    and dealt out to tasks by chunk, so a hot key's days are folded side by side.
+    Chunks that depend on the one before compute a transfer table (candidate
+    entry -> exit anchor); a fold over the burst's small tables gives each of them
+    its entry. The output is hash-partitioned by (advertiser_id, user_id).
     """
     carried = [c for c in ("ts", "event_id") if c in seconds.columns]
     framed = _burst_frame(by_pair(seconds), window_seconds)
     starts = framed.where(F.col("is_start")).select(*DEDUP_KEY, *carried)
-    offset = F.col("ts").cast("long") - F.col("burst_ts").cast("long")
-    chunk = F.floor(F.col("ts") / F.lit(chunk_seconds)).cast("long")
+    ts, burst_ts = F.col("ts").cast("long"), F.col("burst_ts").cast("long")
+    part = [*DEDUP_KEY, "burst_ts", "chunk"]
+    long = framed.where(ts - burst_ts > F.lit(window_seconds)).withColumn("chunk", F.floor(ts / F.lit(chunk_seconds)).cast("long"))
+    in_reach = Window.partitionBy(*part).orderBy(ts).rangeBetween(Window.unboundedPreceding, window_seconds)
+    dealt = long.select(*part, *carried).repartition(pair_partitions(seconds), *part)
     chunks = (
-        framed.where(offset > F.lit(window_seconds))
-        .withColumn("chunk", chunk)
-        .groupBy(*DEDUP_KEY, "burst_ts", "chunk")
-        .agg(F.sort_array(F.collect_list(F.struct(*carried))).alias("xs"))
-        .withColumn("first_chunk", F.col("chunk") == F.floor(F.col("burst_ts") / F.lit(chunk_seconds)).cast("long"))
+        dealt.withColumn("following", F.count(F.lit(1)).over(in_reach).cast("int") + 1)
+        .groupBy(*part)
+        .agg(F.sort_array(F.collect_list(F.struct(*carried, "following"))).alias("xs"))
+        .withColumn("first_chunk", F.col("chunk") == F.floor(burst_ts / F.lit(chunk_seconds)).cast("long"))
     )
-    # A burst's first chunk is entered from the burst start: fold it directly.
-    first = chunks.where(F.col("first_chunk")).select(
-        *DEDUP_KEY, F.inline(_fold_kept(F.col("xs"), F.col("burst_ts"), window_seconds))
-    )
-    # Later chunks (bursts longer than a chunk: hot keys) get their entry anchor from the transfer tables.
-    # A first chunk needs one only if its burst can go on: its last second lies within the window of the next chunk.
+    # Kept rows are more than a window apart, which bounds how many a chunk can have.
+    most = chunk_seconds // (window_seconds + 1) + 1
+    # A first chunk hands on an anchor only if its burst can go on: its last second lies within the window of the next chunk.
     last_ts = F.element_at("xs", -1).getField("ts").cast("long")
     goes_on = last_ts + F.lit(window_seconds) >= (F.col("chunk") + 1) * F.lit(chunk_seconds)
-    tables = chunks.where(~F.col("first_chunk") | goes_on).select(
-        *DEDUP_KEY,
-        "burst_ts",
-        F.struct(
-            "chunk",
-            _transfer_table(
-                F.col("xs"), F.col("chunk") * F.lit(chunk_seconds), F.col("first_chunk"), window_seconds
-            ).alias("table"),
-        ).alias("t"),
-    )
+    table = _transfer_table(F.col("xs"), F.col("chunk") * F.lit(chunk_seconds), F.col("first_chunk"), window_seconds, most)
+    tables = chunks.where(~F.col("first_chunk") | goes_on).select(*DEDUP_KEY, "burst_ts", F.struct("chunk", table.alias("table")).alias("t"))
     anchors = (
         tables.groupBy(*DEDUP_KEY, "burst_ts")
         .agg(F.sort_array(F.collect_list("t")).alias("ts_tables"))
         .select(*DEDUP_KEY, "burst_ts", F.inline(_entry_anchors(F.col("ts_tables"), F.col("burst_ts"), window_seconds)))
     )
-    later = (
-        chunks.where(~F.col("first_chunk"))
-        .join(anchors, on=[*DEDUP_KEY, "burst_ts", "chunk"])
-        .select(*DEDUP_KEY, F.inline(_fold_kept(F.col("xs"), F.col("anchor"), window_seconds)))
-    )
-    # Only multi-chunk bursts reach this branch; putting it back on the pair
-    # partitioning keeps the union (and everything after it) free of shuffles
-    # whichever join strategy Spark picks above.
-    later = by_pair(later.select(*DEDUP_KEY, *carried))
-    return starts.unionByName(first.select(*DEDUP_KEY, *carried)).unionByName(later)
+    # A burst's first chunk starts with a kept row: the first one out of reach of the burst start.
+    passed = F.filter(F.slice("xs", 1, window_seconds), lambda x: x["ts"].cast("long") <= F.col("anchor") + F.lit(window_seconds))
+    entry = F.when(F.col("first_chunk"), 1).otherwise(F.size(passed) + 1)
+    places = _kept_places(F.col("xs"), entry, most)
+    kept = chunks.join(anchors, on=part, how="left").select(*DEDUP_KEY, F.inline(F.transform(places, lambda i: F.element_at("xs", i))))
+    # Few rows are left here. Back on the pair partitioning, they keep the union and everything after it free of shuffles.
+    return starts.unionByName(by_pair(kept.select(*DEDUP_KEY, *carried)))
 
 
 def deduplicate_events(

@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
+import re
 import time
 
 from pyspark.sql import functions as F
 
 from adcredit.operators.conform import clean_events
-from adcredit.operators.dedup import deduplicate_events
+from adcredit.operators.dedup import deduplicate_events, kept_event_seconds
 from adcredit.plans.reports import attribution_reports
 from adcredit.sources.tables import read_ad_events, read_ad_impressions
 
@@ -21,14 +22,44 @@ def _plan(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
-def test_report_plan_stays_in_the_jvm_with_few_shuffles(spark, sf001):
-    df = attribution_reports(read_ad_events(spark, sf001), read_ad_impressions(spark, sf001))
-    plan = _plan(df)
+def _shuffled_rows(df) -> list[int]:
+    """Runs ``df`` and returns how many rows each of its shuffles wrote, reused ones once."""
+    df.collect()
+    rows, open_nodes = [], [df._jdf.queryExecution().executedPlan()]
+    while open_nodes:
+        node = open_nodes.pop()
+        name = node.getClass().getSimpleName()
+        if name == "ReusedExchangeExec":
+            continue
+        if name == "ShuffleExchangeExec":
+            rows.append(node.metrics().apply("shuffleRecordsWritten").value())
+        inner = node.executedPlan() if name == "AdaptiveSparkPlanExec" else node.plan() if name.endswith("QueryStageExec") else None
+        children = node.children()
+        open_nodes += [inner] if inner is not None else [children.apply(i) for i in range(children.size())]
+    return rows
+
+
+def test_report_plan_stays_in_the_jvm(spark, sf001):
+    plan = _plan(attribution_reports(read_ad_events(spark, sf001), read_ad_impressions(spark, sf001)))
     assert not [n for n in FORBIDDEN if n in plan]
-    # The plan text lists the shared per-second exchanges once per branch that reads them
-    # (start seconds, first-chunk fold, later-chunk tables and join inputs); adaptive
-    # execution reuses them. The depth is three shuffles; this pins the listed count.
-    assert plan.count("Exchange") <= 12
+
+
+def test_reports_shuffle_each_input_row_twice_at_most(spark, sf01):
+    events, impressions = read_ad_events(spark, sf01), read_ad_impressions(spark, sf01)
+    shuffled = _shuffled_rows(attribution_reports(events, impressions))
+    # By second and by pair; what is left after that are the long bursts and a few report rows.
+    assert 0 < sum(shuffled) < 2.2 * (events.count() + impressions.count())
+
+
+def test_days_of_one_hot_key_are_dealt_out_to_tasks(spark):
+    # Made-up crawler: one click per second for eight days.
+    seconds = spark.range(8 * 86_400).selectExpr(
+        "cast(1772323200 + id as int) ts", "int(id % 1) advertiser_id", "string(id % 1) user_id", "replace('click', string(id + 10)) event_type"
+    )
+    kept = kept_event_seconds(seconds)
+    assert re.search(r"hashpartitioning\(advertiser_id#\d+, user_id#\d+, event_type#\d+, burst_ts#\d+, chunk#", _plan(kept))
+    found = kept.select((F.col("ts") - 1_772_323_200).alias("second"))
+    assert found.where("second % 61 != 0").count() == 0 and found.count() == -(-8 * 86_400 // 61)
 
 
 def test_one_hot_key_with_a_multi_day_burst(spark):
