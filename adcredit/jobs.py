@@ -1,8 +1,8 @@
 """Runnable queries over a folder of stored tables.
 
 Each function takes a SparkSession and the folder holding the Parquet tables
-(``ad_events``, ``ad_impressions``, ``feed_lines``, ``published_daily_counts``)
-and returns a lazy DataFrame. They are thin bindings of the operators and
+(``ad_events``, ``ad_impressions``, ``campaign_bookings``, ``feed_lines``,
+``published_daily_counts``) and returns a lazy DataFrame. They are thin bindings of the operators and
 plans in this package to those tables; queries that write files put them in a
 fresh folder under the session's ``spark.checkpoint.dir``.
 """
@@ -28,6 +28,8 @@ from adcredit.operators.reports import (
     user_attribution_counts as _user_attribution_counts,
 )
 from adcredit.plans import analytics as A
+from adcredit.plans import campaigns as CAMP
+from adcredit.plans import credit_models as CREDIT
 from adcredit.plans import exposure as EXP
 from adcredit.plans import propensity as PROP
 from adcredit.plans import published as PUB
@@ -39,6 +41,7 @@ from adcredit.sources import sinks, storage
 from adcredit.sources.tables import (
     read_ad_events,
     read_ad_impressions,
+    read_campaign_bookings,
     read_feed_lines,
     read_published_daily_counts,
 )
@@ -263,6 +266,25 @@ def late_event_impact(spark: SparkSession, base_dir: str) -> DataFrame:
     return EXP.late_event_impact(read_feed_lines(spark, base_dir))
 
 
+# ------------------------------------------------------------------ campaigns and credit models
+
+
+def attribution_by_campaign(spark: SparkSession, base_dir: str) -> DataFrame:
+    return CAMP.attribution_by_campaign(*_inputs(spark, base_dir), read_campaign_bookings(spark, base_dir))
+
+
+def booking_delivery_audit(spark: SparkSession, base_dir: str) -> DataFrame:
+    return CAMP.booking_delivery_audit(read_ad_impressions(spark, base_dir), read_campaign_bookings(spark, base_dir))
+
+
+def campaign_removal_effects(spark: SparkSession, base_dir: str) -> DataFrame:
+    return CREDIT.campaign_removal_effects(*_inputs(spark, base_dir), read_campaign_bookings(spark, base_dir))
+
+
+def attribution_model_comparison(spark: SparkSession, base_dir: str) -> DataFrame:
+    return CREDIT.attribution_model_comparison(*_inputs(spark, base_dir))
+
+
 # ------------------------------------------------------------------ data quality
 
 

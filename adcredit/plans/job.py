@@ -33,8 +33,8 @@ from pyspark.sql import functions as F
 
 from adcredit.plans.reports import attribution_reports
 from adcredit.sources import storage
-from adcredit.sources.feed import EVENTS_FEED, IMPRESSIONS_FEED, parse_all_feeds, valid_feed_rows
-from adcredit.sources.landed import read_landed_lines
+from adcredit.sources.feed import BLANK, EVENTS_FEED, IMPRESSIONS_FEED, VALID, parse_feed_lines, valid_feed_rows
+from adcredit.sources.landed import numbered, read_landed_lines
 from adcredit.sources.sinks import (
     REPORT_NAMES,
     read_reports_csv,
@@ -96,24 +96,15 @@ def run_paths(output_dir: str, run_id: str) -> JobRun:
     )
 
 
-def feed_lines_from_locations(
-    spark: SparkSession, events_location: str, impressions_location: str, numbered: bool = True
-) -> DataFrame:
-    return read_landed_lines(spark, events_location, EVENTS_FEED, numbered).unionByName(
-        read_landed_lines(spark, impressions_location, IMPRESSIONS_FEED, numbered)
-    )
-
-
 def reports_from_feed_lines(lines: DataFrame) -> DataFrame:
     """The stacked reports over valid feed rows (the job's computation, without any writing)."""
     return attribution_reports(valid_feed_rows(lines, EVENTS_FEED), valid_feed_rows(lines, IMPRESSIONS_FEED))
 
 
-def feed_quarantine(lines: DataFrame) -> DataFrame:
-    parsed = parse_all_feeds(lines)
-    return parsed.where(~F.col("status").isin("blank", "valid")).select(
-        "line_id", "feed", "file_name", "line_no", F.col("status").alias("reason")
-    )
+def landed_quarantine(lines: DataFrame, feed: str) -> DataFrame:
+    """Every rejected line of one feed's landed files, with its place and the reason; only these lines are shuffled."""
+    rejected = parse_feed_lines(lines, feed).where(~F.col("status").isin(BLANK, VALID))
+    return numbered(rejected.select("line_id", "feed", "file_name", "line_no", F.col("status").alias("reason")), lines)
 
 
 def run_attribution_job(
@@ -132,12 +123,14 @@ def run_attribution_job(
     stale = incomplete_runs(spark, output_dir)
     run = run_paths(output_dir, _new_run_id())
     run.superseded = stale
-    lines = feed_lines_from_locations(spark, events_location, impressions_location)
-    # Only rejected lines are reported by position; the reports read the files without numbering them.
-    feed_quarantine(lines).write.mode("errorifexists").parquet(run.quarantine_path)
+    events = read_landed_lines(spark, events_location, EVENTS_FEED)
+    impressions = read_landed_lines(spark, impressions_location, IMPRESSIONS_FEED)
+    rejected = landed_quarantine(events, EVENTS_FEED).unionByName(landed_quarantine(impressions, IMPRESSIONS_FEED))
+    rejected.write.mode("errorifexists").parquet(run.quarantine_path)
     # The reports are computed once (a reliable checkpoint cuts the lineage);
     # every file below is written from that small materialised result.
-    reports = storage.materialize(reports_from_feed_lines(feed_lines_from_locations(spark, events_location, impressions_location, numbered=False)))
+    reports = attribution_reports(valid_feed_rows(events, EVENTS_FEED), valid_feed_rows(impressions, IMPRESSIONS_FEED))
+    reports = storage.materialize(reports)
     write_reports_parquet(reports, f"{run.run_dir}/parquet")
     for name, table in split_reports(reports).items():
         write_single_csv(spark, table.orderBy("advertiser_id", "event_type"), run.csv_paths[name], header)

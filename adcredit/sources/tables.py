@@ -19,6 +19,7 @@ PUBLISHED_COLUMNS = (
     "count_of_users",
     "published_at",
 )
+BOOKING_COLUMNS = ("campaign_id", "creative_id", "from_ts", "to_ts")
 
 
 def table_path(base_dir: str, name: str) -> str:
@@ -48,3 +49,8 @@ def read_feed_lines(spark: SparkSession, base_dir: str) -> DataFrame:
 def read_published_daily_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     """published_daily_counts: report rows loaded earlier into the reporting store."""
     return read_table(spark, base_dir, "published_daily_counts", PUBLISHED_COLUMNS)
+
+
+def read_campaign_bookings(spark: SparkSession, base_dir: str) -> DataFrame:
+    """campaign_bookings: the campaign that a creative is served for, by period."""
+    return read_table(spark, base_dir, "campaign_bookings", BOOKING_COLUMNS)

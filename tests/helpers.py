@@ -98,3 +98,20 @@ def compare_with_sql(spark_df, con, sql: str) -> tuple[bool, str]:
         f"spark {len(got)} rows, reference {len(want)} rows; "
         f"only spark: {sorted(g - w)[:5]}; only reference: {sorted(w - g)[:5]}"
     )
+
+
+def shuffled_rows(df) -> list[int]:
+    """Runs ``df`` and returns how many rows each of its shuffles wrote, reused ones once."""
+    df.collect()
+    rows, open_nodes = [], [df._jdf.queryExecution().executedPlan()]
+    while open_nodes:
+        node = open_nodes.pop()
+        name = node.getClass().getSimpleName()
+        if name == "ReusedExchangeExec":
+            continue
+        if name == "ShuffleExchangeExec":
+            rows.append(node.metrics().apply("shuffleRecordsWritten").value())
+        inner = node.executedPlan() if name == "AdaptiveSparkPlanExec" else node.plan() if name.endswith("QueryStageExec") else None
+        children = node.children()
+        open_nodes += [inner] if inner is not None else [children.apply(i) for i in range(children.size())]
+    return rows

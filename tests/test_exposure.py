@@ -7,10 +7,13 @@ from pyspark.sql import functions as F
 
 from adcredit import jobs
 from adcredit.plans import exposure
+from adcredit.plans.job import landed_quarantine
 from adcredit.plans.propensity import pair_features
 from adcredit.sources.feed import EVENTS_FEED, parse_feed_lines
 from adcredit.sources.landed import read_landed_lines
 
+from helpers import shuffled_rows
+
 TYPES = {"c": "click", "v": "visit", "p": "purchase", "i": "impression", "s": "signup"}
 
 
@@ -124,8 +127,20 @@ def test_reports_are_written_both_or_not_at_all(spark, sf001, tmp_path):
     assert jobs.write_reports_parquet(spark, sf001, str(tmp_path), "overwrite").count() > 0
 
 
-def test_unnumbered_files_are_read_without_a_shuffle(spark, tmp_path):
-    (tmp_path / "one.csv").write_text("a\nb\nc\n")
-    lines = read_landed_lines(spark, str(tmp_path), "events", numbered=False)
-    assert "Exchange" not in lines._jdf.queryExecution().executedPlan().toString()
-    assert [r["line"] for r in lines.collect()] == ["a", "b", "c"]
+def test_lines_of_one_large_file_are_numbered_across_its_splits(spark, tmp_path):
+    rows = [f"{i},e{i},1,u,click" for i in range(20_000)]
+    bad = {0: "no event", 7_777: "oops", 7_778: "1;2", 19_999: "x"}  # made-up corrupt lines
+    (tmp_path / "one.csv").write_text("\n".join(bad.get(i, row) for i, row in enumerate(rows)))
+    (tmp_path / "two.csv").write_text("\nalso bad\n")
+    size = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "20000")
+    try:
+        lines = read_landed_lines(spark, str(tmp_path), "events")
+        assert lines.select("file_name", "line_id.split").distinct().count() > 20
+        rejected = landed_quarantine(lines, "events")
+        found = sorted((r["file_name"][-7:], r["line_no"]) for r in rejected.collect())
+        assert found == [*(("one.csv", i + 1) for i in bad), ("two.csv", 2)]
+        # Sums of splits and rejected lines are all that is shuffled.
+        assert sum(shuffled_rows(rejected)) < 200
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", size)

@@ -12,7 +12,7 @@ from adcredit.operators.dedup import deduplicate_events, kept_event_seconds
 from adcredit.plans.reports import attribution_reports
 from adcredit.sources.tables import read_ad_events, read_ad_impressions
 
-from helpers import EVENTS_SCHEMA
+from helpers import EVENTS_SCHEMA, shuffled_rows
 from test_random_model import model_dedup
 
 FORBIDDEN = ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "CartesianProduct", "BroadcastNestedLoopJoin")
@@ -22,23 +22,6 @@ def _plan(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
-def _shuffled_rows(df) -> list[int]:
-    """Runs ``df`` and returns how many rows each of its shuffles wrote, reused ones once."""
-    df.collect()
-    rows, open_nodes = [], [df._jdf.queryExecution().executedPlan()]
-    while open_nodes:
-        node = open_nodes.pop()
-        name = node.getClass().getSimpleName()
-        if name == "ReusedExchangeExec":
-            continue
-        if name == "ShuffleExchangeExec":
-            rows.append(node.metrics().apply("shuffleRecordsWritten").value())
-        inner = node.executedPlan() if name == "AdaptiveSparkPlanExec" else node.plan() if name.endswith("QueryStageExec") else None
-        children = node.children()
-        open_nodes += [inner] if inner is not None else [children.apply(i) for i in range(children.size())]
-    return rows
-
-
 def test_report_plan_stays_in_the_jvm(spark, sf001):
     plan = _plan(attribution_reports(read_ad_events(spark, sf001), read_ad_impressions(spark, sf001)))
     assert not [n for n in FORBIDDEN if n in plan]
@@ -46,7 +29,7 @@ def test_report_plan_stays_in_the_jvm(spark, sf001):
 
 def test_reports_shuffle_each_input_row_twice_at_most(spark, sf01):
     events, impressions = read_ad_events(spark, sf01), read_ad_impressions(spark, sf01)
-    shuffled = _shuffled_rows(attribution_reports(events, impressions))
+    shuffled = shuffled_rows(attribution_reports(events, impressions))
     # By second and by pair; what is left after that are the long bursts and a few report rows.
     assert 0 < sum(shuffled) < 2.2 * (events.count() + impressions.count())
 
