@@ -49,6 +49,9 @@ MARKED = _names(
 )
 #: An article element is only dropped if it is a reader's comment.
 REPLIES = _names(r"comments?|respond|reply|replies")
+#: Elements that hold text and no menu. They end a dropped element that the page never closes.
+TEXT = frozenset("p h1 h2 h3 h4 h5 h6 article section blockquote".split())
+UNREAD = re.compile(rf"<({'|'.join(sorted(RAW))})\b.*?</\1\s*>|<[^>]*>|\s+", re.DOTALL | re.IGNORECASE)
 #: Elements whose lines belong together.
 CONTAINERS = frozenset("body main article section div td blockquote".split())
 WINDOW = 3
@@ -63,16 +66,32 @@ class Line(NamedTuple):
     element: int = 0
 
 
+def _end_of(page: str, at: int, tag: str) -> int | None:
+    """Where the element ``tag`` that was opened before ``at`` is closed; null if never."""
+    depth = 1
+    for found in re.compile(rf"<(/?){tag}\b", re.IGNORECASE).finditer(page, at):
+        depth += -1 if found[1] else 1
+        if not depth:
+            return found.start()
+    return None
+
+
+def _holds_most(page: str, at: int, end: int | None) -> bool:
+    """Whether most of the page's text lies between two places."""
+    return 2 * len(UNREAD.sub("", page[at:end])) > len(UNREAD.sub("", page))
+
+
 def blocks(page: str) -> list[Line]:
     """The page's lines in order. A dropped container and the border of an article or main element leave WINDOW empty ones.
 
     A container that is dropped for its name ends where the page's first article
-    element starts in it, unless it holds comments.
+    element starts in it, unless it holds comments. A form is only dropped if most
+    of the page's text lies outside.
     """
     lines: list[Line] = []
     text: list[str] = []
     opened: list[tuple[str, int]] = []
-    dropped, depth, inside, element, wrapper = "", 0, 0, 0, False
+    dropped, depth, inside, element, wrapper, unclosed = "", 0, 0, 0, False, False
 
     def end_line() -> None:
         if text:
@@ -94,7 +113,7 @@ def blocks(page: str) -> list[Line]:
         names = " ".join(a or b or c for a, b, c in NAMES.findall(found[3])) if found[3] and not closing else ""
         if dropped:
             article = tag == "article" and wrapper and not element and not REPLIES.search(names)
-            if (tag in ("main", "body") or article) and not closing:
+            if (tag in ("main", "body") or article or unclosed and tag in TEXT) and not closing:
                 dropped = ""
             else:
                 if tag == dropped:
@@ -107,10 +126,12 @@ def blocks(page: str) -> list[Line]:
         if not closing and tag not in VOID and tag not in ("html", "body", "main"):
             unwanted = REPLIES if tag == "article" else MARKED
             if tag in DROPPED and not (tag == "header" and inside) or names and unwanted.search(names):
-                end_line()
-                lines.extend([Line("")] * WINDOW)
-                dropped, depth, wrapper = tag, 1, tag not in DROPPED and not REPLIES.search(names)
-                continue
+                end = _end_of(page, at, tag)
+                if tag != "form" or not _holds_most(page, at, end):
+                    end_line()
+                    lines.extend([Line("")] * WINDOW)
+                    dropped, depth, wrapper, unclosed = tag, 1, tag not in DROPPED and not REPLIES.search(names), end is None
+                    continue
         if tag not in INLINE:
             end_line()
         if tag in CONTAINERS and not closing:
@@ -172,6 +193,7 @@ def extract_text(pages: DataFrame) -> DataFrame:
     """page_id, url, text and n_chars (code points) of every row of ``pages`` (page_id, url, html).
 
     Null and empty pages, and pages without an article, have an empty text.
+    Repeated rows have one result each.
     """
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -51,6 +51,10 @@ NOTICES = (
 )
 
 
+#: Names too short for an edit: another letter makes another word, as in "bad license".
+NAMES = frozenset("gnu mit bsd cc".split())
+
+
 @dataclass(frozen=True)
 class Match:
     """A notice found in a text: its first word, its words, and the edits between them and the phrase."""
@@ -111,7 +115,8 @@ class Scanner:
         for start, n in rough:
             notice, room = self.notices[n], self.notices[n].edits
             low, high = max(0, start - room - 1), start + len(notice.phrase) + room + 1
-            if found := self.patterns[n].search(line, low, high):
+            names = NAMES.intersection(notice.phrase.split())
+            if (found := self.patterns[n].search(line, low, high)) and names.issubset(found[0].split()):
                 edited.add((found.start(), found.end(), sum(found.fuzzy_counts), n))
         for span in sorted(edited, key=lambda s: (s[2], s)):
             label = self.notices[span[3]].label
@@ -134,7 +139,8 @@ def scan_licenses(documents: DataFrame, notices: tuple[Notice, ...] = NOTICES) -
 
     A notice has its label, first word (from 0), matched text, edits, score
     (the share of the phrase that is unchanged) and whether it is an exact place
-    of a base phrase. Null and empty texts have no words and no notices.
+    of a base phrase. Null and empty texts have no words and no notices. Repeated rows
+    have one result each.
     """
     scanner = Scanner(notices)
 

@@ -9,7 +9,7 @@ import pyarrow as pa
 from texts import words
 from pyspark.sql import functions as F
 
-from adcredit.llm import html_text, language, licenses, quality, urls
+from adcredit.llm import html_text, language, licenses, quality, queries, urls
 
 
 def test_measures_match_a_plain_count():
@@ -92,6 +92,20 @@ def test_exact_places_match_brute_force():
         assert sorted(m.first_word for m in found if m.notice.base and not m.edits) == places
 
 
+def test_license_names_are_not_guessed(spark, tmp_path):
+    texts = ["a bad license", "bit license, kit license or it license", "Apache licence", "The BSD licence and the MIT License", None, "gnu general public license " * 2]
+    spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    found = [tuple(r)[1:7] for r in queries.license_notices(spark, str(tmp_path)).orderBy("doc_id").collect()]
+    assert found == [
+        (3, 0, None, None, "", ""),
+        (7, 0, None, None, "", ""),
+        (2, 0, None, None, "", "apache"),
+        (7, 1, 5, 5, "mit", "bsd,mit"),
+        (0, 0, None, None, "", ""),
+        (8, 2, 0, 4, "gpl", "gpl"),
+    ]
+
+
 def test_license_scan_of_odd_and_empty_tables(odd_documents, no_documents):
     assert licenses.scan_licenses(odd_documents).count() == odd_documents.count()
     assert licenses.scan_licenses(no_documents).count() == 0
@@ -181,6 +195,22 @@ def test_html_wrappers_of_the_article_are_kept():
     assert html_text.main_text(f"<body><div class='widget'><article>{story}</article></div><div id='site-footer'>Us</div></body>") == "One Two"
 
 
+def test_html_form_around_the_whole_page_is_kept():
+    story = f"<h1>Head</h1><p>{words(40, 1)}</p><p>{words(30, 2)}</p>"
+    expected = f"Head {words(40, 1)} {words(30, 2)}"
+    inner = "<form><label>Search the site</label><input></form>"
+    for body in (story, f"<article>{story}</article>", f"<div id='content'>{story}</div>"):
+        page = f"<body><form id='aspnetForm'><input type='hidden' value='{'x' * 5000}'><nav><a>Home</a></nav>{body}<footer>Us</footer></form></body>"
+        assert html_text.main_text(page) == expected
+        assert html_text.main_text(f"<body>{inner}{body}</body>") == expected
+
+
+def test_html_unclosed_menu_ends_where_text_starts():
+    story = f"<h1>Head</h1><p>{words(40, 1)}</p>"
+    for menu in ("nav", "header", "div class='menu'"):
+        assert html_text.main_text(f"<body><{menu}><ul><li><a>Home</a><li><a>News</a></ul>{story}</body>") == f"Head {words(40, 1)}"
+
+
 def test_html_of_odd_tables(spark):
     rows = [(1, None, None), (2, "u", ""), (2, "u", ""), (None, "u", "<p>" + "long text " * 50_000), (3, None, "<" * 2000 + "<p a='")]
     pages = spark.createDataFrame(rows, "page_id long, url string, html string").withColumn("text", F.lit("own"))
