@@ -30,9 +30,11 @@ from adcredit.operators.reports import (
 from adcredit.plans import analytics as A
 from adcredit.plans import campaigns as CAMP
 from adcredit.plans import credit_models as CREDIT
+from adcredit.plans import erasure as ERASE
 from adcredit.plans import exposure as EXP
 from adcredit.plans import propensity as PROP
 from adcredit.plans import published as PUB
+from adcredit.plans import report_history as HISTORY
 from adcredit.plans.ingest import ingest_feed_lines
 from adcredit.plans.reports import attributed_seconds, report_cells, restrict_to_advertiser
 from adcredit.plans.reports import attribution_reports as _attribution_reports
@@ -44,12 +46,14 @@ from adcredit.sources.tables import (
     read_campaign_bookings,
     read_feed_lines,
     read_published_daily_counts,
+    read_table,
 )
 
 LOG = logging.getLogger(__name__)
 
 DEFAULT_ADVERTISER = 17
 DEFAULT_PERIOD = (1772928000, 1773532800)
+CRAWLER = "0b5e7a11-c0de-4bad-9f00-00000000feed"
 DEFAULT_RUN_AT = _dt.datetime(2026, 3, 29, 0, 0, 0)
 
 
@@ -167,13 +171,13 @@ def approx_advertiser_reach(spark: SparkSession, base_dir: str) -> DataFrame:
     return A.approx_advertiser_reach(read_ad_impressions(spark, base_dir))
 
 
-def approx_count_of_users(spark: SparkSession, base_dir: str, rsd: float = 0.01) -> DataFrame:
-    """count_of_users with an HLL++ estimate over the users of each non-empty cell."""
+def approx_count_of_users(spark: SparkSession, base_dir: str) -> DataFrame:
+    """count_of_users with a sketch's estimate of the users of each non-empty cell."""
     uc = _user_attribution_counts(pair_counts(attributed_seconds(*_inputs(spark, base_dir))))
     return (
         uc.where(F.col("count") > 0)
         .groupBy("advertiser_id", "event_type")
-        .agg(F.approx_count_distinct("user_id", rsd).cast("double").alias("users_estimate"))
+        .agg(A.distinct_users().alias("users_estimate"))
     )
 
 
@@ -285,6 +289,21 @@ def attribution_model_comparison(spark: SparkSession, base_dir: str) -> DataFram
     return CREDIT.attribution_model_comparison(*_inputs(spark, base_dir))
 
 
+# ------------------------------------------------------------------ history and erasure
+
+
+def report_history_by_landing_date(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Stores the reports of every landing date of feed_lines in a fresh folder and returns them all."""
+    return HISTORY.add_landing_dates(spark, read_feed_lines(spark, base_dir), storage.scratch_dir(spark, "report-history"))
+
+
+def erase_users_and_restate_reports(spark: SparkSession, base_dir: str, user_ids: tuple[str, ...] = (CRAWLER,)) -> DataFrame:
+    """Stores both tables in a fresh folder, erases the users there, and compares the reports; the tables of ``base_dir`` stay as they are."""
+    tables = ERASE.UserTables(spark, storage.scratch_dir(spark, "user-tables"))
+    tables.replace(*(read_table(spark, base_dir, name) for name in ERASE.TABLES))
+    return ERASE.erase_and_restate(tables, list(user_ids))
+
+
 # ------------------------------------------------------------------ data quality
 
 

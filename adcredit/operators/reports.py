@@ -63,8 +63,8 @@ def count_of_users_with_zeros(cells: DataFrame) -> DataFrame:
     return cells.select("advertiser_id", "event_type", F.col("users").cast("int").alias("count"))
 
 
-def stacked_reports(cells: DataFrame) -> DataFrame:
-    """Both reports in one frame: report, advertiser_id, event_type, count.
+def stacked_reports(cells: DataFrame, *first: str) -> DataFrame:
+    """Both reports in one frame: report, advertiser_id, event_type, count, behind the columns ``first`` of the cells.
 
     Built from one pass over the cells: each cell yields its count_of_events row
     and, when it has users, its count_of_users row.
@@ -74,7 +74,7 @@ def stacked_reports(cells: DataFrame) -> DataFrame:
         F.struct(F.lit(COUNT_OF_USERS).alias("report"), F.col("users").alias("count")),
     )
     return (
-        cells.select("advertiser_id", "event_type", F.inline(rows))
+        cells.select(*first, "advertiser_id", "event_type", F.inline(rows))
         .where((F.col("report") == F.lit(COUNT_OF_EVENTS)) | (F.col("count") > 0))
-        .select("report", "advertiser_id", "event_type", F.col("count").cast("int").alias("count"))
+        .select(*first, "report", "advertiser_id", "event_type", F.col("count").cast("int").alias("count"))
     )

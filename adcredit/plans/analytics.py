@@ -184,11 +184,16 @@ def advertiser_reach(events: DataFrame, impressions: DataFrame) -> DataFrame:
     )
 
 
-def approx_advertiser_reach(impressions: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Clean impressions and an HLL++ estimate of distinct users per advertiser."""
+def distinct_users(lg_k: int = 14) -> Column:
+    """Estimate of distinct user ids by a HyperLogLog sketch of 2^lg_k cells: within 1% or so, and exact but for rare accidents in small groups."""
+    return F.hll_sketch_estimate(F.hll_sketch_agg("user_id", lg_k)).cast("double")
+
+
+def approx_advertiser_reach(impressions: DataFrame) -> DataFrame:
+    """Clean impressions and an estimate of distinct users per advertiser."""
     return clean_impressions(impressions).groupBy("advertiser_id").agg(
         F.count(F.lit(1)).alias("impressions"),
-        F.approx_count_distinct("user_id", rsd).cast("double").alias("users_estimate"),
+        distinct_users().alias("users_estimate"),
     )
 
 

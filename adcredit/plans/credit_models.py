@@ -81,7 +81,7 @@ def removal_effects(steps: pd.DataFrame) -> pd.DataFrame:
     counts = steps.pivot_table(index="state", columns="following", values="n", aggfunc="sum", fill_value=0)
     states = [state for state in counts.index if state != START]
     if CONVERSION not in counts:
-        return pd.DataFrame({"advertiser_id": [], "state": [], "removal_effect": [], "credit": []})
+        return pd.DataFrame({"advertiser_id": [], "state": [], "removal_effect": [], "credit": []}).astype({"state": object})
     chances = counts.div(counts.sum(axis=1), axis=0).reindex(columns=[*states, CONVERSION], fill_value=0)
     visits = np.linalg.inv(np.eye(len(states)) - chances.loc[states, states].to_numpy())
     converts = visits @ chances.loc[states, CONVERSION].to_numpy()

@@ -31,6 +31,13 @@ def test_approx_reach_within_five_percent(spark, sf01):
         assert abs(r.users_estimate - u) <= 0.05 * u
 
 
+def test_small_groups_are_estimated_within_five_percent(spark):
+    users = spark.range(2_500).selectExpr("cast(id as int) advertiser_id", "explode(sequence(1, 10 + id % 10)) n")
+    served = users.selectExpr("1 ts", "advertiser_id", "1 creative_id", "concat(advertiser_id, '-', n) user_id")
+    found = A.approx_advertiser_reach(served).collect()
+    assert len(found) == 2_500 and all(abs(r.users_estimate - r.impressions) <= 0.05 * r.impressions for r in found)
+
+
 def test_approx_quantiles_land_near_their_ranks(spark, sf01):
     delays = {}
     for r in jobs.attributed_event_details(spark, sf01).collect():

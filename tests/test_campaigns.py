@@ -155,6 +155,13 @@ def test_removal_effects_match_following_the_chain(history):
         assert sum(r["credit"] for r in rows.values()) == pytest.approx(sum(n for _, following, n in steps if following == "conversion"))
 
 
+def test_advertisers_without_a_purchase_share_out_nothing(spark):
+    events, impressions = frames(spark, [(5, "e", 1, "u", "purchase")], [(1, 1, 1, "u"), (1, 2, 1, "u")])
+    bookings = spark.createDataFrame([(7, 1, 0, None)], BOOKINGS)
+    assert [tuple(r) for r in credit_models.campaign_removal_effects(events, impressions, bookings).collect()] == [(1, 7, 1.0, 1.0)]
+    assert credit_models.campaign_removal_effects(events, impressions.where("advertiser_id = 2"), bookings).count() == 0
+
+
 def test_laws_on_stored_tables(spark, sf001):
     attributed = {r["advertiser_id"]: r["n"] for r in jobs.count_of_events(spark, sf001).groupBy("advertiser_id").agg(F.sum("count").alias("n")).collect()}
     by_campaign = jobs.attribution_by_campaign(spark, sf001).groupBy("advertiser_id").agg(F.sum(F.expr("clicks + visits + purchases")).alias("n"))
