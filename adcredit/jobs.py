@@ -28,6 +28,7 @@ from adcredit.operators.reports import (
     user_attribution_counts as _user_attribution_counts,
 )
 from adcredit.plans import analytics as A
+from adcredit.plans import audiences as AUDIENCE
 from adcredit.plans import campaigns as CAMP
 from adcredit.plans import credit_models as CREDIT
 from adcredit.plans import erasure as ERASE
@@ -35,6 +36,8 @@ from adcredit.plans import exposure as EXP
 from adcredit.plans import propensity as PROP
 from adcredit.plans import published as PUB
 from adcredit.plans import report_history as HISTORY
+from adcredit.plans import summaries as SUMMARY
+from adcredit.plans import traffic as TRAFFIC
 from adcredit.plans.ingest import ingest_feed_lines
 from adcredit.plans.reports import attributed_seconds, report_cells, restrict_to_advertiser
 from adcredit.plans.reports import attribution_reports as _attribution_reports
@@ -54,6 +57,8 @@ LOG = logging.getLogger(__name__)
 DEFAULT_ADVERTISER = 17
 DEFAULT_PERIOD = (1772928000, 1773532800)
 CRAWLER = "0b5e7a11-c0de-4bad-9f00-00000000feed"
+DEFAULT_CUTOFF = 1773532800
+WEEK_SECONDS = 604_800
 DEFAULT_RUN_AT = _dt.datetime(2026, 3, 29, 0, 0, 0)
 
 
@@ -270,6 +275,29 @@ def late_event_impact(spark: SparkSession, base_dir: str) -> DataFrame:
     return EXP.late_event_impact(read_feed_lines(spark, base_dir))
 
 
+def advertiser_audience_overlap(spark: SparkSession, base_dir: str) -> DataFrame:
+    return AUDIENCE.advertiser_audience_overlap(read_ad_impressions(spark, base_dir))
+
+
+def time_to_conversion_survival(spark: SparkSession, base_dir: str) -> DataFrame:
+    return AUDIENCE.time_to_conversion_survival(*_inputs(spark, base_dir))
+
+
+def frequency_cap_simulation(spark: SparkSession, base_dir: str) -> DataFrame:
+    return TRAFFIC.frequency_cap_simulation(*_inputs(spark, base_dir))
+
+
+def automated_traffic_report(
+    spark: SparkSession, base_dir: str, span_seconds: int = TRAFFIC.DAY_SECONDS, max_impressions: int = 100, output_dir: str | None = None
+) -> DataFrame:
+    """Lists automated users, and writes both reports without them under ``output_dir`` (default: a fresh folder)."""
+    events, impressions = _inputs(spark, base_dir)
+    automated = storage.materialize(TRAFFIC.automated_users(impressions, span_seconds, max_impressions))
+    restated = storage.materialize(TRAFFIC.reports_without(events, impressions, automated))
+    sinks.write_reports_parquet(restated, output_dir or storage.scratch_dir(spark, "reports_without_automated"), "errorifexists")
+    return TRAFFIC.automated_traffic_report(events, impressions, automated)
+
+
 # ------------------------------------------------------------------ campaigns and credit models
 
 
@@ -304,6 +332,22 @@ def erase_users_and_restate_reports(spark: SparkSession, base_dir: str, user_ids
     return ERASE.erase_and_restate(tables, list(user_ids))
 
 
+def summarize_history_before_cutoff(spark: SparkSession, base_dir: str, cutoff_ts: int = DEFAULT_CUTOFF, output_dir: str | None = None) -> DataFrame:
+    """Summarizes all rows before the cut-off under ``output_dir`` (default: a fresh folder) and returns the stored summary.
+
+    The summary is stored as of a week earlier first and then moved on, as a
+    weekly job would. Both reports are written beside it, from the summary and newer rows alone.
+    """
+    events, impressions = _inputs(spark, base_dir)
+    out, week_before = output_dir or storage.scratch_dir(spark, "history-summary"), cutoff_ts - WEEK_SECONDS
+    first, final = (f"{out}/before_{ts}" for ts in (week_before, cutoff_ts))
+    SUMMARY.summarize_history(events, impressions, week_before).write.parquet(first)
+    SUMMARY.move_summary(spark.read.parquet(first), events, impressions, week_before, cutoff_ts).write.parquet(final)
+    summary = spark.read.parquet(final)
+    sinks.write_reports_parquet(storage.materialize(SUMMARY.reports_from_summary(summary, events, impressions, cutoff_ts)), f"{out}/reports", "errorifexists")
+    return summary
+
+
 # ------------------------------------------------------------------ data quality
 
 

@@ -71,7 +71,7 @@ def attribution_by_exposure_number(events: DataFrame, impressions: DataFrame) ->
     marked = seconds.select("advertiser_id", F.inline(marks)).where("k > 0 and events + ends > 0")
     counts = marked.groupBy("advertiser_id", "k").agg(F.sum("events").alias("events"), F.sum("ends").alias("ends"))
     by_k = Window.partitionBy("advertiser_id").orderBy("k")
-    at_least = F.sum("ends").over(by_k.rowsBetween(Window.currentRow, Window.unboundedFollowing))
+    at_least = F.sum("ends").over(Window.partitionBy("advertiser_id").orderBy(F.desc("k")))
     before = F.coalesce(F.lag("k").over(by_k), F.lit(0))
     steps = counts.withColumns({"users": at_least, "before": before})
     rows = steps.select("advertiser_id", "k", "events", "users", F.explode(F.sequence(F.col("before") + 1, F.col("k"))).alias("exposure_number"))

@@ -510,3 +510,85 @@ UNION ALL
 SELECT 'report_total_mismatch',
   CAST(CASE WHEN (SELECT coalesce(sum(count), 0) FROM count_of_events) <> (SELECT count(*) FROM attributed)
        THEN 1 ELSE 0 END AS BIGINT)"""
+
+# ---------------------------------------------------------------- audiences and traffic
+
+ADVERTISER_AUDIENCE_OVERLAP_SQL = with_ctes(CLEAN_CTES) + """
+, seen AS (SELECT DISTINCT advertiser_id, user_id FROM clean_impressions),
+sizes AS (SELECT advertiser_id, count(*) AS users FROM seen GROUP BY advertiser_id),
+shared AS (
+  SELECT a.advertiser_id AS advertiser_a, b.advertiser_id AS advertiser_b, count(*) AS shared_users
+  FROM seen a JOIN seen b ON a.user_id = b.user_id AND a.advertiser_id < b.advertiser_id
+  GROUP BY a.advertiser_id, b.advertiser_id
+)
+SELECT advertiser_a, advertiser_b, a.users AS users_a, b.users AS users_b, shared_users,
+       shared_users / (a.users + b.users - shared_users) AS overlap
+FROM shared JOIN sizes a ON a.advertiser_id = advertiser_a JOIN sizes b ON b.advertiser_id = advertiser_b"""
+
+TIME_TO_CONVERSION_SURVIVAL_SQL = BASE + """
+, starts AS (
+  SELECT advertiser_id, user_id, min(ts) AS first_ad FROM timeline WHERE event_type = 'impression' GROUP BY ALL
+), followed AS (
+  SELECT s.advertiser_id, s.user_id, first_ad, min(t.ts) AS bought
+  FROM starts s LEFT JOIN timeline t
+    ON t.advertiser_id = s.advertiser_id AND t.user_id = s.user_id AND t.event_type = 'purchase' AND t.ts > first_ad
+  GROUP BY ALL
+), durations AS (
+  SELECT advertiser_id, bought, CAST(coalesce(bought, (SELECT max(ts) FROM timeline)) - first_ad AS BIGINT) AS seconds
+  FROM followed
+), steps AS (
+  SELECT advertiser_id, seconds, count(*) AS conversions FROM durations WHERE bought IS NOT NULL GROUP BY ALL
+), risks AS (
+  SELECT s.advertiser_id, s.seconds, s.conversions, count(*) AS at_risk
+  FROM steps s JOIN durations d ON d.advertiser_id = s.advertiser_id AND d.seconds >= s.seconds GROUP BY ALL
+)
+SELECT advertiser_id, seconds, at_risk, conversions,
+       product(1 - conversions / at_risk) OVER (PARTITION BY advertiser_id ORDER BY seconds) AS unconverted_share
+FROM risks"""
+
+FREQUENCY_CAP_SIMULATION_SQL = BASE + """
+, caps AS (SELECT unnest([1, 2, 3, 5, 10]) AS daily_cap),
+numbered_ads AS (
+  SELECT *, row_number() OVER (PARTITION BY advertiser_id, user_id, floor(ts / 86400) ORDER BY ts) AS nth
+  FROM clean_impressions
+), capped AS (
+  SELECT daily_cap, ts, advertiser_id, user_id, event_type FROM kept, caps
+  UNION ALL
+  SELECT daily_cap, ts, advertiser_id, user_id, 'impression' FROM numbered_ads, caps WHERE nth <= daily_cap
+), decided AS (
+  SELECT daily_cap, advertiser_id, event_type, lag(event_type) OVER (
+    PARTITION BY daily_cap, advertiser_id, user_id
+    ORDER BY ts, CASE WHEN event_type = 'impression' THEN 1 ELSE 0 END, event_type) AS before
+  FROM capped
+), under_cap AS (
+  SELECT daily_cap, advertiser_id, count(*) FILTER (event_type = 'impression') AS shown,
+         count(*) FILTER (event_type <> 'impression' AND before = 'impression') AS attributed
+  FROM decided GROUP BY ALL
+), without_cap AS (
+  SELECT advertiser_id, count(*) FILTER (event_type = 'impression') AS impressions, count(*) FILTER (attributed) AS attributed
+  FROM flagged GROUP BY advertiser_id
+)
+SELECT w.advertiser_id, daily_cap, impressions, impressions - shown AS impressions_saved,
+       w.attributed AS attributed_events, w.attributed - u.attributed AS events_lost
+FROM without_cap w JOIN under_cap u ON u.advertiser_id = w.advertiser_id WHERE impressions > 0"""
+
+AUTOMATED_TRAFFIC_REPORT_SQL = BASE + """
+, spans AS (
+  SELECT user_id, advertiser_id, count(*) OVER (
+    PARTITION BY user_id ORDER BY ts RANGE BETWEEN CURRENT ROW AND 86399 FOLLOWING) AS in_span
+  FROM clean_impressions
+)
+SELECT user_id, max(in_span) AS peak_impressions, count(*) AS impressions, count(DISTINCT advertiser_id) AS advertisers,
+       (SELECT count(*) FROM flagged f WHERE f.user_id = s.user_id AND f.attributed) AS attributed_events
+FROM spans s GROUP BY user_id HAVING max(in_span) > 100"""
+
+SUMMARIZE_HISTORY_BEFORE_CUTOFF_SQL = BASE + """
+SELECT advertiser_id, user_id,
+  CASE WHEN max(ts) FILTER (event_type = 'impression') = max(ts) THEN max(ts) END AS open_impression_ts,
+  max(ts) FILTER (event_type = 'click') AS last_click_ts,
+  max(ts) FILTER (event_type = 'visit') AS last_visit_ts,
+  max(ts) FILTER (event_type = 'purchase') AS last_purchase_ts,
+  count(*) FILTER (event_type = 'click' AND attributed) AS clicks,
+  count(*) FILTER (event_type = 'visit' AND attributed) AS visits,
+  count(*) FILTER (event_type = 'purchase' AND attributed) AS purchases
+FROM flagged WHERE ts < 1773532800 GROUP BY advertiser_id, user_id"""

@@ -64,6 +64,11 @@ CASES = {
     "late_landing_report": FS.LATE_LANDING_REPORT_SQL,
     "user_timelines": S.USER_TIMELINES_SQL,
     "report_invariant_checks": S.REPORT_INVARIANT_CHECKS_SQL,
+    "advertiser_audience_overlap": S.ADVERTISER_AUDIENCE_OVERLAP_SQL,
+    "time_to_conversion_survival": S.TIME_TO_CONVERSION_SURVIVAL_SQL,
+    "frequency_cap_simulation": S.FREQUENCY_CAP_SIMULATION_SQL,
+    "automated_traffic_report": S.AUTOMATED_TRAFFIC_REPORT_SQL,
+    "summarize_history_before_cutoff": S.SUMMARIZE_HISTORY_BEFORE_CUTOFF_SQL,
 }
 
 
