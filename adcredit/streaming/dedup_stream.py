@@ -2,14 +2,15 @@
 
 A late row can change which later rows of its group are kept (the anchor
 moves only on kept rows), so kept rows cannot be emitted once and forgotten.
-The stream therefore keeps, per (advertiser_id, user_id, event_type), the
-group's distinct seconds with their smallest event id in
-``applyInPandasWithState`` state (one entry per second: bounded by the time
-span, not by how many repeats arrive). When a batch touches a group, the
-group's kept list is recomputed from that state and emitted whole; the
-exactly-once sink appends it tagged with the batch id and readers take, per
-group, the rows of the latest batch that wrote it. Untouched groups cost
-nothing, in the state or in the sink. No watermark: nothing is dropped for lateness.
+The stream therefore keeps, per (advertiser_id, user_id, event_type) and hour,
+the distinct seconds with their smallest event id, and the last second kept by
+the end of the hour. A batch reads and writes only the hours that its rows fall
+in, and those after them until that last kept second is the same as before.
+
+Each such hour's kept rows are emitted whole; the exactly-once sink appends
+them tagged with the batch id, and readers take, per group and hour, the rows of
+the latest batch that wrote it. So neither the state written nor the output of
+a batch grows with a group's history. No watermark: nothing is dropped for lateness.
 """
 
 from __future__ import annotations
@@ -20,7 +21,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+from pyspark.sql.streaming.stateful_processor import StatefulProcessor, StatefulProcessorHandle
 from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 
 from adcredit.functions.columns import DEDUP_KEY, DEDUP_WINDOW_SECONDS, EVENT_COLUMNS, is_clean_event
@@ -36,7 +37,12 @@ KEPT_SCHEMA = StructType(
         StructField("event_type", StringType()),
     ]
 )
-STATE_SCHEMA = "ts array<int>, ids array<string>"
+# An hour in which nothing is kept has one row without ts, which replaces what an earlier batch kept there.
+HOURLY_SCHEMA = StructType([*KEPT_SCHEMA.fields, StructField("hour", IntegerType())])
+STATE_SCHEMA = "ts array<int>, ids array<string>, last_kept int"
+HOUR_SECONDS = 3600
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 def kept_positions(ts: np.ndarray, window_seconds: int) -> list[int]:
@@ -49,55 +55,76 @@ def kept_positions(ts: np.ndarray, window_seconds: int) -> list[int]:
     return out
 
 
-def _dedup_group(window_seconds: int):
-    def fn(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        frames = [b[["ts", "event_id"]] for b in batches]
-        if state.exists:
-            old_ts, old_ids = state.get
-            frames.append(pd.DataFrame({"ts": list(old_ts), "event_id": list(old_ids)}))
-        rows = pd.concat(frames, ignore_index=True)
-        seconds = rows.groupby("ts", sort=True)["event_id"].min()
-        ts = seconds.index.to_numpy(dtype=np.int64)
-        ids = seconds.to_numpy()
-        state.update(([int(t) for t in ts], [str(i) for i in ids]))
-        keep = kept_positions(ts, window_seconds)
-        adv, user, etype = key
-        yield pd.DataFrame(
-            {
-                "ts": ts[keep].astype(np.int32),
-                "event_id": ids[keep],
-                "advertiser_id": np.full(len(keep), adv, dtype=np.int32),
-                "user_id": [user] * len(keep),
-                "event_type": [etype] * len(keep),
-            }
-        )
-
-    return fn
+class KeptEvents(StatefulProcessor):
+    """The kept rows of each hour that a batch may have changed, for one (advertiser, user, type) at a time."""
+
+    def __init__(self, window_seconds: int):
+        self.window_seconds = window_seconds
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.hours = handle.getMapState("hours", "hour int", STATE_SCHEMA)
+
+    def handleInputRows(self, key, rows: Iterator[pd.DataFrame], timerValues) -> Iterator[pd.DataFrame]:
+        arrived = pd.concat([batch[["ts", "event_id"]] for batch in rows], ignore_index=True)
+        arrived = {int(hour): part for hour, part in arrived.groupby(arrived["ts"] // HOUR_SECONDS)}
+        hours = sorted({int(hour) for (hour,) in self.hours.keys()} | set(arrived))
+        moved = False
+        for before, hour in zip([None, *hours], hours):
+            if moved or hour in arrived:
+                last_kept = None if before is None else self.hours.getValue((before,))[2]
+                kept, moved = self._update(hour, arrived.get(hour), last_kept)
+                advertiser, user, event_type = key
+                yield kept.assign(advertiser_id=np.int32(advertiser), user_id=user, event_type=event_type, hour=np.int32(hour))[HOURLY_SCHEMA.names]
+
+    def close(self) -> None:
+        pass
+
+    def _update(self, hour: int, arrived: pd.DataFrame | None, last_kept: int | None) -> tuple[pd.DataFrame, bool]:
+        """Stores the hour with the rows that arrived; returns its kept rows, and whether later hours may change."""
+        old = self.hours.getValue((hour,))
+        parts = [] if arrived is None else [arrived]
+        if old is not None:
+            parts.append(pd.DataFrame({"ts": list(old[0]), "event_id": list(old[1])}))
+        seconds = pd.concat(parts, ignore_index=True).groupby("ts", sort=True)["event_id"].min()
+        ts, ids = seconds.index.to_numpy(dtype=np.int64), seconds.to_numpy()
+        first = 0 if last_kept is None else int(np.searchsorted(ts, last_kept + self.window_seconds, side="right"))
+        keep = [first + i for i in kept_positions(ts[first:], self.window_seconds)]
+        last_kept = int(ts[keep[-1]]) if keep else int(last_kept)
+        self.hours.updateValue((hour,), ([int(t) for t in ts], [str(i) for i in ids], last_kept))
+        kept = pd.DataFrame({"ts": pd.array(ts[keep] if keep else [None], dtype="Int32"), "event_id": ids[keep] if keep else [None]})
+        return kept, old is None or old[2] != last_kept
 
 
 def kept_events_stream(events_stream: DataFrame, window_seconds: int = DEDUP_WINDOW_SECONDS) -> DataFrame:
-    """Per touched group, its full current kept list (update output mode)."""
+    """Per group and hour that a batch may have changed, all its kept rows (update output mode; needs the RocksDB state store)."""
     ship_python_by_value()
     clean = events_stream.where(is_clean_event()).select(*EVENT_COLUMNS)
-    return clean.groupBy(*DEDUP_KEY).applyInPandasWithState(
-        _dedup_group(window_seconds), KEPT_SCHEMA, STATE_SCHEMA, "update", GroupStateTimeout.NoTimeout
-    )
+    return clean.groupBy(*DEDUP_KEY).transformWithStateInPandas(KeptEvents(window_seconds), HOURLY_SCHEMA, "update", "none")
+
+
+def kept_events_sink(spark: SparkSession, sink_dir: str) -> LatestPerKeySink:
+    return LatestPerKeySink(spark, sink_dir, [*DEDUP_KEY, "hour"], HOURLY_SCHEMA)
 
 
 def start_deduplicate_events(
     spark: SparkSession, events_stream: DataFrame, sink_dir: str, checkpoint_dir: str, available_now: bool = True
 ) -> StreamingQuery:
-    sink = LatestPerKeySink(spark, sink_dir, list(DEDUP_KEY), KEPT_SCHEMA)
     writer = (
         kept_events_stream(events_stream)
         .writeStream.outputMode("update")
         .option("checkpointLocation", checkpoint_dir)
-        .foreachBatch(sink)
+        .foreachBatch(kept_events_sink(spark, sink_dir))
     )
     if available_now:
         writer = writer.trigger(availableNow=True)
-    return writer.start()
+    # A query copies the session's settings when it starts, so other queries keep their own state store.
+    store = spark.conf.get(STATE_STORE)
+    spark.conf.set(STATE_STORE, ROCKSDB)
+    try:
+        return writer.start()
+    finally:
+        spark.conf.set(STATE_STORE, store)
 
 
 def read_kept_events(spark: SparkSession, sink_dir: str) -> DataFrame:
-    return LatestPerKeySink(spark, sink_dir, list(DEDUP_KEY), KEPT_SCHEMA).read()
+    return kept_events_sink(spark, sink_dir).read().where("ts is not null").select(*KEPT_SCHEMA.names)

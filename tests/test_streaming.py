@@ -61,11 +61,22 @@ def test_streaming_dedup_equals_batch_after_restart(spark, tmp_path):
     want = normalized(map(tuple, deduplicate_events(clean_events(spark.createDataFrame(rows, EVENTS_SCHEMA))).collect()))
     assert got == want
     # Compacting the sink changes nothing that readers see.
-    from adcredit.streaming.commit_log import LatestPerKeySink
+    assert dedup_stream.kept_events_sink(spark, str(tmp_path / "sink")).compact() is not None
+    assert normalized(map(tuple, dedup_stream.read_kept_events(spark, str(tmp_path / "sink")).collect())) == want
 
-    sink = LatestPerKeySink(spark, str(tmp_path / "sink"), ["advertiser_id", "user_id", "event_type"], EVENTS_SCHEMA)
-    assert sink.compact() is not None
-    assert normalized(map(tuple, sink.read().collect())) == want
+
+def test_a_batch_revises_only_the_hours_it_changes(spark, tmp_path):
+    # A click every hour; then one just before that of hour 5, which suppresses it, and one that repeats that of hour 8.
+    rows = [(3600 * hour, f"e{hour}", 1, "u", "click") for hour in range(10)]
+    rows += [(3600 * 5 - 30, "late", 1, "u", "click"), (3600 * 8 + 1, "repeat", 1, "u", "click")]
+    _run_in_two_halves(
+        spark, rows, EVENTS_SCHEMA, tmp_path,
+        lambda s: dedup_stream.start_deduplicate_events(spark, s, str(tmp_path / "sink"), str(tmp_path / "ckpt")),
+    )
+    kept = dedup_stream.read_kept_events(spark, str(tmp_path / "sink"))
+    assert sorted(r["event_id"] for r in kept.collect()) == ["e0", "e1", "e2", "e3", "e4", "e6", "e7", "e8", "e9", "late"]
+    last = spark.read.parquet(*dedup_stream.kept_events_sink(spark, str(tmp_path / "sink"))._append.log.committed()[-1][1:])
+    assert {r["hour"] for r in last.collect()} == {4, 5, 6, 8}
 
 
 def test_streaming_hourly_counts_equal_batch_after_restart(spark, tmp_path):
