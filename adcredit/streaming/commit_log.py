@@ -138,7 +138,7 @@ class LatestPerKeySink:
         cols = [f.name for f in self.schema.fields]
         self._append(batch.select(*cols), batch_id)
 
-    def _tagged_rows(self) -> DataFrame | None:
+    def _tagged_rows(self, of: DataFrame | None = None) -> DataFrame | None:
         spark = self._append.log.spark
         snapshots = self._snapshots.committed()
         upto = snapshots[-1][0] if snapshots else -1
@@ -148,11 +148,14 @@ class LatestPerKeySink:
         if not folders:
             return None
         rows = spark.read.parquet(*folders)
+        if of is not None:
+            rows = rows.join(of, of.columns, "left_semi")
         latest = F.max("_batch").over(Window.partitionBy(*self.keys))
         return rows.withColumn("_latest", latest).where(F.col("_batch") == F.col("_latest")).drop("_latest")
 
-    def read(self) -> DataFrame:
-        rows = self._tagged_rows()
+    def read(self, of: DataFrame | None = None) -> DataFrame:
+        """The resolved table, or only its rows that match one of ``of``, which has some of the key columns."""
+        rows = self._tagged_rows(of)
         if rows is None:
             return self._append.log.spark.createDataFrame([], self.schema)
         return rows.select(*[f.name for f in self.schema.fields])

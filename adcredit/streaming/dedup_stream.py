@@ -2,30 +2,28 @@
 
 A late row can change which later rows of its group are kept (the anchor
 moves only on kept rows), so kept rows cannot be emitted once and forgotten.
-The stream therefore keeps, per (advertiser_id, user_id, event_type) and hour,
-the distinct seconds with their smallest event id, and the last second kept by
-the end of the hour. A batch reads and writes only the hours that its rows fall
-in, and those after them until that last kept second is the same as before.
-
-Each such hour's kept rows are emitted whole; the exactly-once sink appends
-them tagged with the batch id, and readers take, per group and hour, the rows of
-the latest batch that wrote it. So neither the state written nor the output of
-a batch grows with a group's history. No watermark: nothing is dropped for lateness.
+The table that the stream writes is therefore its state as well: per
+(advertiser_id, user_id, event_type) and hour, the distinct seconds with their
+smallest event id, and whether each is kept. A batch reads the groups that its
+rows belong to and applies the batch rule to them, all groups at once.
+
+It writes, whole, the hours that its rows fall in, and those that are entered
+with another last kept second than before. The exactly-once sink appends them
+tagged with the batch id, and readers take, per group and hour, the rows of the
+latest batch that wrote it. So what a batch writes does not grow with a group's
+history. No watermark: nothing is dropped for lateness.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.stateful_processor import StatefulProcessor, StatefulProcessorHandle
-from pyspark.sql.types import IntegerType, StringType, StructField, StructType
+from pyspark.sql.types import BooleanType, IntegerType, StringType, StructField, StructType
 
-from adcredit.functions.columns import DEDUP_KEY, DEDUP_WINDOW_SECONDS, EVENT_COLUMNS, is_clean_event
-from adcredit.streaming import ship_python_by_value
+from adcredit.functions.columns import DEDUP_KEY, DEDUP_WINDOW_SECONDS, EVENT_COLUMNS, PAIR_KEY, is_clean_event
+from adcredit.operators.dedup import by_pair, kept_event_seconds
 from adcredit.streaming.commit_log import LatestPerKeySink
 
 KEPT_SCHEMA = StructType(
@@ -37,12 +35,8 @@ KEPT_SCHEMA = StructType(
         StructField("event_type", StringType()),
     ]
 )
-# An hour in which nothing is kept has one row without ts, which replaces what an earlier batch kept there.
-HOURLY_SCHEMA = StructType([*KEPT_SCHEMA.fields, StructField("hour", IntegerType())])
-STATE_SCHEMA = "ts array<int>, ids array<string>, last_kept int"
+HOURLY_SCHEMA = StructType([*KEPT_SCHEMA.fields, StructField("hour", IntegerType()), StructField("kept", BooleanType())])
 HOUR_SECONDS = 3600
-STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
-ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 def kept_positions(ts: np.ndarray, window_seconds: int) -> list[int]:
@@ -55,51 +49,26 @@ def kept_positions(ts: np.ndarray, window_seconds: int) -> list[int]:
     return out
 
 
-class KeptEvents(StatefulProcessor):
-    """The kept rows of each hour that a batch may have changed, for one (advertiser, user, type) at a time."""
-
-    def __init__(self, window_seconds: int):
-        self.window_seconds = window_seconds
-
-    def init(self, handle: StatefulProcessorHandle) -> None:
-        self.hours = handle.getMapState("hours", "hour int", STATE_SCHEMA)
-
-    def handleInputRows(self, key, rows: Iterator[pd.DataFrame], timerValues) -> Iterator[pd.DataFrame]:
-        arrived = pd.concat([batch[["ts", "event_id"]] for batch in rows], ignore_index=True)
-        arrived = {int(hour): part for hour, part in arrived.groupby(arrived["ts"] // HOUR_SECONDS)}
-        hours = sorted({int(hour) for (hour,) in self.hours.keys()} | set(arrived))
-        moved = False
-        for before, hour in zip([None, *hours], hours):
-            if moved or hour in arrived:
-                last_kept = None if before is None else self.hours.getValue((before,))[2]
-                kept, moved = self._update(hour, arrived.get(hour), last_kept)
-                advertiser, user, event_type = key
-                yield kept.assign(advertiser_id=np.int32(advertiser), user_id=user, event_type=event_type, hour=np.int32(hour))[HOURLY_SCHEMA.names]
-
-    def close(self) -> None:
-        pass
-
-    def _update(self, hour: int, arrived: pd.DataFrame | None, last_kept: int | None) -> tuple[pd.DataFrame, bool]:
-        """Stores the hour with the rows that arrived; returns its kept rows, and whether later hours may change."""
-        old = self.hours.getValue((hour,))
-        parts = [] if arrived is None else [arrived]
-        if old is not None:
-            parts.append(pd.DataFrame({"ts": list(old[0]), "event_id": list(old[1])}))
-        seconds = pd.concat(parts, ignore_index=True).groupby("ts", sort=True)["event_id"].min()
-        ts, ids = seconds.index.to_numpy(dtype=np.int64), seconds.to_numpy()
-        first = 0 if last_kept is None else int(np.searchsorted(ts, last_kept + self.window_seconds, side="right"))
-        keep = [first + i for i in kept_positions(ts[first:], self.window_seconds)]
-        last_kept = int(ts[keep[-1]]) if keep else int(last_kept)
-        self.hours.updateValue((hour,), ([int(t) for t in ts], [str(i) for i in ids], last_kept))
-        kept = pd.DataFrame({"ts": pd.array(ts[keep] if keep else [None], dtype="Int32"), "event_id": ids[keep] if keep else [None]})
-        return kept, old is None or old[2] != last_kept
-
-
-def kept_events_stream(events_stream: DataFrame, window_seconds: int = DEDUP_WINDOW_SECONDS) -> DataFrame:
-    """Per group and hour that a batch may have changed, all its kept rows (update output mode; needs the RocksDB state store)."""
-    ship_python_by_value()
-    clean = events_stream.where(is_clean_event()).select(*EVENT_COLUMNS)
-    return clean.groupBy(*DEDUP_KEY).transformWithStateInPandas(KeptEvents(window_seconds), HOURLY_SCHEMA, "update", "none")
+def revised_hours(known: DataFrame, arrived: DataFrame, window_seconds: int = DEDUP_WINDOW_SECONDS) -> DataFrame:
+    """The hours that ``arrived`` events may change, whole, in the columns of HOURLY_SCHEMA.
+
+    ``known`` has the same columns and all earlier seconds of the groups of ``arrived``.
+    """
+    new = arrived.where(is_clean_event()).select(*EVENT_COLUMNS, F.lit(False).alias("kept"), F.lit(True).alias("arrived"))
+    rows = by_pair(known.select(*EVENT_COLUMNS, "kept", F.lit(False).alias("arrived")).unionByName(new))
+    seconds = rows.groupBy(*DEDUP_KEY, "ts").agg(F.min("event_id").alias("event_id"), F.max("kept").alias("was_kept"), F.max("arrived").alias("arrived"))
+    kept = kept_event_seconds(seconds.select(*DEDUP_KEY, "ts"), window_seconds)
+    nothing = {"event_id": F.lit(None).cast("string"), "was_kept": F.lit(False), "arrived": F.lit(False), "kept": F.lit(True)}
+    decided = seconds.withColumn("kept", F.lit(False)).unionByName(kept.withColumns(nothing))
+    decided = decided.groupBy(*DEDUP_KEY, F.floor(F.col("ts") / HOUR_SECONDS).cast("int").alias("hour"), "ts").agg(
+        F.min("event_id").alias("event_id"), *(F.max(flag).alias(flag) for flag in ("was_kept", "arrived", "kept"))
+    )
+    group, hour = (Window.partitionBy(*DEDUP_KEY, *more).orderBy("hour", "ts") for more in ((), ("hour",)))
+    last = lambda flag: F.max(F.when(F.col(flag), F.col("ts"))).over(group.rowsBetween(Window.unboundedPreceding, -1))
+    entered = decided.withColumn("moved", ~last("was_kept").eqNullSafe(last("kept")))
+    whole = hour.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    revised = entered.withColumn("revised", F.max("arrived").over(whole) | F.first("moved").over(whole))
+    return revised.where("revised").select(*HOURLY_SCHEMA.names)
 
 
 def kept_events_sink(spark: SparkSession, sink_dir: str) -> LatestPerKeySink:
@@ -109,22 +78,17 @@ def kept_events_sink(spark: SparkSession, sink_dir: str) -> LatestPerKeySink:
 def start_deduplicate_events(
     spark: SparkSession, events_stream: DataFrame, sink_dir: str, checkpoint_dir: str, available_now: bool = True
 ) -> StreamingQuery:
-    writer = (
-        kept_events_stream(events_stream)
-        .writeStream.outputMode("update")
-        .option("checkpointLocation", checkpoint_dir)
-        .foreachBatch(kept_events_sink(spark, sink_dir))
-    )
+    sink = kept_events_sink(spark, sink_dir)
+
+    def revise(batch: DataFrame, batch_id: int) -> None:
+        touched = batch.where(is_clean_event()).select(*PAIR_KEY).distinct()
+        sink(revised_hours(sink.read(touched), batch), batch_id)
+
+    writer = events_stream.writeStream.option("checkpointLocation", checkpoint_dir).foreachBatch(revise)
     if available_now:
         writer = writer.trigger(availableNow=True)
-    # A query copies the session's settings when it starts, so other queries keep their own state store.
-    store = spark.conf.get(STATE_STORE)
-    spark.conf.set(STATE_STORE, ROCKSDB)
-    try:
-        return writer.start()
-    finally:
-        spark.conf.set(STATE_STORE, store)
+    return writer.start()
 
 
 def read_kept_events(spark: SparkSession, sink_dir: str) -> DataFrame:
-    return kept_events_sink(spark, sink_dir).read().where("ts is not null").select(*KEPT_SCHEMA.names)
+    return kept_events_sink(spark, sink_dir).read().where("kept").select(*KEPT_SCHEMA.names)

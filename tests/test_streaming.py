@@ -79,6 +79,16 @@ def test_a_batch_revises_only_the_hours_it_changes(spark, tmp_path):
     assert {r["hour"] for r in last.collect()} == {4, 5, 6, 8}
 
 
+def test_all_groups_of_a_batch_are_decided_in_one_pass(spark):
+    nothing = spark.createDataFrame([], dedup_stream.HOURLY_SCHEMA)
+    first = dedup_stream.revised_hours(nothing, spark.createDataFrame([(7300, "b", 1, "u", "click"), (7330, "c", 1, "u", "click"), (9, "d", 2, "v", "visit")], EVENTS_SCHEMA))
+    assert "InPandas" not in first._jdf.queryExecution().toString()
+    assert {(r["event_id"], r["hour"], r["kept"]) for r in first.collect()} == {("b", 2, True), ("c", 2, False), ("d", 0, True)}
+    late = spark.createDataFrame([(7250, "a", 1, "u", "click")], EVENTS_SCHEMA)
+    revised = dedup_stream.revised_hours(first.where("user_id = 'u'"), late)
+    assert {(r["event_id"], r["hour"], r["kept"]) for r in revised.collect()} == {("a", 2, True), ("b", 2, False), ("c", 2, True)}
+
+
 def test_streaming_hourly_counts_equal_batch_after_restart(spark, tmp_path):
     rows = _late_events(6)
     _run_in_two_halves(
