@@ -20,8 +20,12 @@ change, so each hour redoes the pair's timeline from that second on.
 
 from __future__ import annotations
 
+from bisect import bisect_left, bisect_right
+from collections.abc import Iterable, Iterator
+
 import numpy as np
-import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType
@@ -31,10 +35,8 @@ from adcredit.operators.reports import stacked_reports
 from adcredit.sources.feed import EVENTS_FEED, IMPRESSIONS_FEED, LANDING_HOUR_PATTERN, VALID, parse_feed_lines
 from adcredit.streaming import ship_python_by_value
 from adcredit.streaming.commit_log import CommitLog
-from adcredit.streaming.dedup_stream import kept_positions
 from adcredit.streaming.reports_stream import (
     IMPRESSION_KIND,
-    credited_seconds,
     read_stream_reports,
     start_attribution_reports,
 )
@@ -81,64 +83,119 @@ CHANGE_SCHEMA = "advertiser_id int, landing_hour string, " + ", ".join(f"{c} lon
 
 
 class PairTimeline:
-    """One pair's distinct seconds per kind, the event seconds that are kept, and those that are credited."""
+    """One pair's distinct seconds per kind, the event seconds that are kept, and those that are credited; all in order."""
 
     def __init__(self, window_seconds: int):
         self.window_seconds = window_seconds
-        self.seconds = {kind: np.array([], dtype=np.int64) for kind in (*EVENT_TYPES, IMPRESSION_KIND)}
-        self.kept = {t: np.array([], dtype=np.int64) for t in EVENT_TYPES}
-        self.credited = {t: np.array([], dtype=np.int64) for t in EVENT_TYPES}
+        self.seconds: dict[str, list[int]] = {kind: [] for kind in (*EVENT_TYPES, IMPRESSION_KIND)}
+        self.kept: dict[str, list[int]] = {t: [] for t in EVENT_TYPES}
+        self.credited: dict[str, list[int]] = {t: [] for t in EVENT_TYPES}
 
-    def add(self, kinds: np.ndarray, times: np.ndarray) -> None:
+    def add(self, kinds: Iterable[str], times: Iterable[int]) -> None:
         """Add rows of any age; only what follows the earliest new second is decided again."""
+        arrived: dict[str, set[int]] = {}
+        for kind, ts in zip(kinds, times, strict=True):
+            arrived.setdefault(kind, set()).add(ts)
         changed = []
-        for kind, known in self.seconds.items():
-            new = np.setdiff1d(times[kinds == kind], known)
-            if len(new):
-                changed.append(new[0])
-                self.seconds[kind] = np.insert(known, np.searchsorted(known, new), new)
+        for kind, new in arrived.items():
+            known = self.seconds[kind]
+            at = bisect_left(known, min(new))
+            new.difference_update(known[at:])
+            if new:
+                known[at:] = sorted([*known[at:], *new])
+                changed.append(min(new))
                 if kind != IMPRESSION_KIND:
-                    self._keep_from(kind, new[0])
+                    self._keep_from(kind, changed[-1])
         if changed:
             self._credit_from(min(changed))
 
     def _keep_from(self, event_type: str, start: int) -> None:
         kept, seconds = self.kept[event_type], self.seconds[event_type]
-        settled = kept[: np.searchsorted(kept, start)]
+        del kept[bisect_left(kept, start) :]
         # The last settled event is the anchor of what follows.
-        rest = seconds[np.searchsorted(seconds, settled[-1] if len(settled) else start) :]
-        self.kept[event_type] = np.concatenate([settled[:-1], rest[kept_positions(rest, self.window_seconds)]])
+        i = bisect_right(seconds, kept[-1] + self.window_seconds) if kept else 0
+        while i < len(seconds):
+            kept.append(seconds[i])
+            i = bisect_right(seconds, seconds[i] + self.window_seconds, i)
 
     def _credit_from(self, start: int) -> None:
-        impressions = self.seconds[IMPRESSION_KIND]
-        at = np.searchsorted(impressions, start)
-        last_event = max((k[i - 1] for k in self.kept.values() if (i := np.searchsorted(k, start))), default=None)
-        after_impression = at > 0 and (last_event is None or impressions[at - 1] >= last_event)
-        later = {t: k[np.searchsorted(k, start) :] for t, k in self.kept.items()}
-        for t, seconds in credited_seconds(later, impressions[at:], after_impression).items():
-            settled = self.credited[t][: np.searchsorted(self.credited[t], start)]
-            self.credited[t] = np.concatenate([settled, seconds])
-
-    def cells(self) -> np.ndarray:
+        impressions, later, last_event = self.seconds[IMPRESSION_KIND], [], None
+        for t, kept in self.kept.items():
+            at = bisect_left(kept, start)
+            later += [(second, t) for second in kept[at:]]
+            if at and (last_event is None or kept[at - 1] > last_event):
+                last_event = kept[at - 1]
+            del self.credited[t][bisect_left(self.credited[t], start) :]
+        # In one second events come by type, before impressions, so only the first of them can be credited.
+        for second, t in sorted(later):
+            if second != last_event:
+                at = bisect_left(impressions, second)
+                if at and (last_event is None or impressions[at - 1] >= last_event):
+                    self.credited[t].append(second)
+                last_event = second
+
+    def cells(self) -> list[int]:
         """What the pair adds to its advertiser's report: itself, events per type, users per type."""
         events = [len(self.credited[t]) for t in EVENT_TYPES]
-        present = any(len(s) for s in self.seconds.values())
-        return np.array([present, *events, *[n > 0 for n in events]], dtype=np.int64)
+        return [int(any(self.seconds.values())), *events, *[int(n > 0) for n in events]]
+
+
+def _starts(rows: pa.Table, *names: str) -> np.ndarray:
+    """Where a row differs from the one before it in one of the columns; the first row does."""
+    differs = np.zeros(len(rows), bool)
+    differs[:1] = True
+    for name in names:
+        column = rows.column(name).combine_chunks()
+        differs[1:] |= pc.not_equal(column[1:], column[:-1]).to_numpy(zero_copy_only=False)
+    return np.flatnonzero(differs)
+
+
+def _whole_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """The rows of ``batches``, which are sorted by pair, in tables that cut no pair in two."""
+    held: list[pa.RecordBatch] = []
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        last = int(_starts(pa.Table.from_batches([batch]), *PAIR_KEY)[-1])
+        goes_on = held and all(held[-1].column(name)[-1] == batch.column(name)[0] for name in PAIR_KEY)
+        if last or not goes_on:
+            if held or last:
+                yield pa.Table.from_batches([*held, batch[:last]])
+            held = []
+        held.append(batch[last:])
+    if held:
+        yield pa.Table.from_batches(held)
 
 
 def _walk_hours(window_seconds: int):
-    def walk(rows: pd.DataFrame) -> pd.DataFrame:
-        pair = PairTimeline(window_seconds)
-        stored = rows["landing_hour"].isna()
-        pair.add(rows.loc[stored, "kind"].to_numpy(), rows.loc[stored, "ts"].to_numpy(dtype=np.int64))
-        before, changes = pair.cells(), []
-        for hour, part in rows[~stored].groupby("landing_hour", sort=True):
-            pair.add(part["kind"].to_numpy(), part["ts"].to_numpy(dtype=np.int64))
-            after = pair.cells()
-            if (after != before).any():
-                changes.append([rows["advertiser_id"].iloc[0], hour, *(after - before)])
-            before = after
-        return pd.DataFrame(changes, columns=["advertiser_id", "landing_hour", *CELLS])
+    """How each landing hour changes the cells of each pair, for batches of rows sorted by pair, stored rows first, and landing hour."""
+
+    def walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in _whole_pairs(batches):
+            pairs, steps = _starts(rows, *PAIR_KEY), _starts(rows, *PAIR_KEY, "stored", "landing_hour")
+            kinds, times = rows.column("kind").to_numpy(), rows.column("ts").to_numpy().astype(np.int64)
+            stored = rows.column("stored").to_numpy()
+            # A pair without an ad before an event earns nothing, whatever the order its rows land in.
+            shown = kinds == IMPRESSION_KIND
+            first_ad = np.minimum.reduceat(np.where(shown, times, np.iinfo(np.int64).max), pairs)
+            last_event = np.maximum.reduceat(np.where(shown, -1 << 62, times), pairs)
+            earns = first_ad < last_event
+            new = pairs[~earns & ~stored[pairs]]
+            at, changes = new.tolist(), [[1] + [0] * (len(CELLS) - 1)] * len(new)
+            kinds, times, ends = kinds.tolist(), times.tolist(), [*steps.tolist(), len(rows)]
+            for start, end in zip(pairs[earns], np.append(pairs, len(rows))[1:][earns]):
+                pair, before = PairTimeline(window_seconds), [0] * len(CELLS)
+                for i in range(np.searchsorted(steps, start), np.searchsorted(steps, end)):
+                    step = slice(ends[i], ends[i + 1])
+                    pair.add(kinds[step], times[step])
+                    after = pair.cells()
+                    if not stored[ends[i]] and after != before:
+                        at.append(ends[i])
+                        changes.append([now - then for now, then in zip(after, before)])
+                    before = after
+            changed = rows.select(["advertiser_id", "landing_hour"]).take(pa.array(at, pa.int64())).combine_chunks()
+            cells = np.array(changes, np.int64).reshape(-1, len(CELLS)).T
+            yield pa.record_batch([*(column.combine_chunks() for column in changed.columns), *map(pa.array, cells)], names=[*changed.column_names, *CELLS])
 
     return walk
 
@@ -165,10 +222,14 @@ def hourly_changes(seconds: DataFrame, window_seconds: int = DEDUP_WINDOW_SECOND
     """How each landing hour changes an advertiser's report cells.
 
     ``seconds`` has the columns of ``valid_timeline_rows``; rows without a
-    landing hour are state, already part of the reports.
+    landing hour are state, already part of the reports. A task takes many pairs
+    at once, and walks through the hours of those alone that can earn an event.
     """
     ship_python_by_value()
-    changes = seconds.groupBy(*PAIR_KEY).applyInPandas(_walk_hours(window_seconds), CHANGE_SCHEMA)
+    stored = F.col("landing_hour").isNull()
+    rows = seconds.select(*PAIR_KEY, (~stored).cast("int").alias("is_new"), stored.alias("stored"), F.coalesce("landing_hour", F.lit("")).alias("landing_hour"), "kind", "ts")
+    rows = rows.repartition(*PAIR_KEY).sortWithinPartitions(*PAIR_KEY, "is_new", "landing_hour").drop("is_new")
+    changes = rows.mapInArrow(_walk_hours(window_seconds), CHANGE_SCHEMA)
     return changes.groupBy("advertiser_id", "landing_hour").agg(*[F.sum(c).alias(c) for c in CELLS])
 
 

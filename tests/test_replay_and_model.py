@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from adcredit.functions.columns import EVENT_TYPES
-from adcredit.plans.incremental import PairTimeline, landing_hour, report_history, reports_as_of, update_reports
+from adcredit.plans.incremental import CELLS, PairTimeline, hourly_changes, landing_hour, report_history, reports_as_of, update_reports
 from adcredit.plans.job import reports_from_feed_lines
 from adcredit.plans.propensity import held_out_auc, purchase_propensity
 from adcredit.sources.tables import read_ad_events, read_ad_impressions, read_feed_lines
@@ -64,6 +64,30 @@ def test_pair_timeline_grown_in_any_order_equals_one_pass():
         assert {t: len(pair.credited[t]) for t in EVENT_TYPES} == want
 
 
+@pytest.mark.parametrize("batch_rows", [1, 3, 10_000])
+def test_a_task_walks_the_hours_of_many_pairs_at_once(spark, batch_rows):
+    # A late visit takes the ad from a click; b and c can earn nothing; the ad of d is stored already.
+    rows = [(1, "a", "00", "impression", 0), (1, "a", "01", "click", 10), (1, "a", "02", "visit", 5), (1, "b", "01", "click", 7)]
+    rows += [(2, "c", "00", "impression", ts) for ts in range(5)] + [(3, "d", None, "impression", 0), (3, "d", "01", "click", 3)]
+    seconds = spark.createDataFrame(rows, "advertiser_id int, user_id string, landing_hour string, kind string, ts int")
+    setting = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, batch_rows)
+    try:
+        changes = hourly_changes(seconds)
+        found = {tuple(r)[:2]: {name: n for name, n in r.asDict().items() if name in CELLS and n} for r in changes.collect()}
+    finally:
+        spark.conf.set(setting, before)
+    assert "FlatMapGroupsInPandas" not in changes._jdf.queryExecution().toString()
+    assert found == {
+        (1, "00"): {"pairs": 1},
+        (1, "01"): {"pairs": 1, "e_click": 1, "u_click": 1},
+        (1, "02"): {"e_click": -1, "u_click": -1, "e_visit": 1, "u_visit": 1},
+        (2, "00"): {"pairs": 1},
+        (3, "01"): {"e_click": 1, "u_click": 1},
+    }
+
+
 def test_propensity_beats_chance_on_held_out_pairs(spark, sf01):
     scored, _ = purchase_propensity(read_ad_events(spark, sf01), read_ad_impressions(spark, sf01))
     assert scored.where(F.col("purchase_probability").isNull()).count() == 0
