@@ -47,13 +47,18 @@ def frequency_cap_simulation(events: DataFrame, impressions: DataFrame, daily_ca
 
     One pass serves all limits. An event that is the first of its second is
     attributed if the last ad still shown before it is no older than the last
-    event before it.
+    event before it. The ads seen earlier on a day are those seen by the second
+    less those seen by the start of the day, so that one order of a user's
+    seconds, the one they are attributed in, serves everything.
     """
-    earlier = lambda *key: Window.partitionBy(*PAIR_KEY, *key).orderBy("ts").rowsBetween(Window.unboundedPreceding, -1)
-    last = lambda condition: F.max(F.when(condition, F.col("ts"))).over(earlier())
-    n, has_event = F.col("n_impressions"), F.col("first_event_type").isNotNull()
-    seconds = attributed_seconds(events, impressions).withColumn("day", F.floor(F.col("ts") / DAY_SECONDS))
-    seconds = seconds.withColumn("seen", F.coalesce(F.sum("n_impressions").over(earlier("day")), F.lit(0)))
+    pair = Window.partitionBy(*PAIR_KEY).orderBy("ts")
+    earlier = pair.rowsBetween(Window.unboundedPreceding, -1)
+    last = lambda condition: F.max(F.when(condition, F.col("ts"))).over(earlier)
+    n, has_event, day = F.col("n_impressions"), F.col("first_event_type").isNotNull(), F.floor(F.col("ts") / DAY_SECONDS)
+    seconds = attributed_seconds(events, impressions).withColumns(
+        {"before": F.coalesce(F.sum("n_impressions").over(earlier), F.lit(0)), "new_day": ~day.eqNullSafe(F.lag(day).over(pair))}
+    )
+    seconds = seconds.withColumn("seen", F.col("before") - F.max(F.when(F.col("new_day"), F.col("before"))).over(pair))
     seconds = seconds.withColumns({"last_event": last(has_event)} | {f"last_ad_{cap}": last((n > 0) & (F.col("seen") < cap)) for cap in daily_caps})
     sums = [F.sum(n).alias("impressions"), F.count("attributed_type").alias("attributed_events")]
     for cap in daily_caps:
