@@ -10,6 +10,7 @@ from adcredit.plans import erasure
 from adcredit.plans.incremental import landing_hour
 from adcredit.plans.job import reports_from_feed_lines
 from adcredit.plans.report_history import add_landing_dates, landing_dates, reports_by_landing_date
+from adcredit.plans.reports import report_cells
 from adcredit.sources import storage
 from adcredit.sources.tables import read_ad_events, read_ad_impressions, read_feed_lines
 from adcredit.streaming.commit_log import CommitLog
@@ -73,6 +74,14 @@ def test_erased_users_are_gone_and_nothing_else_is(tables, tmp_path):
     assert tables.erase([jobs.CRAWLER]) == [] and _files(tmp_path) == files
 
 
+def test_restated_reports_outlive_the_tables_they_describe(tables):
+    restated = erasure.erase_and_restate(tables, [jobs.CRAWLER])
+    left = report_cells(*tables.read()).collect()
+    tables.erase([tables.read()[1].where("user_id is not null").first()["user_id"]])
+    found = {(r.advertiser_id, r.event_type): (r.events_after, r.users_after) for r in restated.collect()}
+    assert {cell: n for cell, n in found.items() if any(n)} == {(r.advertiser_id, r.event_type): (r.events, r.users) for r in left if r.events}
+
+
 @pytest.mark.parametrize("step", ["impressions", "commit"])
 def test_a_stopped_erasure_leaves_both_tables(tables, tmp_path, monkeypatch, step):
     before, files = _rows(tables), _files(tmp_path)
