@@ -11,6 +11,14 @@ from adcredit.plans.reports import attributed_seconds, attribution_reports
 
 DAY_SECONDS = 86_400
 DAILY_CAPS = (1, 2, 3, 5, 10)
+#: A list of at most so many users is sent to every task, so that the tables need not be shuffled to be joined with it.
+BROADCAST_USERS = 1_000_000
+
+
+def _listed(users: DataFrame) -> DataFrame:
+    """The user_id of each of ``users``, to be broadcast if they are few."""
+    ids = users.select("user_id")
+    return F.broadcast(ids) if ids.count() <= BROADCAST_USERS else ids
 
 
 def automated_users(impressions: DataFrame, span_seconds: int = DAY_SECONDS, max_impressions: int = 100) -> DataFrame:
@@ -29,7 +37,8 @@ def automated_users(impressions: DataFrame, span_seconds: int = DAY_SECONDS, max
 
 def automated_traffic_report(events: DataFrame, impressions: DataFrame, automated: DataFrame) -> DataFrame:
     """What each user of ``automated`` (see automated_users) was served and has earned advertisers in attributed events."""
-    theirs = (rows.join(automated, "user_id", "left_semi") for rows in (events, impressions))
+    listed = _listed(automated)
+    theirs = (rows.join(listed, "user_id", "left_semi") for rows in (events, impressions))
     pairs = attributed_seconds(*theirs).groupBy(*PAIR_KEY).agg(F.sum("n_impressions").alias("n"), F.count("attributed_type").alias("attributed"))
     users = pairs.groupBy("user_id").agg(
         F.sum("n").alias("impressions"), F.count_if(F.col("n") > 0).alias("advertisers"), F.sum("attributed").alias("attributed_events")
@@ -39,7 +48,8 @@ def automated_traffic_report(events: DataFrame, impressions: DataFrame, automate
 
 def reports_without(events: DataFrame, impressions: DataFrame, users: DataFrame) -> DataFrame:
     """Both attribution reports, stacked, over the rows of everyone but ``users`` (user_id)."""
-    return attribution_reports(*(rows.join(users, "user_id", "left_anti") for rows in (events, impressions)))
+    listed = _listed(users)
+    return attribution_reports(*(rows.join(listed, "user_id", "left_anti") for rows in (events, impressions)))
 
 
 def frequency_cap_simulation(events: DataFrame, impressions: DataFrame, daily_caps: tuple[int, ...] = DAILY_CAPS) -> DataFrame:

@@ -46,10 +46,3 @@ def spark():
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()
-
-
-def rows_of(df, order=None):
-    """Collected rows as sorted tuples (None sorts first)."""
-    cols = df.columns
-    out = [tuple(r[c] for c in cols) for r in df.collect()]
-    return sorted(out, key=lambda t: tuple((x is None, x) if not isinstance(x, (list, dict)) else (False, str(x)) for x in t))

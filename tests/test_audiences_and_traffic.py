@@ -8,8 +8,7 @@ from adcredit import jobs
 from adcredit.plans import audiences, summaries, traffic
 from adcredit.plans.reports import attribution_reports
 
-from conftest import rows_of
-from helpers import frames
+from helpers import frames, rows_of
 from test_exposure import tables
 from test_random_model import random_rows
 
@@ -35,6 +34,14 @@ def test_ads_in_any_span_of_a_user(spark):
     assert left == {(1, "click", 1)}
 
 
+def test_few_users_are_left_out_without_a_shuffle_of_the_tables(spark):
+    events, impressions = tables(spark, (1, "bot", "i0 c6"), (1, "human", "i0 c16"))
+    listed = spark.createDataFrame([("bot",)], "user_id string").checkpoint()
+    for report in (traffic.reports_without(events, impressions, listed), traffic.automated_traffic_report(events, impressions, listed.selectExpr("user_id", "1L peak_impressions"))):
+        hints = report._jdf.queryExecution().analyzed().toString() + report._jdf.queryExecution().optimizedPlan().toString()
+        assert "strategy=broadcast" in hints
+
+
 def test_daily_limits(spark):
     # The visit loses its ad under a limit of one; the purchase is earned by the earlier ad instead; day two starts anew.
     rows = tables(spark, (1, "a", "i0 c1 i2 v3"), (1, "b", "i0 i5 p6"), (1, "c", "i0 i86400 c86401"), (2, "d", "c1"))
