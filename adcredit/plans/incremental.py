@@ -14,8 +14,8 @@ A backlog run stores the distinct seconds it added (the state of each pair), the
 names of its files and the reports after each hour, all in one new folder that a
 small commit file makes visible. A run that stopped is never read, and its files
 are taken up by the next one. Only pairs with new rows are loaded from the state.
-Both rules look backwards only: nothing before a pair's first new second can
-change, so each hour redoes the pair's timeline from that second on.
+Both rules look backwards only, and a short way: each hour decides again what
+follows a pair's new seconds, until the kept events are those of before.
 """
 
 from __future__ import annotations
@@ -82,57 +82,88 @@ HISTORY_SCHEMA = "advertiser_id int, run long, landing_hour string, " + ", ".joi
 CHANGE_SCHEMA = "advertiser_id int, landing_hour string, " + ", ".join(f"{c} long" for c in CELLS)
 
 
+def _holds(ordered: list[int], value: int) -> bool:
+    """Whether the list, which is in order, has the value."""
+    at = bisect_left(ordered, value)
+    return at < len(ordered) and ordered[at] == value
+
+
 class PairTimeline:
-    """One pair's distinct seconds per kind, the event seconds that are kept, and those that are credited; all in order."""
+    """One pair's distinct seconds per kind, the event seconds that are kept, all in order, and those that are credited.
+
+    A new second is decided together with what depends on it, up to the place
+    where the kept events are those of before. So a row that lands days late
+    costs little more than one that lands in time, however long the timeline is.
+    """
 
     def __init__(self, window_seconds: int):
         self.window_seconds = window_seconds
         self.seconds: dict[str, list[int]] = {kind: [] for kind in (*EVENT_TYPES, IMPRESSION_KIND)}
         self.kept: dict[str, list[int]] = {t: [] for t in EVENT_TYPES}
-        self.credited: dict[str, list[int]] = {t: [] for t in EVENT_TYPES}
+        self.credited: dict[str, set[int]] = {t: set() for t in EVENT_TYPES}
 
     def add(self, kinds: Iterable[str], times: Iterable[int]) -> None:
-        """Add rows of any age; only what follows the earliest new second is decided again."""
+        """Add rows of any age."""
         arrived: dict[str, set[int]] = {}
         for kind, ts in zip(kinds, times, strict=True):
             arrived.setdefault(kind, set()).add(ts)
-        changed = []
+        changed: set[int] = set()
+        shown: list[int] = []
         for kind, new in arrived.items():
             known = self.seconds[kind]
-            at = bisect_left(known, min(new))
-            new.difference_update(known[at:])
-            if new:
-                known[at:] = sorted([*known[at:], *new])
-                changed.append(min(new))
-                if kind != IMPRESSION_KIND:
-                    self._keep_from(kind, changed[-1])
-        if changed:
-            self._credit_from(min(changed))
-
-    def _keep_from(self, event_type: str, start: int) -> None:
-        kept, seconds = self.kept[event_type], self.seconds[event_type]
-        del kept[bisect_left(kept, start) :]
-        # The last settled event is the anchor of what follows.
-        i = bisect_right(seconds, kept[-1] + self.window_seconds) if kept else 0
-        while i < len(seconds):
-            kept.append(seconds[i])
-            i = bisect_right(seconds, seconds[i] + self.window_seconds, i)
-
-    def _credit_from(self, start: int) -> None:
-        impressions, later, last_event = self.seconds[IMPRESSION_KIND], [], None
-        for t, kept in self.kept.items():
-            at = bisect_left(kept, start)
-            later += [(second, t) for second in kept[at:]]
-            if at and (last_event is None or kept[at - 1] > last_event):
-                last_event = kept[at - 1]
-            del self.credited[t][bisect_left(self.credited[t], start) :]
+            fresh = sorted(ts for ts in new if not _holds(known, ts))
+            if fresh:
+                at = bisect_left(known, fresh[0])
+                known[at:] = sorted([*known[at:], *fresh])
+                if kind == IMPRESSION_KIND:
+                    shown = fresh
+                else:
+                    changed |= self._keep(kind, fresh)
+        # What an event earns depends on the ads since the event before it.
+        again = changed | {self._next_event(second) for second in changed}
+        i = 0
+        while i < len(shown):
+            event = self._next_event(shown[i])
+            again.add(event)
+            i = len(shown) if event is None else bisect_left(shown, event, i)
+        for second in again - {None}:
+            self._credit(second)
+
+    def _keep(self, event_type: str, fresh: list[int]) -> set[int]:
+        """Decide which events are kept now that the ``fresh`` seconds are there; returns those for which that changed."""
+        kept, seconds, changed, i = self.kept[event_type], self.seconds[event_type], set(), 0
+        while i < len(fresh):
+            at = bisect_right(kept, fresh[i])
+            if not at or fresh[i] > kept[at - 1] + self.window_seconds:
+                chain, end, second = [], at, fresh[i]
+                # From the first second that was kept before, all others follow as before.
+                while second is not None and not (end < len(kept) and kept[end] == second):
+                    chain.append(second)
+                    after = bisect_right(seconds, second + self.window_seconds)
+                    second = seconds[after] if after < len(seconds) else None
+                    end = len(kept) if second is None else bisect_left(kept, second, end)
+                changed.update(chain, kept[at:end])
+                kept[at:end] = chain
+                at += len(chain)
+            i = bisect_right(fresh, kept[at - 1] + self.window_seconds, i)
+        return changed
+
+    def _next_event(self, second: int) -> int | None:
+        """The first second after ``second`` with a kept event."""
+        return min((kept[at] for kept in self.kept.values() if (at := bisect_right(kept, second)) < len(kept)), default=None)
+
+    def _credit(self, second: int) -> None:
+        """Decide again whether an event of this second is credited."""
+        for credited in self.credited.values():
+            credited.discard(second)
         # In one second events come by type, before impressions, so only the first of them can be credited.
-        for second, t in sorted(later):
-            if second != last_event:
-                at = bisect_left(impressions, second)
-                if at and (last_event is None or impressions[at - 1] >= last_event):
-                    self.credited[t].append(second)
-                last_event = second
+        first = min((t for t, kept in self.kept.items() if _holds(kept, second)), default=None)
+        impressions = self.seconds[IMPRESSION_KIND]
+        ad = bisect_left(impressions, second) - 1
+        if first is not None and ad >= 0:
+            before = [kept[at - 1] for kept in self.kept.values() if (at := bisect_left(kept, second))]
+            if not before or impressions[ad] >= max(before):
+                self.credited[first].add(second)
 
     def cells(self) -> list[int]:
         """What the pair adds to its advertiser's report: itself, events per type, users per type."""

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import time
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -64,6 +66,19 @@ def test_pair_timeline_grown_in_any_order_equals_one_pass():
         assert {t: len(pair.credited[t]) for t in EVENT_TYPES} == want
 
 
+def test_a_late_row_of_a_long_timeline_decides_only_what_follows_it_closely():
+    pair, n = PairTimeline(60), 20_000
+    pair.add(["impression"] * n + ["click"] * n, [*range(0, 200 * n, 200), *range(100, 200 * n, 200)])
+    start = time.process_time()
+    for second in range(150, 200_000, 200):
+        pair.add(["visit"], [second])
+    # Deciding all later events again for each of them takes over ten seconds.
+    assert time.process_time() - start < 3
+    assert pair.cells() == [1, n, 0, 0, 1, 0, 0]
+    pair.add(["impression"], [120])
+    assert pair.cells() == [1, n, 1, 0, 1, 1, 0]
+
+
 @pytest.mark.parametrize("batch_rows", [1, 3, 10_000])
 def test_a_task_walks_the_hours_of_many_pairs_at_once(spark, batch_rows):
     # A late visit takes the ad from a click; b and c can earn nothing; the ad of d is stored already.
