@@ -114,6 +114,36 @@ def test_near_lines_match_brute_force(spark, edits):
     assert found == {(a, b) for a, b in itertools.combinations(range(len(lines)), 2) if _edit_distance(lines[a], lines[b]) <= edits}
 
 
+@pytest.mark.parametrize("edits", [1, 2, 3])
+def test_near_lines_share_one_of_few_keys(spark, edits):
+    rng, lines, near = random.Random(edits), [], []
+    for i in range(1500):
+        line = " ".join(rng.choice(["a", "of", "the", "river", "ünder", "houses", ""]) for _ in range(rng.randrange(1, 60)))
+        by_word, other = i % 2 and len(line) >= 70 and line.count(" ") > 3 * edits, line
+        for _ in range(edits):
+            parts = other.split(" ") if by_word else list(other)
+            at, new = rng.randrange(len(parts) + 1), [rng.choice(["x", "another"] if by_word else [" ", "x"])]
+            parts[at : at + rng.randrange(2)] = new if rng.random() < 0.7 else []
+            other = (" " if by_word else "").join(parts)
+        if not by_word or len(other) >= 50:
+            near.append((len(lines), len(lines) + 1))
+            lines += [line, other]
+    keys = {}
+    table = spark.createDataFrame(list(enumerate(lines)), "line_id long, line string")
+    for row in line_dedup.rough_keys(table, edits, 50).collect():
+        keys.setdefault(row["line_id"], set()).add(row["key"])
+    assert [(lines[a], lines[b]) for a, b in near if not keys[a] & keys[b]] == []
+
+
+def test_lines_near_no_other_are_told_by_few_keys(spark, monkeypatch):
+    seen, line_keys = [], line_dedup.line_keys
+    monkeypatch.setattr(line_dedup, "line_keys", lambda lines, *rest: seen.append(lines.count()) or line_keys(lines, *rest))
+    lines = [words(40, i) for i in range(200)]
+    table = spark.createDataFrame(list(enumerate([*lines, lines[0] + "y"])), "line_id long, line string")
+    assert {r["line_id"] for r in line_dedup.near_classes(table, 2, 7, 50).collect()} == {0, 200}
+    assert seen == [2] and line_dedup.rough_keys(table, 2, 50).count() == 4 * 201
+
+
 def test_repeated_lines(spark, odd_documents, no_documents):
     line = words(20, 9)
     rows = [(1, f"{line}\nown\n\nown"), (2, f"x\n{line}y"), (3, None), (4, f"{line}\n{words(20, 10)}")]
