@@ -11,12 +11,15 @@ It writes, whole, the hours that its rows fall in, and those that are entered
 with another last kept second than before. The exactly-once sink appends them
 tagged with the batch id, and readers take, per group and hour, the rows of the
 latest batch that wrote it. So what a batch writes does not grow with a group's
-history. No watermark: nothing is dropped for lateness.
+history. While it runs, its rows and the seconds of their groups are stored on
+the executors' disks, so that each is read or worked out once. No watermark:
+nothing is dropped for lateness.
 """
 
 from __future__ import annotations
 
 import numpy as np
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -49,14 +52,19 @@ def kept_positions(ts: np.ndarray, window_seconds: int) -> list[int]:
     return out
 
 
+def group_seconds(known: DataFrame, arrived: DataFrame) -> DataFrame:
+    """One row per group and second of both: the smallest event id, whether it was kept, and whether ``arrived`` has it."""
+    new = arrived.where(is_clean_event()).select(*EVENT_COLUMNS, F.lit(False).alias("kept"), F.lit(True).alias("arrived"))
+    rows = by_pair(known.select(*EVENT_COLUMNS, "kept", F.lit(False).alias("arrived"))).unionByName(by_pair(new))
+    return rows.groupBy(*DEDUP_KEY, "ts").agg(F.min("event_id").alias("event_id"), F.max("kept").alias("was_kept"), F.max("arrived").alias("arrived"))
+
+
 def revised_hours(known: DataFrame, arrived: DataFrame, window_seconds: int = DEDUP_WINDOW_SECONDS) -> DataFrame:
     """The hours that ``arrived`` events may change, whole, in the columns of HOURLY_SCHEMA.
 
     ``known`` has the same columns and all earlier seconds of the groups of ``arrived``.
     """
-    new = arrived.where(is_clean_event()).select(*EVENT_COLUMNS, F.lit(False).alias("kept"), F.lit(True).alias("arrived"))
-    rows = by_pair(known.select(*EVENT_COLUMNS, "kept", F.lit(False).alias("arrived")).unionByName(new))
-    seconds = rows.groupBy(*DEDUP_KEY, "ts").agg(F.min("event_id").alias("event_id"), F.max("kept").alias("was_kept"), F.max("arrived").alias("arrived"))
+    seconds = group_seconds(known, arrived)
     kept = kept_event_seconds(seconds.select(*DEDUP_KEY, "ts"), window_seconds)
     nothing = {"event_id": F.lit(None).cast("string"), "was_kept": F.lit(False), "arrived": F.lit(False), "kept": F.lit(True)}
     decided = seconds.withColumn("kept", F.lit(False)).unionByName(kept.withColumns(nothing))
@@ -81,8 +89,15 @@ def start_deduplicate_events(
     sink = kept_events_sink(spark, sink_dir)
 
     def revise(batch: DataFrame, batch_id: int) -> None:
-        touched = batch.where(is_clean_event()).select(*PAIR_KEY).distinct()
-        sink(revised_hours(sink.read(touched), batch), batch_id)
+        arrived = batch.where(is_clean_event()).persist(StorageLevel.DISK_ONLY)
+        known = sink.read(arrived.select(*PAIR_KEY).distinct())
+        # revised_hours uses these seconds several times; Spark finds them stored and works them out once.
+        seconds = group_seconds(known, arrived).persist(StorageLevel.DISK_ONLY)
+        try:
+            sink(revised_hours(known, arrived), batch_id)
+        finally:
+            seconds.unpersist()
+            arrived.unpersist()
 
     writer = events_stream.writeStream.option("checkpointLocation", checkpoint_dir).foreachBatch(revise)
     if available_now:

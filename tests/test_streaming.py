@@ -5,6 +5,8 @@ from __future__ import annotations
 import os
 import random
 
+from pyspark.sql import functions as F
+
 from adcredit.operators.conform import clean_events
 from adcredit.operators.dedup import deduplicate_events
 from adcredit.plans.job import reports_from_feed_lines
@@ -79,6 +81,30 @@ def test_a_batch_revises_only_the_hours_it_changes(spark, tmp_path):
     assert {r["hour"] for r in last.collect()} == {4, 5, 6, 8}
 
 
+def test_a_batch_takes_each_arriving_row_once(spark, tmp_path):
+    # Made-up clicks with repeats, rows without a user, type or id, and a last file in which nothing is valid.
+    rows = [(1000 + 45 * i, f"e{i % 7}", 1, ("u", None, "v", "u")[i % 4], ("click", "click", "visit", None)[i % 5 % 4]) for i in range(40)]
+    rows += [*rows[:4], (5, None, 1, "u", "click"), *[(i, "e", None, "u", "click") for i in range(9)]]
+    taken = spark.sparkContext.accumulator(0)
+
+    def take(ts):
+        taken.add(1)
+        return ts
+
+    stored = spark.sparkContext._jsc.getPersistentRDDs().size()
+    _run_in_two_halves(
+        spark, rows, EVENTS_SCHEMA, tmp_path,
+        lambda s: dedup_stream.start_deduplicate_events(
+            spark, s.withColumn("ts", F.udf(take, "int")("ts")), str(tmp_path / "sink"), str(tmp_path / "ckpt")
+        ),
+    )
+    assert taken.value == len(rows)
+    assert spark.sparkContext._jsc.getPersistentRDDs().size() == stored
+    got = normalized(map(tuple, dedup_stream.read_kept_events(spark, str(tmp_path / "sink")).collect()))
+    want = normalized(map(tuple, deduplicate_events(clean_events(spark.createDataFrame(rows, EVENTS_SCHEMA))).collect()))
+    assert got == want
+
+
 def test_all_groups_of_a_batch_are_decided_in_one_pass(spark):
     nothing = spark.createDataFrame([], dedup_stream.HOURLY_SCHEMA)
     first = dedup_stream.revised_hours(nothing, spark.createDataFrame([(7300, "b", 1, "u", "click"), (7330, "c", 1, "u", "click"), (9, "d", 2, "v", "visit")], EVENTS_SCHEMA))
