streaming_attribution_reports spends less Python time on each user

Symptom: most CPU time of the stream went to Python, for users with only a few new rows in a batch.
Evidence: a profile of the function that updates one advertiser and user showed most of its time in pandas filters and one-row frames, not in the rule. Over 40,507 feed lines: 3946 CPU seconds per input GB, 3139 of them Python.
Fix: new rows are taken as plain arrays, credits are looked up by position, and users whose counts stay the same send no row; repeats alone leave the stored state as it is. Changed counts are added to the report cells by one aggregation instead of a full join.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2691 -> 1789 s, shuffle 0.36 -> 0.36 GB, spill 0.00 -> 0.00 GB, read 0.46 -> 0.46 GB, longest task 8 -> 6 s, peak JVM execution memory of a task 117 -> 117 MB; at 6 GB of input CPU 10713 -> 6408 s, shuffle 2.13 -> 2.13 GB, spill 0.00 -> 0.00 GB, read 2.72 -> 2.72 GB, longest task 27 -> 17 s, peak JVM execution memory of a task 302 -> 302 MB; with hot keys, at 1 GB of input CPU 2728 -> 1818 s, shuffle 0.37 -> 0.37 GB, spill 0.00 -> 0.00 GB, read 0.46 -> 0.46 GB, longest task 9 -> 6 s, peak JVM execution memory of a task 117 -> 117 MB.

@@ -44,11 +44,12 @@ HOUR_SECONDS = 3600
 
 def kept_positions(ts: np.ndarray, window_seconds: int) -> list[int]:
     """Positions kept by the rule in a sorted array of distinct seconds (jumps over each window)."""
+    following = np.searchsorted(ts, ts + window_seconds, side="right")
     out = []
     i, n = 0, len(ts)
     while i < n:
         out.append(i)
-        i = int(np.searchsorted(ts, ts[i] + window_seconds, side="right"))
+        i = following.item(i)
     return out
 
 

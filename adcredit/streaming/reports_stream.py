@@ -65,13 +65,15 @@ def credited_seconds(
     ``after_impression`` says whether the last second before all of these held an impression.
     """
     secs = np.unique(np.concatenate([*kept.values(), impression_seconds]))
-    has_imp = np.isin(secs, impression_seconds)
-    first = np.full(len(secs), "", dtype=object)
+    has_imp = np.zeros(len(secs), dtype=bool)
+    has_imp[np.searchsorted(secs, impression_seconds)] = True
+    creditable = np.concatenate([[after_impression], has_imp[:-1]])
+    credited = {}
     for t in sorted(EVENT_TYPES):  # tie order within a second: click, purchase, visit
-        present = np.isin(secs, kept[t]) & (first == "")
-        first[present] = t
-    prev_imp = np.concatenate([[after_impression], has_imp])[: len(secs)]
-    return {t: secs[prev_imp & (first == t)] for t in EVENT_TYPES}
+        places = np.searchsorted(secs, kept[t])
+        credited[t] = kept[t][creditable[places]]
+        creditable[places] = False
+    return credited
 
 
 def pair_attribution_counts(
@@ -84,32 +86,22 @@ def pair_attribution_counts(
 
 def _pair_fn(window_seconds: int):
     def fn(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        new_rows = pd.concat(list(batches), ignore_index=True)
-        if state.exists:
-            st = state.get
-            secs = {t: np.asarray(st[i], dtype=np.int64) for i, t in enumerate(EVENT_TYPES)}
-            imps = np.asarray(st[len(EVENT_TYPES)], dtype=np.int64)
-            old = list(st[len(EVENT_TYPES) + 1])
-            is_new = 0
-        else:
-            secs = {t: np.array([], dtype=np.int64) for t in EVENT_TYPES}
-            imps = np.array([], dtype=np.int64)
-            old = [0] * len(EVENT_TYPES)
-            is_new = 1
-        for t in EVENT_TYPES:
-            add = new_rows.loc[new_rows["kind"] == t, "ts"].to_numpy(dtype=np.int64)
-            secs[t] = np.union1d(secs[t], add)
-        imps = np.union1d(imps, new_rows.loc[new_rows["kind"] == IMPRESSION_KIND, "ts"].to_numpy(dtype=np.int64))
-        counts = pair_attribution_counts(secs, imps, window_seconds)
+        chunks = list(batches)
+        kinds, ts = (np.concatenate([chunk[name].to_numpy() for chunk in chunks]) for name in ("kind", "ts"))
+        is_new = not state.exists
+        *known, old = ([], [], [], [], [0] * len(EVENT_TYPES)) if is_new else state.get
+        seconds = [np.asarray(s, dtype=np.int64) for s in known]
+        for i, kind in enumerate((*EVENT_TYPES, IMPRESSION_KIND)):
+            if len(add := ts[kinds == kind]):
+                seconds[i] = np.union1d(seconds[i], add)
+        if [len(s) for s in seconds] == [len(s) for s in known]:
+            return  # only repeats of known seconds
+        *events, impressions = seconds
+        counts = pair_attribution_counts(dict(zip(EVENT_TYPES, events)), impressions, window_seconds)
         new = [counts[t] for t in EVENT_TYPES]
-        state.update(
-            tuple([[int(x) for x in secs[t]] for t in EVENT_TYPES] + [[int(x) for x in imps], [int(x) for x in new]])
-        )
-        adv, user = key
-        row = {"advertiser_id": [adv], "user_id": [user], "new_pair": [is_new]}
-        row.update({f"old_{t}": [old[i]] for i, t in enumerate(EVENT_TYPES)})
-        row.update({f"new_{t}": [new[i]] for i, t in enumerate(EVENT_TYPES)})
-        yield pd.DataFrame(row)
+        state.update((*(s.tolist() for s in seconds), new))
+        if is_new or new != list(old):
+            yield pd.DataFrame(np.array([(*key, int(is_new), *old, *new)], dtype=object), columns=DELTA_SCHEMA.names)
 
     return fn
 
@@ -148,30 +140,16 @@ class ReportCellsSink:
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         if self.log.is_committed(batch_id):
             return
-        delta = batch.groupBy("advertiser_id").agg(
-            F.sum("new_pair").cast("long").alias("d_pairs"),
-            *[F.sum(F.col(f"new_{t}") - F.col(f"old_{t}")).alias(f"d_e_{t}") for t in EVENT_TYPES],
-            *[
-                F.sum(
-                    (F.col(f"new_{t}") > 0).cast("long") - (F.col(f"old_{t}") > 0).cast("long")
-                ).alias(f"d_u_{t}")
-                for t in EVENT_TYPES
-            ],
-        )
-        cur = self.current()
-        merged = cur.join(delta, on="advertiser_id", how="full_outer").select(
+        changes = batch.select(
             "advertiser_id",
-            (F.coalesce(F.col("pairs"), F.lit(0)) + F.coalesce(F.col("d_pairs"), F.lit(0))).cast("long").alias("pairs"),
-            *[
-                (F.coalesce(F.col(f"{p}_{t}"), F.lit(0)) + F.coalesce(F.col(f"d_{p}_{t}"), F.lit(0)))
-                .cast("long")
-                .alias(f"{p}_{t}")
-                for p in ("e", "u")
-                for t in EVENT_TYPES
-            ],
+            F.col("new_pair").cast("long").alias("pairs"),
+            *[(F.col(f"new_{t}") - F.col(f"old_{t}")).alias(f"e_{t}") for t in EVENT_TYPES],
+            *[((F.col(f"new_{t}") > 0).cast("long") - (F.col(f"old_{t}") > 0).cast("long")).alias(f"u_{t}") for t in EVENT_TYPES],
         )
+        key, *counts = CELL_SCHEMA.names
+        merged = self.current().unionByName(changes).groupBy(key).agg(*[F.sum(name).alias(name) for name in counts])
         folder = self.log.new_folder(batch_id)
-        merged.select(*[f.name for f in CELL_SCHEMA.fields]).write.mode("errorifexists").parquet(folder)
+        merged.write.mode("errorifexists").parquet(folder)
         self.log.commit(batch_id, folder)
 
     def reports(self) -> DataFrame:

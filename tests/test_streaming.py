@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import random
 
+import pandas as pd
 from pyspark.sql import functions as F
 
 from adcredit.operators.conform import clean_events
@@ -156,6 +157,40 @@ def test_streaming_reports_equal_batch_after_restart(spark, tmp_path):
     assert got == want
 
 
+def test_repeated_and_odd_lines_keep_the_streamed_reports_right(spark, tmp_path):
+    # Made-up landed lines that all land a second time, among blank lines and lines with an empty or unknown field.
+    lines = [line for _, feed, _, _, line in _feed_lines(11)[:200]]
+    odd = ["", "9,e,1,,click", "9,,1,u1,click", "9,e,1,u1,Click", "9,e,,u1,visit", "9,1,,u1", ",1,2,u1"]
+    rows = [
+        (i, feed, f"landing/{feed}/2026-03-01/{feed}_2026030105_w000.csv", i + 1, line)
+        for i, line in enumerate([*lines, *odd, *lines])
+        for feed in ["impressions" if line.count(",") == 3 else "events"]
+    ]
+    _run_in_two_halves(
+        spark, rows, LINES_SCHEMA, tmp_path,
+        lambda s: reports_stream.start_attribution_reports(spark, s, str(tmp_path / "sink"), str(tmp_path / "ckpt")),
+        n_files=4,
+    )
+    got = normalized(map(tuple, reports_stream.read_stream_reports(spark, str(tmp_path / "sink")).collect()))
+    want = normalized(map(tuple, reports_from_feed_lines(spark.createDataFrame(rows, LINES_SCHEMA)).collect()))
+    assert got == want and got
+
+
+def test_only_a_pair_that_changes_gives_a_row_and_new_state():
+    class State:
+        exists, get, updates = False, None, 0
+
+        def update(self, value):
+            self.exists, self.get, self.updates = True, value, self.updates + 1
+
+    state, give = State(), reports_stream._pair_fn(60)
+    arrive = lambda *rows: [tuple(row) for out in give((1, "u"), iter([pd.DataFrame(rows, columns=["kind", "ts"])]), state) for row in out.itertuples(index=False)]
+    assert arrive(("impression", 10), ("click", 20)) == [(1, "u", 1, 0, 0, 0, 1, 0, 0)]
+    assert arrive(("click", 20), ("impression", 10)) == [] and state.updates == 1
+    assert arrive(("click", 25)) == [] and state.updates == 2
+    assert arrive(("impression", 90), ("visit", 95)) == [(1, "u", 0, 1, 0, 0, 1, 1, 0)]
+
+
 def test_streaming_ingest_loads_each_line_once(spark, tmp_path):
     rows = _feed_lines(8)
     _run_in_two_halves(
