@@ -9,7 +9,7 @@ advertiser costs one partial aggregate per task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from adcredit.functions.columns import EVENT_TYPES, PAIR_KEY
@@ -31,9 +31,12 @@ def user_attribution_counts(pairs: DataFrame) -> DataFrame:
     return pairs.select(*PAIR_KEY, F.inline(rows))
 
 
-def advertiser_cells(pairs: DataFrame) -> DataFrame:
-    """Per advertiser and type: attributed events and distinct attributed users (three rows per advertiser)."""
-    per_adv = pairs.groupBy("advertiser_id").agg(
+def advertiser_cells(pairs: DataFrame, **apart: Column) -> DataFrame:
+    """Per advertiser and type: attributed events and distinct attributed users (three rows per advertiser).
+
+    Pairs that differ in an expression of ``apart`` are counted in rows of their own, with its value under its name.
+    """
+    per_adv = pairs.groupBy("advertiser_id", *[value.alias(name) for name, value in apart.items()]).agg(
         *[F.sum(t).alias(f"e_{t}") for t in EVENT_TYPES],
         *[F.count_if(F.col(t) > 0).alias(f"u_{t}") for t in EVENT_TYPES],
     )
@@ -43,7 +46,7 @@ def advertiser_cells(pairs: DataFrame) -> DataFrame:
             for t in EVENT_TYPES
         ]
     )
-    return per_adv.select("advertiser_id", F.inline(cells))
+    return per_adv.select("advertiser_id", *apart, F.inline(cells))
 
 
 def count_of_events(cells: DataFrame) -> DataFrame:

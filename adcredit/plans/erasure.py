@@ -71,14 +71,12 @@ class UserTables:
 def erase_and_restate(tables: UserTables, user_ids: list[str]) -> DataFrame:
     """Erase ``user_ids`` from ``tables``; returns the events and users of each report cell before and after.
 
-    No event is credited to another user's ad, so the reports fall by exactly
-    what the erased users have in them. That is worked out from their rows,
-    before these go, and the rows that stay are attributed only once.
+    No event is credited to another user's ad, so what is left is what the other
+    users have in the reports. One attribution over all rows, before any go,
+    counts the erased users apart and so gives both sides.
     """
-    rows, listed = tables.read(), is_listed(user_ids)
-    theirs = report_cells(*(table.where(listed) for table in rows)).withColumnsRenamed({"events": "events_erased", "users": "users_erased"})
-    compared = report_cells(*rows).join(theirs, ["advertiser_id", "event_type"], "left").na.fill(0)
-    count = lambda name, when: (F.col(name) if when == "before" else F.col(name) - F.col(f"{name}_erased")).cast("int").alias(f"{name}_{when}")
-    counts = storage.materialize(compared.select("advertiser_id", "event_type", *(count(name, when) for name in ("events", "users") for when in ("before", "after"))))
+    cells = report_cells(*tables.read(), erased=is_listed(user_ids))
+    count = lambda name, when: F.sum(name if when == "before" else F.when(F.col("erased"), 0).otherwise(F.col(name))).cast("int").alias(f"{name}_{when}")
+    counts = storage.materialize(cells.groupBy("advertiser_id", "event_type").agg(*(count(name, when) for name in ("events", "users") for when in ("before", "after"))))
     tables.erase(user_ids)
     return counts

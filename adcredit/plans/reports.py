@@ -8,7 +8,7 @@ form), and Spark reuses identical exchanges inside one plan.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from adcredit.functions.columns import DEDUP_WINDOW_SECONDS, EVENT_TYPES, PAIR_KEY
@@ -51,9 +51,12 @@ def attributed_seconds(
     return attribution_seconds(timeline_seconds(event_parts, impression_parts))
 
 
-def report_cells(events: DataFrame, impressions: DataFrame, deduplicate: bool = True) -> DataFrame:
-    """advertiser_id, event_type, events, users: three cells per advertiser in the timeline."""
-    return advertiser_cells(pair_counts(attributed_seconds(events, impressions, deduplicate)))
+def report_cells(events: DataFrame, impressions: DataFrame, deduplicate: bool = True, **apart: Column) -> DataFrame:
+    """advertiser_id, event_type, events, users: three cells per advertiser in the timeline.
+
+    With ``apart``, expressions over a pair, each advertiser has such cells for each of their values.
+    """
+    return advertiser_cells(pair_counts(attributed_seconds(events, impressions, deduplicate)), **apart)
 
 
 def attribution_reports(events: DataFrame, impressions: DataFrame) -> DataFrame:

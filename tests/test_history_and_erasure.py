@@ -15,7 +15,7 @@ from adcredit.sources import storage
 from adcredit.sources.tables import read_ad_events, read_ad_impressions, read_feed_lines
 from adcredit.streaming.commit_log import CommitLog
 
-from helpers import normalized
+from helpers import EVENTS_SCHEMA, IMPRESSIONS_SCHEMA, normalized
 
 
 def _files(folder):
@@ -82,6 +82,19 @@ def test_restated_reports_outlive_the_tables_they_describe(tables):
     assert {cell: n for cell, n in found.items() if any(n)} == {(r.advertiser_id, r.event_type): (r.events, r.users) for r in left if r.events}
 
 
+def test_both_sides_of_a_restatement_come_from_one_attribution(spark, tmp_path, monkeypatch):
+    # Made-up rows: repeats, missing users, ids that differ in case only, and an advertiser with erased users alone.
+    ads = [(10, 1, 5, "u"), (10, 1, 5, "u"), (10, 1, 5, "U"), (10, 1, 5, "v"), (10, 2, 5, "U"), (10, 1, 5, None)]
+    events = [(20, "a", 1, "u", "click"), (20, "a", 1, "u", "click"), (20, "b", 1, "U", "click"), (20, "c", 1, "v", "click"), (20, "d", 2, "U", "visit"), (20, "e", 1, None, "click")]
+    tables = erasure.UserTables(spark, str(tmp_path / "few"))
+    tables.replace(spark.createDataFrame(events, EVENTS_SCHEMA), spark.createDataFrame(ads, IMPRESSIONS_SCHEMA))
+    calls = []
+    monkeypatch.setattr(erasure, "report_cells", lambda *rows, **apart: calls.append(1) or report_cells(*rows, **apart))
+    found = {tuple(r) for r in erasure.erase_and_restate(tables, ["u"]).collect() if r.events_before}
+    assert found == {(1, "click", 3, 1, 3, 1), (2, "visit", 1, 0, 1, 0)} and len(calls) == 1
+    assert [sorted(r.user_id or "" for r in table.collect()) for table in tables.read()] == [["", "v"]] * 2
+
+
 @pytest.mark.parametrize("step", ["impressions", "commit"])
 def test_a_stopped_erasure_leaves_both_tables(tables, tmp_path, monkeypatch, step):
     before, files = _rows(tables), _files(tmp_path)
